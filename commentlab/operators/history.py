@@ -1,0 +1,24 @@
+"""Looking up a new delivery's keys in everything that came before."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def within_range(history: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The history rows whose ``column`` lies between the least and the greatest of ``keys``.
+
+    No match is lost, and the bounds reach the Parquet scan as constants. Ids and fetch times
+    mostly rise with arrival, so Spark can skip most old row groups by their statistics.
+    """
+    (key,) = keys.columns
+    low, high = keys.select(F.min(key), F.max(key)).first()
+    return history.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
+def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The history rows that equal a row of ``keys`` in its columns; pruned by the first column.
+
+    While the keys are small enough for Spark to broadcast, the history is not shuffled.
+    """
+    first = keys.columns[0]
+    return within_range(history, first, keys.select(first)).join(keys, keys.columns, "left_semi")
