@@ -3,6 +3,8 @@
 An n-gram is a run of adjacent words joined by ``_``. It never crosses a mark.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,17 +30,7 @@ def extend(ngram: Column, word: Column) -> Column:
 
 def ngrams_by_order(tokens: Column, max_order: int = MAX_ORDER) -> Column:
     """``[unigrams, bigrams, ...]`` up to ``max_order``, each in text order with repeats kept."""
-    if max_order < 1:
-        raise ValueError(f"max_order must be at least 1, not {max_order}")
-
-    def from_order(order: int, ngrams: Column, words: Column) -> Column:
-        section = F.array(F.array_compact(ngrams))
-        if order == max_order:
-            return section
-        longer = F.zip_with(ngrams, F.slice(words, order + 1, F.size(words)), extend)
-        return F.concat(section, bind(longer, lambda bound: from_order(order + 1, bound, words)))
-
-    return bind(F.transform(tokens, word_or_null), lambda words: from_order(1, words, words))
+    return _from_slots(tokens, max_order, lambda slots: F.array(*map(F.array_compact, slots)))
 
 
 def term_list(text: Column, max_order: int = MAX_ORDER) -> Column:
@@ -46,21 +38,38 @@ def term_list(text: Column, max_order: int = MAX_ORDER) -> Column:
 
     Each word is listed twice and each mark once, so marks are features too.
     """
-    return terms_from_tokens(tokens_of(text), max_order)
+    return bind(tokens_of(text), lambda tokens: terms_from_tokens(tokens, max_order))
 
 
 def terms_from_tokens(tokens: Column, max_order: int = MAX_ORDER) -> Column:
-    """``term_list`` for a text that is already tokenized."""
-    return bind(tokens, lambda t: F.concat(t, F.flatten(ngrams_by_order(t, max_order))))
-
+    """``term_list`` from a column that already holds the tokens."""
+    ngrams = _from_slots(tokens, max_order, lambda slots: F.array_compact(F.concat(*slots)))
+    return F.concat(tokens, ngrams)
 
-def present_terms(text: Column) -> Column:
-    """The terms of ``term_list`` for uses that ignore repeats; empty for a null text.
 
-    The unigrams are left out because the tokens already hold them.
-    """
+def terms_to_look_up(text: Column) -> Column:
+    """A raw text's terms in their cheapest form: among repeats and nulls, which lookups ignore."""
 
     def with_phrases(tokens: Column) -> Column:
-        return F.concat(tokens, F.flatten(F.slice(ngrams_by_order(tokens), 2, MAX_ORDER)))
+        return _from_slots(tokens, MAX_ORDER, lambda slots: F.concat(tokens, *slots[1:]))
+
+    return bind(tokens_of(text), with_phrases)
+
+
+def term_set(text: Column) -> Column:
+    """A raw text's distinct terms; empty for a null text."""
+    return F.coalesce(F.array_except(terms_to_look_up(text), F.array(F.lit(None))), F.array())
+
+
+def _from_slots(tokens: Column, max_order: int, build: Callable[[list[Column]], Column]) -> Column:
+    """Call ``build`` with one array per order: the n-gram that starts at each token, or null."""
+    if max_order < 1:
+        raise ValueError(f"max_order must be at least 1, not {max_order}")
+
+    def grow(slots: list[Column]) -> Column:
+        if len(slots) == max_order:
+            return build(slots)
+        following = F.slice(slots[0], len(slots) + 1, F.size(slots[0]))
+        return bind(F.zip_with(slots[-1], following, extend), lambda longer: grow([*slots, longer]))
 
-    return F.coalesce(bind(tokens_of(text), with_phrases), F.array())
+    return bind(F.transform(tokens, word_or_null), lambda words: grow([words]))

@@ -6,6 +6,7 @@ when the input is reordered or a lost task is computed again, and needs no store
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,7 @@ _COPIES_KEPT_TOGETHER = 3
 
 
 def one_row_per_example(
-    tallied: DataFrame,
-    carried: Sequence[str] = (),
-    targets: Sequence[str] = (MAIN_TARGET,),
-    partitions: int | None = None,
+    tallied: DataFrame, carried: Sequence[str] = (), targets: Sequence[str] = (MAIN_TARGET,)
 ) -> DataFrame:
     """Unfold tallied pairs into single examples, each with the ``lot`` that its draws hash.
 
@@ -39,8 +37,7 @@ def one_row_per_example(
     last = F.col(COPIES) - 1
     groups = tallied.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
     starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
-    blocks = groups.withColumn("start", F.explode(starts))
-    blocks = rebalance(blocks) if partitions is None else blocks.repartition(partitions)
+    blocks = rebalance(groups.withColumn("start", F.explode(starts)))
     numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_BLOCK - 1, last))
     lot = F.when(F.col("copy") < _COPIES_KEPT_TOGETHER, F.xxhash64(*FETCH_KEY)).otherwise(
         F.xxhash64(*FETCH_KEY, *classes, "copy")
@@ -56,12 +53,12 @@ class Task:
     target: str = MAIN_TARGET
     seed: int = DEFAULT_SEED
 
-    @property
+    @cached_property
     def truth(self) -> Column:
         """The example's 0/1 target, or null if its label is invalid."""
         return truth(F.col(class_column(self.target)), self.polarity)
 
-    @property
+    @cached_property
     def training_half(self) -> Column:
         """Whether the example is in the training half, which has a chance of one half."""
         return self._draw("split") < 0.5
@@ -76,9 +73,10 @@ class Task:
         """``train`` or ``test``."""
         return F.when(self.training_half, "train").otherwise("test")
 
-    def fold(self, folds: int) -> Column:
-        """The example's cross-validation fold, numbered from 0."""
-        return F.floor(self._draw("fold") * folds)
+    def folds(self, count: int) -> list[Column]:
+        """For each cross-validation fold, whether the example is in it."""
+        fold = F.floor(self._draw("fold") * count)
+        return [fold == number for number in range(count)]
 
     def subset(self, share: float) -> Column:
         """Whether the example is in a random subset. Smaller subsets lie within larger ones."""

@@ -6,16 +6,14 @@ Each text is tokenized once, however many classifiers are applied to it.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.functions import scores
 from commentlab.functions.labels import POLARITIES, SHORT_NAMES
-from commentlab.functions.ngrams import present_terms
+from commentlab.functions.ngrams import term_set, terms_to_look_up
 from commentlab.operators.partitioning import spread
-from commentlab.operators.vocabulary import Vocabulary, positions
+from commentlab.operators.vocabulary import Vocabulary, positions, weigh
 from commentlab.sources.models import Classifier, ModelSet
 from commentlab.sources.tables import small_table
 
@@ -50,16 +48,14 @@ class _BroadcastLookup:
             own = owners == classifier.model_id
             vector = np.zeros(len(terms))
             vector[places[own]] = weights[own]
-            self.vectors.append(DenseVector(vector))
+            self.vectors.append(vector)
 
     def attach(self, rows: DataFrame, text: str) -> tuple[DataFrame, list[_Matches]]:
-        rows = self.vocabulary.vectorize(spread(rows), present_terms(F.col(text)), "_present")
+        rows = self.vocabulary.vectorize(spread(rows), terms_to_look_up(F.col(text)), "_present")
         matches = []
-        for number, vector in enumerate(self.vectors):
-            output = f"_weights_{number}"
-            weigh = ElementwiseProduct(scalingVec=vector, inputCol="_present", outputCol=output)
-            rows = weigh.transform(rows)
-            matches.append(_Matches(positions("_present"), F.unwrap_udt(output)["values"]))
+        for vector in self.vectors:
+            rows, weights = weigh(rows, "_present", vector)
+            matches.append(_Matches(positions("_present"), weights))
         return rows, matches
 
     def spell(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +72,7 @@ class _JoinLookup:
 
     def attach(self, rows: DataFrame, text: str) -> tuple[DataFrame, list[_Matches]]:
         digest = F.unhex(F.sha2(text, 256)).alias("_digest")
-        terms = F.explode(F.array_distinct(present_terms(F.col(text)))).alias("term")
+        terms = F.explode(term_set(F.col(text))).alias("term")
         postings = spread(rows.select(text).distinct()).select(digest, terms)
         found = F.sort_array(F.collect_set(F.struct("term", "model_id", "weight")))
         per_text = postings.join(self.models.weights, "term").groupBy("_digest")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,3 +101,10 @@ class Vocabulary:
 def positions(vector: Column | str) -> Column:
     """The ascending positions of the terms present in a vector of ``Vocabulary.vectorize``."""
     return F.unwrap_udt(vector)["indices"]
+
+
+def weigh(rows: DataFrame, vector: str, weights: np.ndarray) -> tuple[DataFrame, Column]:
+    """The rows with a helper column added, and from it the weights at a vector's ``positions``."""
+    output = f"_weights_{len(rows.columns)}"
+    product = ElementwiseProduct(scalingVec=DenseVector(weights), inputCol=vector, outputCol=output)
+    return product.transform(rows), F.unwrap_udt(output)["values"]

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.functions.counting import sum_if
+from commentlab.functions.ngrams import term_set
 from commentlab.operators.corpus import COPIES
 from commentlab.operators.partitioning import cached
 from commentlab.operators.vocabulary import VocabularyRule, positions
@@ -14,9 +15,9 @@ from commentlab.sources.tables import small_table
 _SCHEMA = "min_rows int, vocabulary_size bigint, feature_ones bigint, empty_rows bigint"
 
 
-def size_by_min_rows(tallied: DataFrame, terms: Column, choices: Sequence[int]) -> DataFrame:
+def size_by_min_rows(tallied: DataFrame, choices: Sequence[int]) -> DataFrame:
     """Per choice, the terms kept, the ones in the feature table and the rows left without any."""
-    term_sets = tallied.select(COPIES, F.array_distinct(terms).alias("terms"))
+    term_sets = tallied.select(COPIES, term_set(F.col("body")).alias("terms"))
     postings = term_sets.select(COPIES, F.explode("terms").alias("term"))
     counts = postings.groupBy("term").agg(F.sum(COPIES).alias("doc_freq"))
     doc_freq = F.col("doc_freq")

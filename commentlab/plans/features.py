@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from commentlab.functions.counting import sum_if
 from commentlab.functions.labels import LABEL_CLASSES, SHORT_NAMES
-from commentlab.functions.ngrams import present_terms
+from commentlab.functions.ngrams import term_set, terms_to_look_up
 from commentlab.functions.times import utc_month
 from commentlab.operators.corpus import (
     COPIES,
-    TERMS,
-    as_tallied,
     attach_labels,
-    labeled_corpus,
     scorable_comments,
     tallied_corpus,
     tallied_pairs,
     tally_labels,
 )
 from commentlab.operators.examples import FETCH_KEY, one_row_per_example, split_sides, tasks_for
-from commentlab.operators.partitioning import spread
+from commentlab.operators.partitioning import rebalance, spread
 from commentlab.operators.vocabulary import (
     MIN_ROWS,
     VocabularyRule,
@@ -27,7 +24,6 @@ from commentlab.operators.vocabulary import (
     positions,
 )
 from commentlab.operators.vocabulary_sizing import size_by_min_rows
-from commentlab.sources import files
 from commentlab.sources.tables import labels_and_comments
 
 MIN_ROWS_CHOICES = (1, 2, 5, 10, 20, 50, 100)
@@ -35,7 +31,7 @@ MIN_ROWS_CHOICES = (1, 2, 5, 10, 20, 50, 100)
 
 def term_polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms found in at least 10 labeled comments, and how those comments were labeled."""
-    once_per_comment = F.explode(F.array_distinct(present_terms(F.col("body")))).alias("term")
+    once_per_comment = F.explode(term_set(F.col("body"))).alias("term")
     per_class = [
         sum_if(F.col("label_class") == name, COPIES).alias(f"{SHORT_NAMES[name]}_docs")
         for name in LABEL_CLASSES
@@ -51,16 +47,16 @@ def term_polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered vocabulary: terms in at least 10 labeled comments, most used first."""
-    corpus = tallied_corpus(*labels_and_comments(spark, data_dir), targets=())
+    corpus = tallied_corpus(*labels_and_comments(spark, data_dir))
     return VocabularyRule().rank(corpus_term_counts(corpus))
 
 
 def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled comment as the vocabulary positions of the terms it holds."""
-    corpus = labeled_corpus(*labels_and_comments(spark, data_dir)).select(*FETCH_KEY, "label", TERMS)
-    corpus = files.write_and_read(corpus, files.scratch_folder(spark, "corpus"))
-    vocabulary = VocabularyRule().learn(as_tallied(corpus))
-    return vocabulary.vectorize(corpus, F.col(TERMS)).select(
+    labels, comments = labels_and_comments(spark, data_dir)
+    vocabulary = VocabularyRule().learn(tallied_corpus(labels, comments))
+    pairs = rebalance(attach_labels(labels, comments))
+    return vocabulary.vectorize(pairs, terms_to_look_up(F.col("body"))).select(
         *FETCH_KEY,
         "label",
         F.lit(len(vocabulary)).alias("vector_size"),
@@ -82,10 +78,10 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     has no known term, so a classifier can give it only its intercept.
     """
     labels, comments = labels_and_comments(spark, data_dir)
-    counts = corpus_term_counts(tallied_corpus(labels, comments, targets=()))
+    counts = corpus_term_counts(tallied_corpus(labels, comments))
     vocabulary = VocabularyRule().choose(counts)
     scorable = spread(scorable_comments(comments).select("created_utc", "body"))
-    distinct = scorable.withColumn("distinct", F.array_distinct(present_terms(F.col("body"))))
+    distinct = scorable.withColumn("distinct", term_set(F.col("body")))
     sizes = vocabulary.vectorize(distinct, F.col("distinct")).select(
         utc_month(F.col("created_utc")).alias("created_month"),
         F.size("distinct").alias("terms"),
@@ -102,5 +98,5 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size_by_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the minimum number of rows per term sizes the vocabulary and the feature table."""
-    pairs = tallied_pairs(*labels_and_comments(spark, data_dir), targets=())
-    return size_by_min_rows(pairs, present_terms(F.col("body")), MIN_ROWS_CHOICES)
+    pairs = tallied_pairs(*labels_and_comments(spark, data_dir))
+    return size_by_min_rows(pairs, MIN_ROWS_CHOICES)

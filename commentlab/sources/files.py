@@ -55,11 +55,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet folder and return its rows, cut loose from how they were computed."""
+    """Write a new Parquet folder and return its rows as stored."""
     rows.write.mode("errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared scratch folder, where they outlive any executor."""
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

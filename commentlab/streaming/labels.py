@@ -20,6 +20,7 @@ from commentlab.operators.vocabulary import (
 )
 from commentlab.sources.models import ModelSet, load_models, save_models
 from commentlab.sources.stored import StoredTable, VersionedFolder
+from commentlab.sources.tables import small_table
 from commentlab.streaming.job import BatchwiseJob
 from commentlab.streaming.totals import RunningTotals
 
@@ -112,6 +113,10 @@ class Retraining(BatchwiseJob):
         return load_models(self.spark, published[-1].path)
 
     def result(self) -> DataFrame:
+        if not self.versions.parts():
+            return small_table(
+                self.spark, [], "polarity string, term string, examples bigint, weight double"
+            )
         return self.newest_models().coefficients().select("polarity", "term", "examples", "weight")
 
 
