@@ -110,7 +110,8 @@ def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_comments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the comments that arrive in an inbox."""
-    job = _SENTIMENT_STREAMS[args.kind](spark, args.folder, load_models(spark, args.models).current())
+    models = load_models(spark, args.models).current()
+    job = _SENTIMENT_STREAMS[args.kind](spark, args.folder, models)
     comments = read_arrivals(spark, args.inbox, "comments", args.files_per_batch)
     job.start(comments, args.every).awaitTermination()
 

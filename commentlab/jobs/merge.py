@@ -10,11 +10,9 @@ from commentlab.operators.groups import newest
 from commentlab.operators.history import matching
 from commentlab.operators.partitioning import cached, spread
 from commentlab.sources.dumps import parse_comments
-from commentlab.sources.stored import StoredTable
+from commentlab.sources.stored import MAX_PARTS, StoredTable
 from commentlab.sources.tables import SCHEMAS, column_names
 
-MAX_PARTS = 20
-
 
 class NewestVersions:
     """One row per ``id``: the one with the highest ``retrieved_on`` seen so far.
@@ -49,7 +47,7 @@ class NewestVersions:
         """
         incoming = newest(fetches, by=("retrieved_on", *tie_break)).drop(*tie_break)
         parts = self.table.read(before=number).select("id", "retrieved_on", *recall)
-        stored = newest(matching(parts, fetches.select("id").distinct()))
+        stored = newest(matching(parts, fetches.select("id")))
         previous = stored.select("id", F.struct("*").alias("previous"))
         is_newer = F.col("retrieved_on") > F.col("previous.retrieved_on")
         return incoming.join(previous, "id", "left").where(F.coalesce(is_newer, F.lit(True)))

@@ -2,7 +2,8 @@
 
 The join is exact and keeps repeats, so repeated keys on either side multiply. Spark broadcasts the
 labels only while they are small, and otherwise splits hot comment ids with its adaptive skew join.
-Terms are computed after the join, so unlabeled comments are never tokenized.
+It does so only if no later step relies on the join's partitioning, so the pairs are rebalanced
+before any further work. Terms are computed last, and unlabeled comments are never tokenized.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from commentlab.functions.filters import is_scorable
 from commentlab.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, label_class, truth
 from commentlab.functions.ngrams import term_list
-from commentlab.operators.partitioning import rebalance, spread
+from commentlab.operators.partitioning import rebalance
 
 TERMS = "sanitized_text"
 COPIES = "copies"
@@ -71,7 +72,7 @@ def tallied_pairs(
     labels: DataFrame, comments: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)
 ) -> DataFrame:
     """The pairs of ``attach_labels`` for counting and training: each row stands for ``copies``."""
-    return spread(attach_labels(tally_labels(labels, targets), comments))
+    return rebalance(attach_labels(tally_labels(labels, targets), comments))
 
 
 def tallied_corpus(

@@ -1,6 +1,8 @@
 """Finding out which fields and types a JSON Lines dump really has."""
 
-from pyspark.sql import Column, DataFrame, Observation
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.functions.counting import sum_if
@@ -8,6 +10,8 @@ from commentlab.operators.partitioning import spread
 from commentlab.sources import files
 from commentlab.sources.dumps import object_fields
 
+_CONTAINERS = ("OBJECT", "ARRAY")
+
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """One row per field path at any depth, over the lines that hold one JSON object.
@@ -22,23 +26,18 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     scratch = files.scratch_folder(lines.sparkSession, "fields")
     members = F.explode(object_fields(F.col("line"), "variant")).alias("field_path", "value")
     values = spread(lines.select("line")).select(members, F.array().alias("parents"))
-    levels: list[DataFrame] = []
-    while True:
-        nesting = Observation()
-        described = _describe(values).observe(nesting, F.count("nested").alias("values"))
-        levels.append(files.write_and_read(described, f"{scratch}/depth-{len(levels)}"))
-        if not nesting.get["values"]:
-            break
-        values = _children(levels[-1])
-    every_level = lines.sparkSession.read.schema(levels[0].schema).parquet(f"{scratch}/depth-*")
-    return _summarize(every_level)
+    for depth in itertools.count():
+        level = files.write_and_read(_describe(values), f"{scratch}/depth={depth}")
+        if level.where(F.col("kind").isin(*_CONTAINERS)).isEmpty():
+            return _summarize(lines.sparkSession.read.schema(level.schema).parquet(scratch))
+        values = _children(level)
 
 
 def _describe(values: DataFrame) -> DataFrame:
     """Each value's kind, keeping the value itself only if it is an object or a list."""
     sql_type = F.coalesce(F.schema_of_variant("value"), F.lit("VOID"))
-    kinds = values.withColumn("kind", F.substring_index(F.substring_index(sql_type, "<", 1), "(", 1))
-    nested = F.when(F.col("kind").isin("OBJECT", "ARRAY"), F.col("value"))
+    kinds = values.withColumn("kind", F.regexp_extract(sql_type, "^[A-Z]+", 0))
+    nested = F.when(F.col("kind").isin(*_CONTAINERS), F.col("value"))
     parents = F.col("parents").cast("array<string>")
     return kinds.select("field_path", parents, "kind", nested.alias("nested"))
 

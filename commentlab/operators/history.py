@@ -21,4 +21,5 @@ def matching(history: DataFrame, keys: DataFrame) -> DataFrame:
     While the keys are small enough for Spark to broadcast, the history is not shuffled.
     """
     first = keys.columns[0]
-    return within_range(history, first, keys.select(first)).join(keys, keys.columns, "left_semi")
+    nearby = within_range(history, first, keys.select(first))
+    return nearby.join(keys.distinct(), keys.columns, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from commentlab.functions import scores
 from commentlab.functions.labels import POLARITIES, SHORT_NAMES
 from commentlab.functions.ngrams import term_set, terms_to_look_up
+from commentlab.functions.rows import one_row_each
 from commentlab.operators.partitioning import spread
 from commentlab.operators.vocabulary import Vocabulary, positions, weigh
 from commentlab.sources.models import Classifier, ModelSet
@@ -38,6 +39,8 @@ class _Matches:
 class _BroadcastLookup:
     """Finds weights inside each row, from a copy of the models on every executor."""
 
+    key_type = "int"
+
     def __init__(self, models: ModelSet):
         table = models.weights.toArrow()
         terms, places = np.unique(table["term"].to_numpy(), return_inverse=True)
@@ -67,6 +70,8 @@ class _BroadcastLookup:
 class _JoinLookup:
     """Finds weights by shuffle joins, for models of any size."""
 
+    key_type = "string"
+
     def __init__(self, models: ModelSet):
         self.models = models
 
@@ -138,7 +143,7 @@ class Scorer:
         Adds ``model_id``, ``polarity``, ``margin``, ``probability`` and ``flagged``.
         """
         verdicts = [
-            F.struct(F.lit(c.model_id), F.lit(c.polarity), F.lit(c.threshold), self.margin_of(c))
+            (F.lit(c.model_id), F.lit(c.polarity), F.lit(c.threshold), self.margin_of(c))
             for c in self.classifiers
         ]
         fields = "model_id bigint, polarity string, threshold double, margin double"
@@ -161,14 +166,21 @@ class Scorer:
         for classifier, found in zip(self.classifiers, matches):
             flagged = scores.probability(self.margin_of(classifier)) > classifier.threshold
             strongest = F.when(flagged, F.slice(_by_falling_weight(found), 1, count))
-            reasons.append(
-                F.struct(
-                    F.lit(classifier.model_id).cast("bigint").alias("model_id"),
-                    F.lit(classifier.polarity).alias("polarity"),
-                    strongest.alias("strongest"),
-                )
+            reasons.append((F.lit(classifier.model_id), F.lit(classifier.polarity), strongest))
+        reason_type = f"struct<negated double, key {self._lookup.key_type}>"
+        fields = f"model_id bigint, polarity string, strongest array<{reason_type}>"
+        return self._lookup.spell(
+            matched.select(*rows.columns, one_row_each(reasons, fields))
+            .select("*", F.posexplode("strongest").alias("index", "reason"))
+            .select(
+                *rows.columns,
+                "model_id",
+                "polarity",
+                (F.col("index") + 1).alias("place"),
+                "reason.key",
+                (-F.col("reason.negated")).alias("weight"),
             )
-        return self._lookup.spell(_unnest_reasons(matched, rows.columns, reasons))
+        )
 
     def _match(self, rows: DataFrame, text: str) -> tuple[DataFrame, list[_Matches]]:
         matched, matches = self._lookup.attach(rows, text)
@@ -179,13 +191,6 @@ class Scorer:
         return matched.withColumns(margins), matches
 
 
-def one_row_each(structs: list[Column], fields: str) -> Column:
-    """A generator of one row per struct, with the given columns even if there is no struct."""
-    row_type = f"struct<{fields}>"
-    typed = F.array(*[struct.cast(row_type) for struct in structs])
-    return F.inline(typed.cast(f"array<{row_type}>"))
-
-
 def _margin_name(classifier: Classifier) -> str:
     return f"margin_{classifier.model_id}"
 
@@ -203,19 +208,3 @@ def _by_falling_weight(found: _Matches) -> Column:
         lambda weight, key: F.struct((-weight).alias("negated"), key.alias("key")),
     )
     return F.sort_array(F.filter(pairs, lambda pair: pair["negated"] < 0))
-
-
-def _unnest_reasons(matched: DataFrame, carried: list[str], reasons: list[Column]) -> DataFrame:
-    no_reasons = one_row_each(
-        [], "model_id bigint, polarity string, strongest array<struct<negated double, key string>>"
-    )
-    per_classifier = matched.select(*carried, F.inline(F.array(*reasons)) if reasons else no_reasons)
-    per_term = per_classifier.select("*", F.posexplode("strongest").alias("index", "reason"))
-    return per_term.select(
-        *carried,
-        "model_id",
-        "polarity",
-        (F.col("index") + 1).alias("place"),
-        F.col("reason.key").alias("key"),
-        (-F.col("reason.negated")).alias("weight"),
-    )

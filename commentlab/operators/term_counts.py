@@ -35,13 +35,13 @@ def count_terms(
 
 
 def ngram_lists(texts: DataFrame, text: str = "body") -> DataFrame:
-    """Three rows per non-null text: the order ``n`` and its ``ngrams``, beside the other columns."""
+    """Three rows per non-null text: the order ``n`` and its ``ngrams`` in place of the text."""
     by_order = F.posexplode(ngrams_by_order(tokens_of(F.col(text)))).alias("n", "ngrams")
     return spread(texts).select("*", by_order).drop(text).withColumn("n", F.col("n") + 1)
 
 
 def ngram_uses(texts: DataFrame, text: str = "body") -> DataFrame:
-    """One row per use of an n-gram: ``n`` and ``ngram``, beside the other columns.
+    """One row per use of an n-gram: ``n`` and ``ngram`` in place of the text.
 
     Cheaper than exploding ``ngram_lists``, because no arrays of n-grams are built.
     """

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+    """Every query of this package."""
+    modules = text, ngrams, labels, features, training, evaluation, sentiment, deliveries
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module defines itself and does not keep private."""
     return {
         name: function
-        for module in (text, ngrams, labels, features, training, evaluation, sentiment, deliveries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -34,7 +34,8 @@ kinds AS (
 paths AS (
     SELECT field_path,
         CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
-            WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type,
+            WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+            ELSE 'string' END AS data_type,
         count(*) AS present, count(kind) AS filled
     FROM kinds GROUP BY field_path)
 SELECT * FROM paths WHERE field_path NOT IN (

@@ -107,12 +107,12 @@ def _tallied_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _single_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly labeled pairs, one row each."""
     labels, comments = labels_and_comments(spark, data_dir)
-    return rebalance(_valid_pairs(as_tallied(labels), comments))
+    return _valid_pairs(as_tallied(labels), comments)
 
 
 def _valid_pairs(labels: DataFrame, comments: DataFrame) -> DataFrame:
     pairs = attach_labels(labels.where(F.col("label_class") != INVALID), comments)
-    return pairs.select(*FETCH_KEY, "forum", "body", "label_class", COPIES)
+    return rebalance(pairs.select(*FETCH_KEY, "forum", "body", "label_class", COPIES))
 
 
 def _score(examples: DataFrame, models: ModelSet) -> DataFrame:

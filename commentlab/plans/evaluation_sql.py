@@ -59,7 +59,8 @@ BEST_THRESHOLD = f"""{_WITH_SCORED}
 SELECT model_id, margin AS cut_margin, 1 / (1 + exp(-margin)) AS cut_probability,
     true_hits AS tp, false_hits AS fp, true_total - true_hits AS fn,
     2 * tp / (2 * tp + fp + fn) AS f1
-FROM {_POINTS} QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, margin DESC) = 1"""
+FROM {_POINTS}
+QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, margin DESC) = 1"""
 
 CALIBRATION_TABLE = f"""{_WITH_SCORED}
 SELECT model_id, least(floor(probability * 10), 9)::INT AS bin_no, count(*) AS examples,

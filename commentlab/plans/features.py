@@ -13,7 +13,6 @@ from commentlab.operators.corpus import (
     scorable_comments,
     tallied_corpus,
     tallied_pairs,
-    tally_labels,
 )
 from commentlab.operators.examples import FETCH_KEY, one_row_per_example, split_sides, tasks_for
 from commentlab.operators.partitioning import rebalance, spread
@@ -66,8 +65,7 @@ def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half that each validly labeled example falls in, drawn separately per classifier."""
-    labels, comments = labels_and_comments(spark, data_dir)
-    examples = one_row_per_example(attach_labels(tally_labels(labels), comments))
+    examples = one_row_per_example(tallied_pairs(*labels_and_comments(spark, data_dir)))
     return split_sides(examples, tasks_for()).drop("target")
 
 

@@ -13,16 +13,14 @@ from commentlab.functions.labels import (
 )
 from commentlab.operators.corpus import attach_labels, with_polarity_labels
 from commentlab.operators.examples import FETCH_KEY
-from commentlab.sources.tables import read_table
+from commentlab.sources.tables import labels_and_comments, read_table
 
 _VOTES = {name: f"{SHORT_NAMES[name]}_votes" for name in LABEL_CLASSES}
 
 
 def polarity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled comment with its two 0/1 targets; both are null if the label is invalid."""
-    pairs = attach_labels(
-        read_table(spark, data_dir, "comment_labels"), read_table(spark, data_dir, "comments")
-    )
+    pairs = attach_labels(*labels_and_comments(spark, data_dir))
     return with_polarity_labels(pairs.select(*FETCH_KEY, "label"))
 
 
@@ -31,10 +29,10 @@ def label_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both sides are counted before they meet, so the audit itself multiplies nothing.
     """
-    labels = read_table(spark, data_dir, "comment_labels")
-    comments = read_table(spark, data_dir, "comments")
+    labels, comments = labels_and_comments(spark, data_dir)
+    keys = comments.select(F.col("id").alias("input_id"))
     judged = labels.groupBy("input_id").agg(F.count("*").alias("label_rows"))
-    fetched = comments.groupBy(F.col("id").alias("input_id")).agg(F.count("*").alias("comment_rows"))
+    fetched = keys.groupBy("input_id").agg(F.count("*").alias("comment_rows"))
     label_rows, comment_rows = F.col("label_rows"), F.coalesce("comment_rows", F.lit(0))
     problem = (
         F.when(F.col("input_id").isNull(), "null_key")
@@ -65,10 +63,11 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many dropped rows mean that training sees a kind of comment that scoring never does.
     """
+    dropped = F.count_if(~is_scorable(F.col("body")))
     fetches = (
         read_table(spark, data_dir, "comments")
         .groupBy("id")
-        .agg(F.count("*").alias("fetches"), F.count_if(~is_scorable(F.col("body"))).alias("dropped"))
+        .agg(F.count("*").alias("fetches"), dropped.alias("dropped"))
     )
     per_class = F.create_map(*[part for n, v in _VOTES.items() for part in (F.lit(n), F.col(v))])
     votes = attach_labels(_votes(spark, data_dir), fetches).select(

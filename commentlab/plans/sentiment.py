@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import scores
 from commentlab.functions.labels import NEGATIVE, POLARITIES, POSITIVE
+from commentlab.functions.rows import one_row_each
 from commentlab.functions.text import lowercase
 from commentlab.functions.times import utc_day
 from commentlab.jobs.score import score_and_store
 from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.groups import newest, top_per_group
-from commentlab.operators.scoring import Scorer, one_row_each
+from commentlab.operators.scoring import Scorer
 from commentlab.operators.sentiment import COUNT_COLUMNS, add_up, count_flags, with_shares
 from commentlab.sources.files import scratch_folder
 from commentlab.sources.models import read_model_tables
@@ -84,8 +85,8 @@ def sentiment_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by the votes of the comment itself, and by those of its thread's submission."""
     under_both_kinds = one_row_each(
         [
-            F.struct(F.lit("comment"), "score", F.lit(None)),
-            F.struct(F.lit("submission"), F.lit(None), "thread_id"),
+            (F.lit("comment"), F.col("score"), F.lit(None)),
+            (F.lit("submission"), F.lit(None), F.col("thread_id")),
         ],
         "kind string, own_votes bigint, id string",
     )
@@ -126,7 +127,7 @@ def model_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for old, new in successions:
         before, after = (scores.probability(scorer.margin_of(version)) for version in (old, new))
         comparisons.append(
-            F.struct(
+            (
                 F.lit(new.model_id),
                 F.lit(old.model_id),
                 scores.flag(before, old.threshold),

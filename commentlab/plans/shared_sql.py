@@ -109,7 +109,8 @@ CREATED_MONTH = f"strftime({CREATED_DAY}, '%Y-%m')"
 
 SENTIMENT_MODELS = "(SELECT * FROM saved_models WHERE polarity IN ('positive', 'negative'))"
 CURRENT_MODELS = f"""(
-    SELECT * FROM {SENTIMENT_MODELS} QUALIFY model_id = max(model_id) OVER (PARTITION BY polarity))"""
+    SELECT * FROM {SENTIMENT_MODELS}
+    QUALIFY model_id = max(model_id) OVER (PARTITION BY polarity))"""
 
 TERM_COUNTS = f"""(
     WITH corpus AS {numbered_terms(PAIRS)}

@@ -41,17 +41,8 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that the session names in ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="commentlab-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/commentlab/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder that the session names in ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark)}/commentlab/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -60,9 +51,30 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``write_and_read`` in the shared folder. Unlike a checkpoint, it has a known size."""
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared scratch folder, where they outlive any executor."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    """Compute rows once, into the shared folder, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    shared = _shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a single-machine session may leave the setting out; it then gets a temporary folder."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="commentlab-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")
 
 
 def _resolve(spark: SparkSession, path: str):

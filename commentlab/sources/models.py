@@ -111,9 +111,9 @@ def save_models(models: ModelSet, path: str) -> None:
     spark = models.weights.sparkSession
     files.require_absent(spark, path)
     weights = models.only(models.classifiers).weights
-    rows = models.describe().coalesce(1).unionByName(weights, allowMissingColumns=True)
-    writer = rows.withColumn(_FOLDER_COLUMN, F.col("model_id")).write.mode("errorifexists")
-    writer.partitionBy(_FOLDER_COLUMN).parquet(path)
+    rows = models.describe().unionByName(weights, allowMissingColumns=True)
+    filed = rows.withColumn(_FOLDER_COLUMN, F.col("model_id")).hint("rebalance", _FOLDER_COLUMN)
+    filed.write.mode("errorifexists").partitionBy(_FOLDER_COLUMN).parquet(path)
     for classifier in models.classifiers:
         files.mark_finished(spark, model_folder(path, classifier.model_id))
     files.mark_finished(spark, path)

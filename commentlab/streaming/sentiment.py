@@ -43,7 +43,7 @@ class CommentScores(BatchwiseJob):
 
 
 class HourlySentiment(BatchwiseJob):
-    """Counts flagged comments per forum and the hour they were written in, however late they are."""
+    """Counts flagged comments per forum and hour of writing, however late they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.jobs.merge import MAX_PARTS
-from commentlab.sources.stored import StoredTable
+from commentlab.sources.stored import MAX_PARTS, StoredTable
 
 
 class RunningTotals:

@@ -58,7 +58,7 @@ AWKWARD_JSON_LINES = [
     ' {"id":"padded","retrieved_on":"7","score":"-3","created_utc":"+4"} ',
     '{"id":12,"body":true,"author":2.5,"retrieved_on":1,"score":2.5,"ID":"other"}',
     '{"id":"big","retrieved_on":9223372036854775807,"score":9223372036854775808}',
-    '{"id":"escapes","body":"caf\\u00e9 \\ud83d\\ude02\\n\\"q\\" a\\/b","retrieved_on":2,"score":""}',
+    '{"id":"escapes","body":"caf\\u00e9 \\ud83d\\ude02\\n\\"q\\" a\\/b","retrieved_on":2}',
     '{"body":"no id","retrieved_on":3,"score":false}',
     '{"id":"no-time","body":null,"ratio":1.0,"mixed":{"below":1},"void":null}',
     '{"id":"deep","retrieved_on":4,"ratio":2,"mixed":5,"tags":[[1,null],[]],"a":{"b":{"c":[{}]}}}',
@@ -101,7 +101,8 @@ def frame(spark, name, rows):
 def write_tables(folder, **tables):
     """Write all of the site's tables; those that are not given stay empty."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
+        table = arrow_table(name, tables.get(name, []))
+        pq.write_table(table, f"{folder}/{name}.parquet", row_group_size=1_000)
     return str(folder)
 
 
@@ -126,7 +127,8 @@ def restore_files(data_dir, table, folder):
 
 def separable(rows_per_class=40):
     """Comments whose label follows from a single word."""
-    judged = [(f"{word}{n}", mood, word) for mood, word in _MOODS.items() for n in range(rows_per_class)]
+    numbers = range(rows_per_class)
+    judged = [(f"{word}{n}", mood, word) for mood, word in _MOODS.items() for n in numbers]
     return {
         "comments": [comment(id, f"{word} work") for id, _, word in judged],
         "comment_labels": [label(id, mood, mood, "0") for id, mood, _ in judged],
@@ -216,7 +218,11 @@ def _submission_dump():
 def _label_files(draw):
     header = "input_id,label,label_b,label_c"
     judged = [f"new{number},{draw.choice(list(_MOODS))},0,1" for number in range(40)]
-    return {"a.csv": ["", " ", header, *AWKWARD_CSV_LINES], "b.csv": [header, *judged], "c.csv": [header]}
+    return {
+        "a.csv": ["", " ", header, *AWKWARD_CSV_LINES],
+        "b.csv": [header, *judged],
+        "c.csv": [header],
+    }
 
 
 def _numbered(files):
@@ -234,7 +240,7 @@ def _models(draw):
         (7, "negative", 0.25, 0.55),
         (9, "Positive", -1.0, 0.5),
     ]
-    terms = [*_WORDS, "!", "not_bad", "a_b_c", "very_great", "great_day_but", "été", "two words", ""]
+    terms = [*_WORDS, "!", "not_bad", "a_b_c", "very_great", "great_day_but", "été", "a b", ""]
     weights = [
         {"model_id": model_id, "term": term, "weight": draw.choice([-0.5, 0.0, 0.1, 0.2, 0.3, 0.3])}
         for model_id in (2, 5, 6, 7, 99)

@@ -1,7 +1,9 @@
 """Helpers for comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,14 +51,19 @@ def assert_matches_sql(frame, data_dir, sql):
 
 
 def final_plan(frame):
-    """Run a DataFrame and return the physical plan that it ended up with."""
+    """Run a DataFrame and describe, in full detail, the operators that it ended up with."""
     frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    blocks = [block.strip() for block in printed.getvalue().split("\n\n")]
+    details = {block.split()[0]: block for block in blocks if block.startswith("(")}
+    tree = [line for block in blocks if not block.startswith("(") for line in block.splitlines()]
     kept, skipped_depth = [], None
-    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+    for line in tree:
         depth = len(line) - len(line.lstrip(" :+-"))
         if skipped_depth is None or depth < skipped_depth:
             skipped_depth = depth if "== Initial Plan ==" in line else None
-            kept.append(line)
+            kept += [details[number] for number in re.findall(r" (\(\d+\))(?:,|$)", line)]
     return "\n".join(kept)
 
 

@@ -25,7 +25,7 @@ def run(*words, **options):
 def raw(spark, tmp_path):
     tables = sample_site.separable()
     records = [*tables["comments"], comment("ironic", "great /s"), comment("quote", "&gt; bad")]
-    labels = [f"{row['input_id']},{row['label']},{row['label_b']}" for row in tables["comment_labels"]]
+    labels = ["{input_id},{label},{label_b}".format(**row) for row in tables["comment_labels"]]
     return {
         # The last comment line is cut off on purpose.
         "raw_comments": write_lines(tmp_path / "c/c.json.bz2", [*map(json.dumps, records), '{"id']),
@@ -92,12 +92,14 @@ def test_query_writes_its_result(spark, small_tables, tmp_path):
 
 def test_stream_commands_catch_up_and_stop(spark, small_tables, tmp_path):
     lines, comments, labels = (f"{tmp_path}/{name}" for name in ("lines", "comments", "labels"))
-    for table, inbox in {"comment_lines": lines, "comments": comments, "comment_labels": labels}.items():
+    inboxes = {"comment_lines": lines, "comments": comments, "comment_labels": labels}
+    for table, inbox in inboxes.items():
         read_table(spark, small_tables, table).write.parquet(inbox)
-    save_models(read_model_tables(spark, small_tables), f"{tmp_path}/models")
+    models = f"{tmp_path}/models"
+    save_models(read_model_tables(spark, small_tables), models)
 
     run("stream-lines", inbox=lines, folder=tmp_path / "a")
-    run("stream-comments", "scores", inbox=comments, folder=tmp_path / "b", models=tmp_path / "models")
+    run("stream-comments", "scores", inbox=comments, folder=tmp_path / "b", models=models)
     run("stream-labels", "terms", inbox=labels, folder=tmp_path / "c", comments=comments)
     run("stream-corpus", label_inbox=labels, comment_inbox=comments, folder=tmp_path / "d")
     for output in ("a/output", "b/scores", "c/totals", "d/pairs"):

@@ -10,6 +10,7 @@ from commentlab.jobs import ingest
 from commentlab.plans.shared_sql import COMMENT_COLUMNS, DUMPED_COMMENTS, DUMPED_LABELS
 from commentlab.sources import dumps
 from commentlab.sources.label_files import read_label_files
+from commentlab.sources.tables import small_table
 from tests.sample_site import restore_files, write_lines
 from tests.support import (
     Interrupted,
@@ -66,6 +67,35 @@ def test_nested_and_further_fields_are_kept(spark, tmp_path):
     )
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    line = '{"id":12345678.50,"body":1e2,"author":"1.0E7","forum":false,"thread_id":7}'
+    parsed = dumps.parse_comments(small_table(spark, [(line,)], "line string"))
+    assert_same_rows(
+        parsed.select("id", "body", "author", "forum", "thread_id"),
+        [("12345678.50", "1e2", "1.0E7", "false", "7")],
+    )
+
+
+def test_a_line_is_broken_exactly_if_a_strict_parser_finds_no_object(spark):
+    intact = '{"id":"a\\u00e9","score":-12,"body":true,"x":{"y":[1.5e3,null,"s"]}}'
+    lines = {
+        intact[:start] + insert + intact[start + removed :]
+        for start in range(1, len(intact) + 1)
+        for insert in ["", *"{}[],:\\\t 0x.'\""]
+        for removed in (0, 1, len(intact))
+    }
+
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    parsed = dumps.parse_comments(small_table(spark, list(zip(lines)), "line string"))
+    broken = {row.bad_line for row in parsed.collect()} - {None}
+    assert broken == {line for line in lines if not is_object(line)}
+
+
 def test_a_dump_of_unknown_shape_gets_an_inferred_schema(spark, tmp_path):
     folder = write_lines(tmp_path / "dump.json.bz2", ['{"a":1}', '{"a":2.5,"b":{"c":[true]}}'])
     assert dumps.read_json(spark, folder).dtypes == [

@@ -1,18 +1,18 @@
 """The properties of the physical plans that let the queries scale."""
 
+import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from commentlab.operators import partitioning
-from commentlab.operators.corpus import labeled_corpus, tallied_pairs
 from commentlab.operators.history import matching
 from commentlab.operators.scoring import Scorer
 from commentlab.plans.catalog import named_queries
 from commentlab.sources.dumps import parse_comments
 from commentlab.sources.models import read_model_tables
 from commentlab.sources.tables import read_table
+from tests import sample_site
 from tests.support import final_plan, settings
 
 QUERIES = named_queries()
@@ -20,6 +20,7 @@ QUERIES = named_queries()
 # Scaled down so far that a few thousand rows count as a skewed partition.
 TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "64k",
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -40,12 +41,25 @@ def plans_for_large_inputs(monkeypatch):
     monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
 
 
-@pytest.fixture
-def skewed_comments(spark):
-    key = F.when(F.col("id") < 20_000, "hot").otherwise(F.col("id").cast("string"))
-    noise = F.sha2(F.col("id").cast("string"), 256)
-    rows = spark.range(60_000).repartition(8)
-    return rows.select(key.alias("id"), key.alias("body"), noise.alias("author"))
+@pytest.fixture(scope="module")
+def skewed_tables(spark, tmp_path_factory):
+    """Tables in which a third of the rows are fetches of one comment, and a third share a text."""
+    comments, noise = [], random.Random(5)
+    for number in range(10_000):
+        # Spark measures skew in compressed bytes, so the rows must not compress to nothing.
+        text = noise.randbytes(16).hex()
+        comments += [
+            sample_site.comment("hot", text, retrieved_on=number),
+            sample_site.comment(f"copy{number}", "a great day", author=text),
+            sample_site.comment(f"own{number}", f"a great {text}"),
+        ]
+    ids = {row["id"] for row in comments}
+    tables = {
+        **sample_site.awkward(),
+        "comments": comments,
+        "comment_labels": [sample_site.label(id, "1") for id in ids],
+    }
+    return sample_site.write_tables(tmp_path_factory.mktemp("skewed"), **tables)
 
 
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
@@ -55,14 +69,18 @@ def test_texts_are_processed_once_and_inside_the_jvm(spark, small_tables, name):
     assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["top_ngrams_by_forum", "worst_errors", "top_threads_by_sentiment"])
+@pytest.mark.parametrize(
+    "name", ["top_ngrams_by_forum", "worst_errors", "top_threads_by_sentiment"]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, name):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES[name](spark, small_tables)))
+    plan = final_plan(QUERIES[name](spark, small_tables))
+    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
 
 
 def test_scoring_and_sanitizing_shuffle_nothing(spark, small_tables):
     scorer = Scorer(read_model_tables(spark, small_tables).current())
-    assert "Exchange" not in final_plan(scorer.sentiment(read_table(spark, small_tables, "comments")))
+    comments = read_table(spark, small_tables, "comments")
+    assert "Exchange" not in final_plan(scorer.sentiment(comments))
     assert "Exchange" not in final_plan(QUERIES["sanitize_comments"](spark, small_tables))
 
 
@@ -83,16 +101,17 @@ def test_history_lookups_bound_the_scan(spark, small_tables):
     assert "GreaterThanOrEqual(retrieved_on,5)" in final_plan(matching(history, keys))
 
 
-@pytest.mark.parametrize("join", [labeled_corpus, tallied_pairs])
-def test_a_hot_comment_id_is_split_between_tasks(spark, skewed_comments, join):
-    labels = skewed_comments.select(F.col("id").alias("input_id"), F.col("author").alias("label"))
+@pytest.mark.parametrize(
+    "name",
+    ["polarity_examples", "term_polarity_counts", "train_test_split", "roc_auc", "worst_errors"],
+)
+def test_a_hot_comment_id_is_split_between_tasks(spark, skewed_tables, name):
     with settings(spark, TINY_PARTITIONS):
-        one_each = labels.dropDuplicates(["input_id"]).repartition(8)
-        assert "skew=true" in final_plan(join(one_each, skewed_comments).select("author"))
+        assert "skew=true" in final_plan(QUERIES[name](spark, skewed_tables))
 
 
-def test_a_much_copied_text_is_split_when_models_are_joined(spark, small_tables, skewed_comments):
-    scorer = Scorer(read_model_tables(spark, small_tables).current(), max_broadcast_bytes=0)
-    known = skewed_comments.withColumn("body", F.concat("body", F.lit(" the")))
+def test_a_much_copied_text_is_split_when_models_are_joined(spark, skewed_tables):
+    scorer = Scorer(read_model_tables(spark, skewed_tables).current(), max_broadcast_bytes=0)
     with settings(spark, TINY_PARTITIONS):
-        assert re.search(r"skew=true\) \[_digest", final_plan(scorer.sentiment(known)))
+        plan = final_plan(scorer.sentiment(read_table(spark, skewed_tables, "comments")))
+    assert re.search(r"skew=true.*\n.*_digest", plan)
