@@ -32,6 +32,7 @@ _INGESTERS = {
     "comments": ingest.ingest_comments,
     "submissions": ingest.ingest_submissions,
     "labels": ingest.ingest_labels,
+    "json": ingest.ingest_json,
 }
 _SENTIMENT_STREAMS = {"scores": CommentScores, "hours": HourlySentiment, "threads": ThreadSentiment}
 _LABEL_STREAMS = {"terms": TermCounts, "models": Retraining}

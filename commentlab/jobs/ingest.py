@@ -34,6 +34,11 @@ def ingest_submissions(spark: SparkSession, raw: str, copy: str, refresh: bool =
     )
 
 
+def ingest_json(spark: SparkSession, raw: str, copy: str, refresh: bool = False) -> Copy:
+    """Load JSON Lines files of any shape, at the price of an extra pass to infer their schema."""
+    return load_or_build(spark, copy, lambda: dumps.read_json(spark, raw), refresh)
+
+
 def ingest_labels(spark: SparkSession, raw: str, copy: str, refresh: bool = False) -> Copy:
     """Load CSV files of crowd labels, all values as text."""
     return load_or_build(spark, copy, lambda: read_label_files(spark, raw), refresh)

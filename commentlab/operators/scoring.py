@@ -140,7 +140,7 @@ class Scorer:
     def by_classifier(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """One row per row and classifier.
 
-        Adds ``model_id``, ``polarity``, ``margin``, ``probability`` and ``flagged``.
+        Adds ``model_id``, ``polarity``, ``threshold``, ``margin``, ``probability`` and ``flagged``.
         """
         verdicts = [
             (F.lit(c.model_id), F.lit(c.polarity), F.lit(c.threshold), self.margin_of(c))
@@ -152,7 +152,6 @@ class Scorer:
             .select(*rows.columns, one_row_each(verdicts, fields))
             .withColumn("probability", scores.probability(F.col("margin")))
             .withColumn("flagged", scores.flag(F.col("probability"), F.col("threshold")))
-            .drop("threshold")
         )
 
     def strongest_terms(self, rows: DataFrame, count: int, text: str = "body") -> DataFrame:

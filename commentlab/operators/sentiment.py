@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNT_COLUMNS = ("comments", "pos_comments", "neg_comments")
+COUNT_FIELDS = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
 
 
 def count_flags(scored: DataFrame, *groups: Column | str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlab.operators.corpus import COPIES, TERMS
@@ -88,14 +89,17 @@ class Vocabulary:
 
         The vocabulary is broadcast, so no row is shuffled.
         """
+        listed = rows.withColumn("_terms", F.coalesce(terms, F.array()))
+        return self._vectorizer.setOutputCol(output).transform(listed).drop("_terms")
+
+    @cached_property
+    def _vectorizer(self) -> CountVectorizerModel:
         # from_vocabulary() makes one call into the JVM per term, half a minute for a full
         # vocabulary. One joined string gets there at once.
-        jvm = rows.sparkSession._jvm
+        jvm = SparkSession.active()._jvm
         entries = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms), -1)
         model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(entries))
-        model.setInputCol("_terms").setOutputCol(output).setBinary(True)
-        listed = rows.withColumn("_terms", F.coalesce(terms, F.array()))
-        return model.transform(listed).drop("_terms")
+        return model.setInputCol("_terms").setBinary(True)
 
 
 def positions(vector: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """What the crowd labels say, and how far they can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlab.functions.filters import is_scorable
@@ -58,6 +58,30 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _votes(spark, data_dir).where(classes_chosen > 1).select("input_id", "target", *votes)
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, how well judges agree on the comments that have several valid judgements.
+
+    ``alpha`` is Krippendorff's: 1 if they always agree and 0 if no more often than by chance. A
+    classifier cannot be expected to match the labels much better than the judges match each other.
+    """
+    votes = [F.col(_VOTES[name]).cast("double") for name in VALID_CLASSES]
+    size = sum(F.col(_VOTES[name]) for name in VALID_CLASSES)
+    observed = F.sum(sum(map(_ordered_pairs, votes)) / (size - 1)) / F.sum(size)
+    by_chance = sum(_ordered_pairs(F.sum(v)) for v in votes) / _ordered_pairs(F.sum(sum(votes)))
+    return (
+        _votes(spark, data_dir)
+        .where(size > 1)
+        .groupBy("target")
+        .agg(
+            F.count("*").alias("comments"),
+            F.sum(size).alias("judgements"),
+            observed.alias("agreement"),
+            by_chance.alias("chance_agreement"),
+            F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
+        )
+    )
+
+
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's class sizes in the labeled corpus, and what the scoring filter would drop.
 
@@ -93,6 +117,10 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ordered_pairs(count: Column) -> Column:
+    return count * (count - 1)
+
+
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per judged id and target, with the number of votes for each class."""
     labels = read_table(spark, data_dir, "comment_labels").where(F.col("input_id").isNotNull())

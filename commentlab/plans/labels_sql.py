@@ -30,6 +30,21 @@ FROM (SELECT input_id, {_BY_TARGET} FROM comment_labels)
 WHERE input_id IS NOT NULL AND label_class <> 'invalid'
 GROUP BY input_id, target HAVING count(DISTINCT label_class) > 1"""
 
+LABEL_AGREEMENT = f"""
+WITH votes AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY target, input_id) AS size
+    FROM (SELECT input_id, {_BY_TARGET} FROM comment_labels)
+    WHERE input_id IS NOT NULL AND label_class <> 'invalid' QUALIFY size > 1)
+SELECT target, count(DISTINCT input_id) AS comments, count(*) AS judgements,
+    avg((same_here - 1) / (size - 1)) AS agreement,
+    avg(same_anywhere - 1) / (count(*) - 1) AS chance_agreement,
+    1 - (1 - agreement) / nullif(1 - chance_agreement, 0) AS alpha
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY target, label_class, input_id) AS same_here,
+        count(*) OVER (PARTITION BY target, label_class) AS same_anywhere
+    FROM votes)
+GROUP BY target"""
+
 LABEL_BALANCE = f"""
 SELECT target, label_class, count(*) AS corpus_rows, count(DISTINCT id) AS distinct_comments,
     count(*) / (SELECT count(*) FROM {PAIRS}) AS class_share,

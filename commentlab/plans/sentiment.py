@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import scores
-from commentlab.functions.labels import NEGATIVE, POLARITIES, POSITIVE
+from commentlab.functions.labels import (
+    INVALID,
+    MAIN_TARGET,
+    NEGATIVE,
+    POLARITIES,
+    POSITIVE,
+    label_class,
+)
 from commentlab.functions.rows import one_row_each
 from commentlab.functions.text import lowercase
 from commentlab.functions.times import utc_day
@@ -17,7 +24,13 @@ from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.groups import newest, top_per_group
 from commentlab.operators.scoring import Scorer
-from commentlab.operators.sentiment import COUNT_COLUMNS, add_up, count_flags, with_shares
+from commentlab.operators.sentiment import (
+    COUNT_COLUMNS,
+    COUNT_FIELDS,
+    add_up,
+    count_flags,
+    with_shares,
+)
 from commentlab.sources.files import scratch_folder
 from commentlab.sources.models import read_model_tables
 from commentlab.sources.tables import read_table
@@ -25,6 +38,7 @@ from commentlab.sources.tables import read_table
 TOP_THREADS = 10
 MIN_THREAD_COMMENTS = 10
 TERMS_PER_FLAG = 3
+TEXTS_TO_LABEL = 100
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 QUANTILE_ACCURACY = 1_000
 
@@ -97,6 +111,51 @@ def sentiment_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shares(add_up(with_submission, "kind", votes))
 
 
+def sentiment_of_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of replies by the flags of the comment they answer: does a tone spread?
+
+    Each comment counts once, by its newest fetch. It is filed under its own id and under its
+    parent's, so one aggregate brings them together however many replies a comment has.
+    """
+    comments = _newest_scorable(spark, data_dir, "parent_id")
+    pos, neg, unset = F.col("pos"), F.col("neg"), F.lit(None)
+    both_roles = one_row_each(
+        [
+            (F.col("id"), F.coalesce(pos, F.lit(0)), F.coalesce(neg, F.lit(0)), *[F.lit(0)] * 3),
+            (F.col("parent_id"), unset, unset, F.lit(1), pos.eqNullSafe(1), neg.eqNullSafe(1)),
+        ],
+        f"id string, parent_pos int, parent_neg int, {COUNT_FIELDS}",
+    )
+    flags = ("parent_pos", "parent_neg")
+    filed = _current_scorer(spark, data_dir).sentiment(comments).select(both_roles)
+    parents = filed.groupBy("id").agg(
+        *[F.max(name).alias(name) for name in flags],
+        *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
+    )
+    answered = parents.where(F.col("parent_pos").isNotNull() & (F.col("comments") > 0))
+    return with_shares(add_up(answered, *flags))
+
+
+def comments_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each classifier, the 100 unjudged texts nearest its threshold, where labels teach most.
+
+    A text that several comments share is listed once, with the lowest of their ids.
+    """
+    labels = read_table(spark, data_dir, "comment_labels")
+    judged = labels.where(label_class(F.col(MAIN_TARGET)) != INVALID).select("input_id").distinct()
+    texts = (
+        _newest_scorable(spark, data_dir)
+        .join(judged, F.col("id") == F.col("input_id"), "left_anti")
+        .groupBy("body")
+        .agg(F.min("id").alias("id"))
+    )
+    scored = _current_scorer(spark, data_dir).by_classifier(texts)
+    order = [F.abs(F.col("probability") - F.col("threshold")), "id"]
+    return top_per_group(scored, ["polarity"], order, TEXTS_TO_LABEL).select(
+        "polarity", "place", "id", "body", "probability"
+    )
+
+
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five quantiles of each polarity's probabilities per forum, to help choose thresholds."""
     fractions = [point / 100 for point in PERCENT_POINTS]
@@ -160,6 +219,11 @@ def _scored(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataF
     return _current_scorer(spark, data_dir).sentiment(_bodies(spark, data_dir, *columns))
 
 
+def _newest_scorable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    fetches = read_table(spark, data_dir, "comments").select(*FETCH_KEY, "body", *columns)
+    return scorable_comments(newest(fetches))
+
+
 def _newest_submissions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     fetches = read_table(spark, data_dir, "submissions").select(*FETCH_KEY, *columns)
     return newest(fetches).drop("retrieved_on")

@@ -3,7 +3,9 @@
 from commentlab.plans.shared_sql import (
     CREATED_DAY,
     CURRENT_MODELS,
+    IS_SCORABLE,
     SCORABLE,
+    class_of,
     numbered_terms,
     scored_by,
     sentiment_of,
@@ -22,6 +24,10 @@ _NEWEST_SUBMISSIONS = """(
     SELECT * FROM submissions
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1)"""
 
+_NEWEST_SCORABLE = f"""(
+    SELECT * FROM comments
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1 AND {IS_SCORABLE})"""
+
 SCORE_COMMENTS = f"""{WITH_SCORED_COMMENTS}
 SELECT id, retrieved_on, pos_probability, neg_probability, pos, neg FROM scored"""
 
@@ -61,6 +67,28 @@ FROM (
     FROM scored LEFT JOIN {_NEWEST_SUBMISSIONS} s ON s.id = thread_id)
 GROUP BY kind, votes"""
 
+SENTIMENT_OF_REPLIES = f"""
+WITH texts AS {numbered_terms(_NEWEST_SCORABLE)}, scored AS MATERIALIZED {sentiment_of("texts")}
+SELECT parent_pos, parent_neg, {_FLAG_SHARES}
+FROM scored JOIN (
+    SELECT id AS parent_id, coalesce(pos, 0) AS parent_pos, coalesce(neg, 0) AS parent_neg
+    FROM scored) USING (parent_id)
+GROUP BY parent_pos, parent_neg"""
+
+_UNJUDGED_TEXTS = f"""(
+    SELECT body, min(id) AS id FROM {_NEWEST_SCORABLE}
+    WHERE NOT EXISTS (FROM comment_labels WHERE input_id = id AND {class_of("label")} <> 'invalid')
+    GROUP BY body)"""
+
+COMMENTS_TO_LABEL = f"""
+WITH texts AS {numbered_terms(_UNJUDGED_TEXTS)}
+SELECT polarity,
+    row_number() OVER (
+        PARTITION BY polarity ORDER BY abs(probability - threshold), id)::INT AS place,
+    id, body, probability
+FROM {scored_by("texts", CURRENT_MODELS)} JOIN saved_models USING (model_id, polarity)
+QUALIFY place <= 100"""
+
 SORTED_PROBABILITIES = f"""
 WITH texts AS {numbered_terms(SCORABLE)}
 SELECT forum, polarity, list(probability ORDER BY probability) AS probabilities

@@ -10,7 +10,7 @@ from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.history import matching
 from commentlab.operators.partitioning import cached
 from commentlab.operators.scoring import Scorer
-from commentlab.operators.sentiment import COUNT_COLUMNS, add_up, count_flags
+from commentlab.operators.sentiment import COUNT_COLUMNS, COUNT_FIELDS, add_up, count_flags
 from commentlab.sources.models import ModelSet
 from commentlab.sources.stored import StoredTable
 from commentlab.streaming.job import BatchwiseJob
@@ -18,7 +18,6 @@ from commentlab.streaming.totals import RunningTotals
 
 _FETCH = "id string, retrieved_on bigint"
 _SCORES = "pos_probability double, neg_probability double, pos int, neg int"
-_COUNTS = "comments bigint, pos_comments bigint, neg_comments bigint"
 
 
 class CommentScores(BatchwiseJob):
@@ -48,7 +47,7 @@ class HourlySentiment(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self.scorer = Scorer(models)
-        schema = f"forum string, hour_utc bigint, {_COUNTS}"
+        schema = f"forum string, hour_utc bigint, {COUNT_FIELDS}"
         self.totals = RunningTotals(spark, f"{folder}/totals", schema, ["forum", "hour_utc"])
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ class ThreadSentiment(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self.scorer = Scorer(models)
-        counts = f"thread_id string, {_COUNTS}"
+        counts = f"thread_id string, {COUNT_FIELDS}"
         self.versions = NewestVersions(spark, f"{folder}/versions", f"{_FETCH}, {counts}")
         self.totals = RunningTotals(spark, f"{folder}/totals", counts, ["thread_id"])
 

@@ -169,6 +169,7 @@ def _comments_and_labels(draw):
             author_flair=draw.choice([None, "", " ", "Île Nord", " ÎLE NORD ", "\tport"]),
             thread_id=draw.choice([None, "t1", "t1", "t2", "t3", "T3", "orphan"]),
             score=draw.choice([None, -2, 0, 5]),
+            parent_id=[None, "hot", "gone", id, f"c{number // 3}"][number % 5],
         )
         comments.append(row)
         if number % 9 == 0:

@@ -97,8 +97,8 @@ def test_a_line_is_broken_exactly_if_a_strict_parser_finds_no_object(spark):
 
 
 def test_a_dump_of_unknown_shape_gets_an_inferred_schema(spark, tmp_path):
-    folder = write_lines(tmp_path / "dump.json.bz2", ['{"a":1}', '{"a":2.5,"b":{"c":[true]}}'])
-    assert dumps.read_json(spark, folder).dtypes == [
+    folder = write_lines(tmp_path / "raw/a.json.bz2", ['{"a":1}', '{"a":2.5,"b":{"c":[true]}}'])
+    assert ingest.ingest_json(spark, folder, f"{tmp_path}/copy").rows.dtypes == [
         ("a", "double"),
         ("b", "struct<c:array<boolean>>"),
     ]

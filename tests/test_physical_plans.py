@@ -32,7 +32,7 @@ ONE_PASS_QUERIES = """
     binary_features vocabulary_coverage roc_auc approx_roc_auc roc_curve best_threshold
     confusion_matrix calibration_table auc_by_forum worst_errors sentiment_by_day
     top_threads_by_sentiment sentiment_by_votes approx_probability_quantiles explain_flags
-    model_version_changes
+    model_version_changes sentiment_of_replies comments_to_label
 """.split()
 
 
