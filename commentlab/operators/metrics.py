@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from commentlab.functions import scores
 from commentlab.functions.counting import sum_if
+from commentlab.operators import sketches
 from commentlab.operators.corpus import COPIES
 from commentlab.operators.groups import join_on_groups
 
@@ -55,13 +56,12 @@ def binned_area_under_roc(scored: DataFrame, groups: Sequence[str], bins: int =
     nothing is shuffled. Equal margins fall into the same bin.
     """
     steps = bins // 2
-    midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / steps}d' for i in range(steps))})")
-    classes = scored.groupBy(*groups, "truth").agg(
-        F.count("*").alias(COPIES),
-        F.percentile_approx("margin", midpoints, 10 * bins).alias("margins"),
-    )
+    midpoints = [(step + 0.5) / steps for step in range(steps)]
+    classes = sketches.quantiles(scored, [*groups, "truth"], "margin", midpoints)
     # Every quantile carries its class's whole count, so the totals come out ``steps`` times over.
-    quantiles = classes.select(*groups, "truth", COPIES, F.explode("margins").alias("margin"))
+    quantiles = classes.select(
+        *groups, "truth", F.col("total").alias(COPIES), F.explode("quantiles").alias("margin")
+    )
     totals = {name: F.expr(f"{name} div {steps}") for name in ("true_rows", "false_rows")}
     return area_under_roc(quantiles, groups).withColumns(totals)
 

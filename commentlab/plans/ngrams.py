@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions.times import utc_month
+from commentlab.operators import sketches
 from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.groups import join_on_groups, top_per_group
 from commentlab.operators.term_counts import count_terms, ngram_lists, ngram_uses
@@ -11,14 +12,8 @@ from commentlab.operators.vocabulary import MIN_ROWS
 from commentlab.sources.tables import read_table
 
 TOP_NGRAMS = 20
-
-# 2**14 registers give a standard error below 1%.
-DISTINCT_SKETCH_BITS = 14
-
-# A frequent n-gram has one in 2,000 uses. A sketch of this many counters is off by less than one
-# in 18,000, so cutting at three quarters of that share misses none and lets in no rare one.
 FREQUENT_SHARE = 1 / 2_000
-FREQUENT_SKETCH_COUNTERS = 49_152
+FREQUENT_ERROR = 1 / 10_000
 
 
 def corpus_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +48,11 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = utc_month(F.col("created_utc")).alias("month")
     uses = ngram_uses(read_table(spark, data_dir, "comments").select(month, "body"))
-    monthly = uses.groupBy("month", "n").agg(
-        F.count("*").alias("uses"), F.hll_sketch_agg("ngram", DISTINCT_SKETCH_BITS).alias("sketch")
-    )
-    periods = monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
-    return periods.groupBy("period", "n").agg(
-        F.sum("uses").alias("occurrences"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_ngrams"),
+    return sketches.distinct_counts(uses, ["n"], "month", "ngram").select(
+        F.when(F.col("is_whole"), "all").otherwise(F.col("month")).alias("period"),
+        "n",
+        F.col("total").alias("occurrences"),
+        F.col("distinct").alias("distinct_ngrams"),
     )
 
 
@@ -68,9 +61,6 @@ def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled.
     """
-    cut = 0.75 * FREQUENT_SHARE
     uses = ngram_uses(read_table(spark, data_dir, "comments").select("body"))
-    leaders = F.expr(f"approx_top_k(ngram, {int(2 / FREQUENT_SHARE)}, {FREQUENT_SKETCH_COUNTERS})")
-    orders = uses.groupBy("n").agg(leaders.alias("leaders"), F.count("*").alias("total"))
-    listed = orders.select("n", F.inline("leaders").alias("ngram", "occurrences"), "total")
-    return listed.where(F.col("occurrences") >= cut * F.col("total"))
+    frequent = sketches.frequent_values(uses, ["n"], "ngram", FREQUENT_SHARE, FREQUENT_ERROR)
+    return frequent.withColumnRenamed("estimate", "occurrences")

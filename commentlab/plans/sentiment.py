@@ -20,6 +20,7 @@ from commentlab.functions.rows import one_row_each
 from commentlab.functions.text import lowercase
 from commentlab.functions.times import utc_day
 from commentlab.jobs.score import score_and_store
+from commentlab.operators import sketches
 from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.groups import newest, top_per_group
@@ -40,7 +41,6 @@ MIN_THREAD_COMMENTS = 10
 TERMS_PER_FLAG = 3
 TEXTS_TO_LABEL = 100
 PERCENT_POINTS = (5, 25, 50, 75, 95)
-QUANTILE_ACCURACY = 1_000
 
 
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +160,10 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Five quantiles of each polarity's probabilities per forum, to help choose thresholds."""
     fractions = [point / 100 for point in PERCENT_POINTS]
     scored = _current_scorer(spark, data_dir).by_classifier(_bodies(spark, data_dir, "forum"))
-    forums = scored.groupBy("forum", "polarity").agg(
-        F.count("*").alias("comments"),
-        F.percentile_approx("probability", fractions, QUANTILE_ACCURACY).alias("quantiles"),
-    )
+    forums = sketches.quantiles(scored, ["forum", "polarity"], "probability", fractions)
     points = F.explode(F.map_from_arrays(F.lit(list(PERCENT_POINTS)), "quantiles"))
     return forums.select("*", points.alias("percent_point", "probability")).select(
-        "forum", "polarity", "percent_point", "comments", "probability"
+        "forum", "polarity", "percent_point", F.col("total").alias("comments"), "probability"
     )
 
 

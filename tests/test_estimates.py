@@ -3,7 +3,9 @@
 import bisect
 
 import pytest
+from pyspark.sql import functions as F
 
+from commentlab.operators import sketches
 from commentlab.plans import evaluation, ngrams, sentiment
 from commentlab.plans.evaluation_sql import ROC_AUC
 from commentlab.plans.ngrams_sql import EXACT_DISTINCT_NGRAMS, EXACT_NGRAM_USES
@@ -16,6 +18,38 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def long_tail(spark, monkeypatch):
+    """Far more values than a sketch can hold, merged in several bundles; 0 fills a third."""
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+    value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.floor(F.pow(10, F.rand(1) * 9)))
+    return spark.range(1_500_000, numPartitions=8).select(
+        F.lit("all").alias("group"), (F.col("id") % 2).alias("part"), value.alias("value")
+    )
+
+
+def test_distinct_sketch_on_a_long_tail(long_tail):
+    exact = dict(long_tail.rollup("part").agg(F.count_distinct("value")).collect())
+    estimated = sketches.distinct_counts(long_tail, ["group"], "part", "value")
+    assert dict(estimated.select("part", "distinct").collect()) == pytest.approx(exact, rel=0.03)
+
+
+def test_frequent_sketch_on_a_long_tail(long_tail):
+    exact = dict(long_tail.groupBy("value").count().where("count >= 450").collect())
+    found = sketches.frequent_values(long_tail, ["group"], "value", 1 / 2_000, 1 / 10_000)
+    estimated = dict(found.select("value", "estimate").collect())
+    assert {value for value, rows in exact.items() if rows >= 750} <= estimated.keys()
+    assert all(abs(rows - exact[value]) <= 150 for value, rows in estimated.items())
+
+
+def test_quantile_sketch_on_a_long_tail(long_tail):
+    values = long_tail.withColumn("value", F.col("value").cast("double"))
+    found = sketches.quantiles(values, ["group"], "value", [0.3, 0.7, 0.95]).first()
+    assert (found.total, found.quantiles[0]) == (1_500_000, 0)
+    below = [values.where(F.col("value") <= cut).count() for cut in found.quantiles[1:]]
+    assert [rows / found.total for rows in below] == pytest.approx([0.7, 0.95], abs=0.002)
+
+
 def test_distinct_ngrams(spark, data_dir):
     exact = sorted(duckdb_rows(data_dir, EXACT_DISTINCT_NGRAMS))
     estimated = sorted(ngrams.approx_distinct_ngrams(spark, data_dir).collect())
