@@ -53,12 +53,13 @@ class NewestVersions:
         return incoming.join(previous, "id", "left").where(F.coalesce(is_newer, F.lit(True)))
 
     def commit(self, changes: DataFrame, number: int) -> None:
-        """Store the rows of ``changes``, all of them or none."""
+        """Store the rows of ``changes``, all or none; in id order, so that lookups can skip."""
         rows = changes.drop("previous")
         if len(self.table.parts(before=number)) < self.max_parts:
-            self.table.append(rows, number)
+            self.table.append(rows.sortWithinPartitions("id"), number)
         else:
-            self.table.replace(overlay(self.read(before=number), rows), number)
+            everything = overlay(self.read(before=number), rows)
+            self.table.replace(everything.sortWithinPartitions("id"), number)
 
 
 def overlay(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ class CommentStore:
         """Fill an empty store from a table of fetches. A store with content is left as it is."""
         if not self.versions.table.parts():
             rows = newest(comments.select(column_names("comments")))
-            self.versions.table.replace(_stamped(rows, F.lit("inserted"), 0), 0)
+            self.versions.commit(_stamped(rows, F.lit("inserted"), 0), 0)
 
     def read(self) -> DataFrame:
         """One row per comment."""

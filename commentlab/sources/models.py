@@ -18,7 +18,7 @@ INTERCEPT = "(intercept)"
 
 _CLASSIFIER_SCHEMA = (
     "model_id bigint, polarity string, intercept double, threshold double, target string,"
-    " examples bigint, regularization double, cv_auc double"
+    " examples bigint, invalid_rows bigint, regularization double, cv_auc double"
 )
 _FOLDER_SCHEMA = f"{_CLASSIFIER_SCHEMA}, term string, weight double"
 _FOLDER_COLUMN = "model"
@@ -26,7 +26,7 @@ _FOLDER_COLUMN = "model"
 
 @dataclass(frozen=True)
 class Classifier:
-    """All there is to a classifier but its weights. The last three fields record its training."""
+    """All there is to a classifier but its weights. The last four fields record its training."""
 
     model_id: int
     polarity: str
@@ -34,6 +34,7 @@ class Classifier:
     threshold: float = 0.5
     target: str = MAIN_TARGET
     examples: int | None = None
+    invalid_rows: int | None = None
     regularization: float | None = None
     cv_auc: float | None = None
 
