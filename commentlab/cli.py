@@ -8,7 +8,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from commentlab.functions.labels import MAIN_TARGET, TARGETS
 from commentlab.jobs import ingest
@@ -21,10 +21,10 @@ from commentlab.operators.vocabulary import VocabularyRule
 from commentlab.plans.catalog import named_queries
 from commentlab.sources import dumps
 from commentlab.sources.label_files import read_label_files
-from commentlab.sources.models import load_models
+from commentlab.sources.models import ModelSet, load_models
 from commentlab.sources.stored import read_parquet
 from commentlab.streaming.ingest import CommentIngestion
-from commentlab.streaming.job import read_arrivals
+from commentlab.streaming.job import StreamJob, read_arrivals
 from commentlab.streaming.labels import LabeledCorpus, Retraining, TermCounts, interleave
 from commentlab.streaming.sentiment import CommentScores, HourlySentiment, ThreadSentiment
 
@@ -43,7 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("commentlab").setLevel(logging.INFO)
-    args.run(SparkSession.builder.getOrCreate(), args)
+    try:
+        args.run(SparkSession.builder.getOrCreate(), args)
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"commentlab: {refusal}") from refusal
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,8 +74,8 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply saved classifiers to all comments without sarcasm and quotes."""
-    models = load_models(spark, args.models).current(args.target)
-    scores = score_and_store(read_parquet(spark, args.comments), models, args.output)
+    models = _current_models(spark, args)
+    scores = score_and_store(_comments(spark, args.comments), models, args.output)
     print(f"scored {scores.count()} comments with {len(models.classifiers)} classifiers")
 
 
@@ -80,7 +83,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a JSON Lines dump into a store of the newest version of every comment."""
     store = CommentStore(spark, args.store)
     if args.start_from:
-        store.create(read_parquet(spark, args.start_from))
+        store.create(_comments(spark, args.start_from))
     result = store.merge(dumps.read_ordered_lines(spark, args.raw))
     result.rows.groupBy("action").count().show()
     print(f"set aside {result.rejected.count()} lines")
@@ -96,32 +99,25 @@ def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = named_queries()[args.kind](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(named_queries()[args.kind](spark, args.tables), args)
 
 
 def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the dump lines that arrive in an inbox."""
     lines = read_arrivals(spark, args.inbox, "comment_lines", args.files_per_batch)
-    CommentIngestion(spark, args.folder).start(lines, args.every).awaitTermination()
+    _follow(CommentIngestion(spark, args.folder), lines, args)
 
 
 def _stream_comments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the comments that arrive in an inbox."""
-    models = load_models(spark, args.models).current()
-    job = _SENTIMENT_STREAMS[args.kind](spark, args.folder, models)
-    comments = read_arrivals(spark, args.inbox, "comments", args.files_per_batch)
-    job.start(comments, args.every).awaitTermination()
+    job = _SENTIMENT_STREAMS[args.kind](spark, args.folder, _current_models(spark, args))
+    _follow(job, read_arrivals(spark, args.inbox, "comments", args.files_per_batch), args)
 
 
 def _stream_labels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update term counts or classifiers from the labels that arrive in an inbox."""
-    job = _LABEL_STREAMS[args.kind](spark, args.folder, read_parquet(spark, args.comments))
-    labels = read_arrivals(spark, args.inbox, "comment_labels", args.files_per_batch)
-    job.start(labels, args.every).awaitTermination()
+    job = _LABEL_STREAMS[args.kind](spark, args.folder, _comments(spark, args.comments))
+    _follow(job, read_arrivals(spark, args.inbox, "comment_labels", args.files_per_batch), args)
 
 
 def _stream_corpus(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +126,32 @@ def _stream_corpus(spark: SparkSession, args: argparse.Namespace) -> None:
         read_arrivals(spark, args.label_inbox, "comment_labels", args.files_per_batch),
         read_arrivals(spark, args.comment_inbox, "comments", args.files_per_batch),
     )
-    LabeledCorpus(spark, args.folder).start(both, args.every).awaitTermination()
+    _follow(LabeledCorpus(spark, args.folder), both, args)
+
+
+def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
+    job.start(stream, args.every).awaitTermination()
+    _deliver(job.result(), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _comments(spark: SparkSession, path: str) -> DataFrame:
+    """The comments in a store of ``merge``, a copy of ``ingest`` or plain Parquet."""
+    store = CommentStore(spark, path)
+    return store.read() if store.exists() else read_parquet(spark, path)
+
+
+def _current_models(spark: SparkSession, args: argparse.Namespace) -> ModelSet:
+    models = load_models(spark, args.models).current(args.target)
+    if not models.classifiers:
+        raise ValueError(f"{args.models} holds no classifier for {args.target}")
+    return models
 
 
 def _recipe(args: argparse.Namespace) -> Recipe:
@@ -161,19 +182,23 @@ def _parser() -> argparse.ArgumentParser:
     extend = command("extend", _extend, "raw-comments", "raw-labels", "folder")
     query = command("query", _query, "tables", kinds=named_queries())
     watched = "inbox", "folder"
+    stream_comments = command(
+        "stream-comments", _stream_comments, *watched, "models", kinds=_SENTIMENT_STREAMS
+    )
     streams = [
+        stream_comments,
         command("stream-lines", _stream_lines, *watched),
-        command("stream-comments", _stream_comments, *watched, "models", kinds=_SENTIMENT_STREAMS),
         command("stream-labels", _stream_labels, *watched, "comments", kinds=_LABEL_STREAMS),
         command("stream-corpus", _stream_corpus, "label-inbox", "comment-inbox", "folder"),
     ]
 
     merge.add_argument("--start-from", metavar="PATH", help="comments to fill an empty store with")
     extend.add_argument("--delivery", type=int, required=True, help="1, 2, 3 and so on")
-    query.add_argument("--output", metavar="PATH", help="without it, the first rows are shown")
+    for sub in (query, *streams):
+        sub.add_argument("--output", metavar="PATH", help="without it, the first rows are shown")
     for sub in (load, train):
         sub.add_argument("--refresh", action="store_true", help="supersede finished copies")
-    for sub in (train, retrain, score):
+    for sub in (train, retrain, score, stream_comments):
         sub.add_argument("--target", choices=TARGETS, default=MAIN_TARGET, help="the label column")
     for sub in (train, retrain):
         _add_recipe_options(sub)

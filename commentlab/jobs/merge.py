@@ -83,12 +83,16 @@ class CommentStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SCHEMAS['comments']}, action string, merge bigint"
-        self.versions = NewestVersions(spark, f"{path}/comments", schema)
+        self.versions = NewestVersions(spark, f"{path}/versions", schema)
         self.rejected = StoredTable(spark, f"{path}/rejected")
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self.versions.table.parts())
+
     def create(self, comments: DataFrame) -> None:
         """Fill an empty store from a table of fetches. A store with content is left as it is."""
-        if not self.versions.table.parts():
+        if not self.exists():
             rows = newest(comments.select(column_names("comments")))
             self.versions.commit(_stamped(rows, F.lit("inserted"), 0), 0)
 

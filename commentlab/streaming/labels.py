@@ -63,7 +63,7 @@ class TermCounts(BatchwiseJob):
         self.comments = comments
         self.min_rows = min_rows
         schema = "term string, doc_freq bigint, term_freq bigint"
-        self.totals = RunningTotals(spark, f"{folder}/totals", schema, ["term"])
+        self.totals = RunningTotals(spark, f"{folder}/increments", schema, ["term"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.totals.add(corpus_term_counts(_corpus_of(batch, self.comments)), number)

@@ -48,7 +48,7 @@ class HourlySentiment(BatchwiseJob):
         super().__init__(spark, folder)
         self.scorer = Scorer(models)
         schema = f"forum string, hour_utc bigint, {COUNT_FIELDS}"
-        self.totals = RunningTotals(spark, f"{folder}/totals", schema, ["forum", "hour_utc"])
+        self.totals = RunningTotals(spark, f"{folder}/increments", schema, ["forum", "hour_utc"])
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         hour = utc_hour(F.col("created_utc")).alias("hour_utc")
@@ -73,7 +73,7 @@ class ThreadSentiment(BatchwiseJob):
         self.scorer = Scorer(models)
         counts = f"thread_id string, {COUNT_FIELDS}"
         self.versions = NewestVersions(spark, f"{folder}/versions", f"{_FETCH}, {counts}")
-        self.totals = RunningTotals(spark, f"{folder}/totals", counts, ["thread_id"])
+        self.totals = RunningTotals(spark, f"{folder}/increments", counts, ["thread_id"])
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         counts = is_scorable(F.col("body")) & F.col("thread_id").isNotNull()

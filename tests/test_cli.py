@@ -33,6 +33,12 @@ def raw(spark, tmp_path):
     }
 
 
+@pytest.fixture
+def models(spark, awkward_tables, tmp_path):
+    save_models(read_model_tables(spark, awkward_tables), f"{tmp_path}/models")
+    return f"{tmp_path}/models"
+
+
 def test_the_whole_job_reports_the_same_when_it_finds_its_copies(spark, raw, tmp_path):
     work_dir, gone, recipe = f"{tmp_path}/work", f"{tmp_path}/gone", Recipe(folds=2)
     report = train_from_files(spark, *raw.values(), work_dir, f"{tmp_path}/first", recipe)
@@ -79,6 +85,15 @@ def test_merge_lets_the_last_line_of_the_last_file_win(spark, tmp_path):
     assert_same_rows(CommentStore(spark, f"{tmp_path}/store").read().select("body"), [("last",)])
 
 
+def test_scoring_a_store_sees_only_the_newest_versions(spark, models, tmp_path):
+    stored = sample_site.write_tables(tmp_path, comments=[comment("a", "tiny", 1)])
+    dump = write_lines(tmp_path / "raw/dump.json", [json.dumps(comment("a", "huge", 2))])
+    run("merge", raw=dump, store=tmp_path / "store", start_from=f"{stored}/comments.parquet")
+    run("score", comments=tmp_path / "store", models=models, output=tmp_path / "scores")
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert_same_rows(scores.select("id", "retrieved_on", "pos"), [("a", 2, 1)])
+
+
 def test_extend_adds_a_delivery_once(spark, raw, tmp_path):
     for _ in range(2):
         run("extend", **raw, folder=tmp_path / "corpus", delivery=1)
@@ -91,17 +106,31 @@ def test_query_writes_its_result(spark, small_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
-def test_stream_commands_catch_up_and_stop(spark, small_tables, tmp_path):
+def test_stream_commands_catch_up_and_stop(spark, small_tables, models, tmp_path):
     lines, comments, labels = (f"{tmp_path}/{name}" for name in ("lines", "comments", "labels"))
     inboxes = {"comment_lines": lines, "comments": comments, "comment_labels": labels}
     for table, inbox in inboxes.items():
         read_table(spark, small_tables, table).write.parquet(inbox)
-    models = f"{tmp_path}/models"
-    save_models(read_model_tables(spark, small_tables), models)
-
-    run("stream-lines", inbox=lines, folder=tmp_path / "a")
-    run("stream-comments", "scores", inbox=comments, folder=tmp_path / "b", models=models)
-    run("stream-labels", "terms", inbox=labels, folder=tmp_path / "c", comments=comments)
-    run("stream-corpus", label_inbox=labels, comment_inbox=comments, folder=tmp_path / "d")
-    for output in ("a/output", "b/scores", "c/totals", "d/pairs"):
-        assert not read_parquet(spark, f"{tmp_path}/{output}").isEmpty()
+
+    commands = {
+        ("stream-lines",): {"inbox": lines},
+        ("stream-comments", "hours"): {"inbox": comments, "models": models},
+        ("stream-labels", "terms"): {"inbox": labels, "comments": comments},
+        ("stream-corpus",): {"label_inbox": labels, "comment_inbox": comments},
+    }
+    for words, options in commands.items():
+        output = f"{tmp_path}/{words[0]}-result"
+        run(*words, **options, folder=tmp_path / words[0], output=output)
+        assert not spark.read.parquet(output).isEmpty()
+
+
+def test_mistakes_are_refused_with_a_plain_message(small_tables, models, tmp_path):
+    comments, new = f"{small_tables}/comments.parquet", tmp_path / "new"
+    with pytest.raises(SystemExit, match="no classifier for label_b"):
+        run("score", comments=comments, models=models, output=new, target="label_b")
+    with pytest.raises(SystemExit, match="no completely saved models"):
+        run("score", comments=comments, models=tmp_path, output=new)
+    with pytest.raises(SystemExit, match="at least two folds"):
+        run("retrain", corpus=comments, models=new, folds=1)
+    with pytest.raises(SystemExit, match="already exists"):
+        run("retrain", corpus=comments, models=models)

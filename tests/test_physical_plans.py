@@ -65,7 +65,7 @@ def skewed_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
 def test_texts_are_processed_once_and_inside_the_jvm(spark, small_tables, name):
     plan = final_plan(QUERIES[name](spark, small_tables))
-    assert plan.count("lower(collate(body") == 1
+    assert len(re.findall(r"lower\(collate\([^,]*body", plan)) == 1
     assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", plan)
 
 

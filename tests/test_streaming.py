@@ -103,13 +103,13 @@ def test_each_fetch_is_scored_once(run_interrupted, models, awkward_tables):
 
 
 def test_hourly_counts_include_late_rows(run_interrupted, models, comments):
-    job = run_interrupted(HourlySentiment, ["comments"], "totals", models)
+    job = run_interrupted(HourlySentiment, ["comments"], "increments", models)
     scored = Scorer(models).sentiment(scorable_comments(comments))
     expected = count_flags(scored, "forum", utc_hour(F.col("created_utc")))
     assert_same_rows(job.result(), rows_of(expected))
 
 
-@pytest.mark.parametrize("output", ["versions", "totals"])
+@pytest.mark.parametrize("output", ["versions", "increments"])
 def test_threads_count_only_newest_fetches(run_interrupted, models, comments, output):
     job = run_interrupted(ThreadSentiment, ["comments"], output, models)
     current = scorable_comments(newest(comments)).dropna(subset=["thread_id"])
@@ -151,7 +151,7 @@ def test_pairs_form_whichever_side_comes_first(spark, run_interrupted, awkward_t
 
 
 def test_term_counts_include_early_sightings(run_interrupted, comments, awkward_tables):
-    job = run_interrupted(TermCounts, ["comment_labels"], "totals", comments)
+    job = run_interrupted(TermCounts, ["comment_labels"], "increments", comments)
     counts = f"SELECT * FROM {TERM_COUNTS} WHERE doc_freq >= 10"
     assert_matches_sql(job.result(), awkward_tables, counts)
 
