@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.operators.groups import newest
-from commentlab.operators.history import matching
+from commentlab.operators.lookup import matching
 from commentlab.operators.partitioning import cached, spread
 from commentlab.sources.dumps import parse_comments
 from commentlab.sources.stored import MAX_PARTS, StoredTable

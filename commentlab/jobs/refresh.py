@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.operators.corpus import TERMS, attach_labels, labeled_corpus, with_terms
-from commentlab.operators.history import within_range
+from commentlab.operators.lookup import within_range
 from commentlab.operators.partitioning import rebalance
 from commentlab.sources.stored import StoredTable
 from commentlab.sources.tables import SCHEMAS, column_names

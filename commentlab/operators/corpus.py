@@ -1,9 +1,10 @@
 """Bringing comments and their crowd labels together.
 
 The join is exact and keeps repeats, so repeated keys on either side multiply. Spark broadcasts the
-labels only while they are small, and otherwise splits hot comment ids with its adaptive skew join.
-It does so only if no later step relies on the join's partitioning, so the pairs are rebalanced
-before any further work. Terms are computed last, and unlabeled comments are never tokenized.
+labels only while they are small. Beyond that, a Bloom filter keeps most unlabeled comments out of
+the shuffle, and Spark's adaptive skew join splits hot comment ids. It does so only if no later step
+relies on the join's partitioning, so the pairs are rebalanced before any further work. Terms are
+computed last, and unlabeled comments are never tokenized.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from commentlab.functions.filters import is_scorable
 from commentlab.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, label_class, truth
 from commentlab.functions.ngrams import term_list
+from commentlab.operators.lookup import might_match
 from commentlab.operators.partitioning import rebalance
 
 TERMS = "sanitized_text"
@@ -27,7 +29,8 @@ def scorable_comments(comments: DataFrame) -> DataFrame:
 
 def attach_labels(labels: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per label row and comment row with the same key: label columns, then comment's."""
-    return labels.join(comments, F.col("input_id") == F.col("id"))
+    candidates = might_match(comments, "id", labels.select("input_id"))
+    return labels.join(candidates, F.col("input_id") == F.col("id"))
 
 
 def with_terms(comments: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def _children(level: DataFrame) -> DataFrame:
 
 
 def _summarize(values: DataFrame) -> DataFrame:
-    counts = values.groupBy("field_path", "parents", "kind").count()
+    # Stored, or Spark would move the last join below this aggregate and shuffle every value.
+    counts = files.scratch_table(values.groupBy("field_path", "parents", "kind").count())
     is_filled = F.col("kind") != "VOID"
     paths = counts.groupBy("field_path").agg(
         _common_type(F.collect_set(F.when(is_filled, F.col("kind")))).alias("data_type"),

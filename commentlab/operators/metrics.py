@@ -78,18 +78,20 @@ def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*groups)
     higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = counts.groupBy(*groups, "band").agg(*[F.sum(by).alias(n) for n, by in steps.items()])
+    # One column for group and band lets the window and the join below share a shuffle.
+    key = F.struct(*groups, "band").alias("key")
     offsets = bands.select(
-        *groups,
-        "band",
+        key,
         *[F.coalesce(F.sum(n).over(higher_bands), F.lit(0)).alias(f"{n}_above") for n in steps],
         F.sum("true_hits").over(group).alias("true_total"),
         F.sum("false_hits").over(group).alias("false_total"),
     )
 
-    band = Window.partitionBy(*groups, "band").orderBy(F.desc("margin"))
+    band = Window.partitionBy("key").orderBy(F.desc("margin"))
     so_far = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_bands = counts.withColumns({n: F.sum(by).over(so_far) for n, by in steps.items()})
-    points = join_on_groups(within_bands, offsets, [*groups, "band"]).select(
+    running = {name: F.sum(step).over(so_far) for name, step in steps.items()}
+    within_bands = counts.select("*", key).withColumns(running)
+    points = within_bands.join(offsets, "key").select(
         *groups,
         "margin",
         *[(F.col(n) + F.col(f"{n}_above")).alias(n) for n in steps],

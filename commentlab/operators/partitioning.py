@@ -13,11 +13,15 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a plan reads; enormous if Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of a plan together are known to hold little data per core."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size < SMALL_BYTES_PER_CORE * cores(rows)
+    return input_bytes(rows) < SMALL_BYTES_PER_CORE * cores(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from commentlab.jobs.train import fit_on_all_examples
 from commentlab.operators.corpus import COPIES, TERMS, class_column, tallied_corpus
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.fitting import FitSettings, MissingClassError
-from commentlab.operators.history import within_range
+from commentlab.operators.lookup import within_range
 from commentlab.operators.vocabulary import (
     MIN_ROWS,
     EmptyVocabularyError,

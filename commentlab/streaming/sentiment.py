@@ -7,7 +7,7 @@ from commentlab.functions.filters import is_scorable
 from commentlab.functions.times import utc_hour
 from commentlab.jobs.merge import NewestVersions
 from commentlab.operators.corpus import scorable_comments
-from commentlab.operators.history import matching
+from commentlab.operators.lookup import matching
 from commentlab.operators.partitioning import cached
 from commentlab.operators.scoring import Scorer
 from commentlab.operators.sentiment import COUNT_COLUMNS, COUNT_FIELDS, add_up, count_flags

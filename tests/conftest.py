@@ -17,6 +17,8 @@ def spark():
         # The suite is thousands of tiny jobs, which end before an optimizing compiler pays off.
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.default.parallelism", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

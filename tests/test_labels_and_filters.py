@@ -2,14 +2,20 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from commentlab.functions import times
 from commentlab.functions.filters import filter_outcome, is_scorable
+from commentlab.operators import lookup
 from commentlab.operators.corpus import attach_labels, tallied_pairs, with_polarity_labels
+from commentlab.plans.evaluation import roc_curve
+from commentlab.plans.evaluation_sql import ROC_CURVE
+from commentlab.plans.labels import label_balance
+from commentlab.plans.labels_sql import LABEL_BALANCE
 from commentlab.sources.tables import small_table
 from tests.sample_site import comment, frame, label
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings
 
 
 def test_polarity_labels(spark):
@@ -46,6 +52,27 @@ def test_join_is_exact_and_multiplies_repeats(spark):
     assert sorted(row.id for row in pairs.collect()) == ["a"] * 4 + ["b"]
 
 
+@pytest.mark.parametrize("words, most_others", [(2**21, 0), (200, 600), (1, 19_000)])
+def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(lookup, "BLOOM_KEY_BYTES", range(10**9))
+    monkeypatch.setattr(lookup, "BLOOM_WORDS", words)
+    comments = spark.range(20_000).select(F.col("id").cast("string"))
+    labels = spark.range(0, 20_000, 20).select(F.col("id").cast("string").alias("input_id"))
+    assert lookup.might_match(comments, "id", labels).count() <= 1_000 + most_others
+    assert attach_labels(labels, comments).count() == 1_000
+
+
+@pytest.mark.parametrize(
+    "query, sql", [(roc_curve, ROC_CURVE), (label_balance, LABEL_BALANCE)], ids=["curve", "balance"]
+)
+def test_a_bloom_filter_changes_no_result(spark, medium_tables, monkeypatch, query, sql):
+    monkeypatch.setattr(lookup, "BLOOM_KEY_BYTES", range(10**9))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = query(spark, medium_tables)
+        assert "bit_or" in final_plan(result)
+        assert_matches_sql(result, medium_tables, sql)
+
+
 def test_tallying_keeps_a_much_judged_comment_from_multiplying(spark):
     judgements = [label("a", raw) for raw in ("1", "+1", "0", "x")] * 500
     labels = frame(spark, "comment_labels", judgements)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from commentlab.operators import partitioning
-from commentlab.operators.history import matching
+from commentlab.operators.lookup import matching
 from commentlab.operators.scoring import Scorer
 from commentlab.plans.catalog import named_queries
 from commentlab.sources.dumps import parse_comments

@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -19,21 +21,42 @@ def _stated_queries():
 
 
 STATED = dict(_stated_queries())
+NEED_NO_ROWS = [name for name in STATED if name != "binary_features"]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
+def compare(spark, name, data_dir):
     query, sql = STATED[name]
-    data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
-@pytest.mark.parametrize("name", sorted(STATED.keys() - {"binary_features"}))
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    query, sql = STATED[name]
-    data_dir = sample_site.write_tables(tmp_path)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@contextmanager
+def comparisons(spark, names, data_dir):
+    """Start all comparisons side by side; a tiny query spends its time planning, on one core."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module", params=["small_tables", "awkward_tables"])
+def on_filled_tables(spark, request):
+    with comparisons(spark, STATED, request.getfixturevalue(request.param)) as running:
+        yield running
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    data_dir = sample_site.write_tables(tmp_path_factory.mktemp("empty"))
+    with comparisons(spark, NEED_NO_ROWS, data_dir) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(on_filled_tables, name):
+    on_filled_tables[name].result()
+
+
+@pytest.mark.parametrize("name", NEED_NO_ROWS)
+def test_query_copes_with_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("kept_ids", [(), (-1,), (2,)], ids=["none", "no weights", "one polarity"])
@@ -41,6 +64,4 @@ def test_query_copes_with_empty_tables(spark, tmp_path, name):
 def test_query_copes_with_missing_models(spark, tmp_path, name, kept_ids):
     tables = sample_site.awkward()
     tables["saved_models"] = [row for row in tables["saved_models"] if row["model_id"] in kept_ids]
-    query, sql = STATED[name]
-    data_dir = sample_site.write_tables(tmp_path, **tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    compare(spark, name, sample_site.write_tables(tmp_path, **tables))
