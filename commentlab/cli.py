@@ -5,6 +5,7 @@ from spark-submit.
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -36,6 +37,7 @@ _INGESTERS = {
 }
 _SENTIMENT_STREAMS = {"scores": CommentScores, "hours": HourlySentiment, "threads": ThreadSentiment}
 _LABEL_STREAMS = {"terms": TermCounts, "models": Retraining}
+_QUERY_OPTIONS = ("model_path", "corpus_path", "refresh")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -99,7 +101,12 @@ def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    _deliver(named_queries()[args.kind](spark, args.tables), args)
+    query = named_queries()[args.kind]
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
+    unknown = options.keys() - inspect.signature(query).parameters.keys()
+    if unknown:
+        raise ValueError(f"{args.kind} takes no {' or '.join(sorted(unknown))}")
+    _deliver(query(spark, args.tables, **options), args)
 
 
 def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,9 +201,11 @@ def _parser() -> argparse.ArgumentParser:
 
     merge.add_argument("--start-from", metavar="PATH", help="comments to fill an empty store with")
     extend.add_argument("--delivery", type=int, required=True, help="1, 2, 3 and so on")
+    query.add_argument("--model-path", metavar="PATH", help="where to keep trained classifiers")
+    query.add_argument("--corpus-path", metavar="PATH", help="where to keep the labeled corpus")
     for sub in (query, *streams):
         sub.add_argument("--output", metavar="PATH", help="without it, the first rows are shown")
-    for sub in (load, train):
+    for sub in (load, train, query):
         sub.add_argument("--refresh", action="store_true", help="supersede finished copies")
     for sub in (train, retrain, score, stream_comments):
         sub.add_argument("--target", choices=TARGETS, default=MAIN_TARGET, help="the label column")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlab.operators.partitioning import input_bytes
+from commentlab.operators.partitioning import input_bytes, is_small
 
 # Smaller keys are broadcast by Spark itself, and larger ones would fill the Bloom filter up.
 BLOOM_KEY_BYTES = range(10 * 1024**2, 512 * 1024**2)
@@ -16,11 +16,13 @@ _MIN_SIZE_RATIO = 10
 
 
 def within_range(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``column`` lies between the least and the greatest of ``keys``.
+    """Narrow a large table to the rows with ``column`` between the least and greatest of ``keys``.
 
     No match is lost, and the bounds reach the Parquet scan as constants. Ids and fetch times
     mostly rise with arrival, so Spark can skip most old row groups by their statistics.
     """
+    if is_small(rows):
+        return rows
     (key,) = keys.columns
     low, high = keys.select(F.min(key), F.max(key)).first()
     return rows.where(F.col(column).between(F.lit(low), F.lit(high)))

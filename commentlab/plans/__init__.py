@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the site's tables.
 
 Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Whatever one of them
-writes goes to a new folder under ``spark.checkpoint.dir``; the functions in ``jobs`` take paths.
+writes goes to a new folder under ``spark.checkpoint.dir``, unless it is given a path.
 A module ``NAME_sql`` states the results of ``NAME`` in DuckDB SQL, for the tests to compare with.
 """

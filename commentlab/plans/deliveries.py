@@ -16,9 +16,15 @@ from commentlab.sources.label_files import parse_label_lines
 from commentlab.sources.tables import labels_and_comments, read_table
 
 
-def build_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a label and its comment with the term list, as stored for training."""
-    return store_corpus(spark, data_dir, scratch_folder(spark, "corpus")).rows
+def build_labeled_corpus(
+    spark: SparkSession, data_dir: str, corpus_path: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Every pair of a label and its comment with the term list, as stored for training.
+
+    A finished copy at ``corpus_path`` is returned as it is, unless ``refresh`` asks for a new one.
+    """
+    path = corpus_path or scratch_folder(spark, "corpus")
+    return store_corpus(spark, data_dir, path, refresh).rows
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ from commentlab.operators.corpus import (
     tallied_corpus,
     tallied_pairs,
 )
-from commentlab.operators.examples import FETCH_KEY, one_row_per_example, split_sides, tasks_for
+from commentlab.operators.examples import (
+    DEFAULT_SEED,
+    FETCH_KEY,
+    one_row_per_example,
+    split_sides,
+    tasks_for,
+)
 from commentlab.operators.partitioning import rebalance, spread
 from commentlab.operators.vocabulary import (
     MIN_ROWS,
@@ -63,10 +69,10 @@ def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The half that each validly labeled example falls in, drawn separately per classifier."""
     examples = one_row_per_example(tallied_pairs(*labels_and_comments(spark, data_dir)))
-    return split_sides(examples, tasks_for()).drop("target")
+    return split_sides(examples, tasks_for(seed=seed)).drop("target")
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

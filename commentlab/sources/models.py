@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, fields
 from itertools import pairwise
@@ -23,6 +24,8 @@ _CLASSIFIER_SCHEMA = (
 _FOLDER_SCHEMA = f"{_CLASSIFIER_SCHEMA}, term string, weight double"
 _FOLDER_COLUMN = "model"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -118,6 +121,7 @@ def save_models(models: ModelSet, path: str) -> None:
     for classifier in models.classifiers:
         files.mark_finished(spark, model_folder(path, classifier.model_id))
     files.mark_finished(spark, path)
+    log.info("saved %d classifiers in %s", len(models.classifiers), path)
 
 
 def model_folder(path: str, model_id: int) -> str:

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from commentlab.operators import partitioning
 from tests import sample_site
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -30,6 +31,12 @@ def spark():
     return session
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make the library plan as it would for inputs that fill a cluster."""
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -106,6 +106,16 @@ def test_query_writes_its_result(spark, small_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
+def test_a_query_reuses_the_corpus_that_it_is_pointed_to(spark, small_tables, tmp_path):
+    kept = {"corpus_path": tmp_path / "corpus"}
+    run("query", "build_labeled_corpus", tables=small_tables, output=tmp_path / "a", **kept)
+    run("query", "build_labeled_corpus", tables=tmp_path / "gone", output=tmp_path / "b", **kept)
+    first, second = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
+    assert rows_of(first) == rows_of(second) != []
+    with pytest.raises(SystemExit, match="roc_auc takes no corpus_path"):
+        run("query", "roc_auc", tables=small_tables, **kept)
+
+
 def test_stream_commands_catch_up_and_stop(spark, small_tables, models, tmp_path):
     lines, comments, labels = (f"{tmp_path}/{name}" for name in ("lines", "comments", "labels"))
     inboxes = {"comment_lines": lines, "comments": comments, "comment_labels": labels}

@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from commentlab.operators import partitioning
 from commentlab.operators.lookup import matching
 from commentlab.operators.scoring import Scorer
 from commentlab.plans.catalog import named_queries
@@ -15,6 +14,8 @@ from commentlab.sources.tables import read_table
 from tests import sample_site
 from tests.support import final_plan, settings
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 QUERIES = named_queries()
 
 # Scaled down so far that a few thousand rows count as a skewed partition.
@@ -36,11 +37,6 @@ ONE_PASS_QUERIES = """
 """.split()
 
 
-@pytest.fixture(autouse=True)
-def plans_for_large_inputs(monkeypatch):
-    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
-
-
 @pytest.fixture(scope="module")
 def skewed_tables(spark, tmp_path_factory):
     """Tables in which a third of the rows are fetches of one comment, and a third share a text."""

@@ -59,7 +59,7 @@ def comments(spark, awkward_tables):
 
 
 @pytest.fixture
-def run_interrupted(spark, tmp_path, monkeypatch):
+def run_interrupted(spark, tmp_path, monkeypatch, as_if_large):
     """Run a job on three deliveries, killing it during the second one's write to ``output``."""
 
     def run(job_type, tables, output, *arguments):
