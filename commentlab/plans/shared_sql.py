@@ -12,31 +12,33 @@ MARK = "[!.,?;:]"
 _PREFIX = r"regexp_extract(w, '^([^\p{L}\p{N}]*)[\p{L}\p{N}]', 1)"
 _CORE = r"regexp_extract(w, '[\p{L}\p{N}](?:.*[\p{L}\p{N}])?')"
 _SUFFIX = r"regexp_extract(w, '[^\p{L}\p{N}]*$')"
+_TOKENS_OF_WORD = f"""regexp_extract_all({_PREFIX}, '{MARK}')
+    || [regexp_replace({_PREFIX}, '[^'']', '', 'g') || {_CORE}
+        || regexp_replace({_SUFFIX}, '[^'']', '', 'g')]
+    || regexp_extract_all({_SUFFIX}, '{MARK}')"""
+
+# Each stage of a text, computed from the stages before it. A slot is a word, or null for a mark.
+_STAGES = {
+    "evened": f"regexp_replace(lowered, '{WHITE_SPACE}', ' ', 'g')",
+    "unlinked": rf"regexp_replace(evened, '{LINK}', '\1', 'g')",
+    "cleaned": f"regexp_replace(unlinked, '{URL}', '', 'g')",
+    "words": "[w FOR w IN string_split(cleaned, ' ') IF w <> '']",
+    "tokens": f"[t FOR t IN flatten([{_TOKENS_OF_WORD} FOR w IN words]) IF t <> '']",
+    "slots": f"[if(regexp_full_match(t, '{MARK}'), NULL, t) FOR t IN tokens]",
+    "runs": "if(slots IS NULL, NULL, list_zip(slots, slots[2:], slots[3:]))",
+    "unigrams": "[g FOR g IN slots IF g NOTNULL]",
+    "bigrams": "[g FOR g IN [r[1] || '_' || r[2] FOR r IN runs] IF g NOTNULL]",
+    "trigrams": "[g FOR g IN [r[1] || '_' || r[2] || '_' || r[3] FOR r IN runs] IF g NOTNULL]",
+    "terms": "tokens || unigrams || bigrams || trigrams",
+}
 
 
 def analyzed(source: str, text: str = "body") -> str:
     """A subquery: ``source`` with every stage from ``lowered`` to ``terms`` added."""
-    return f"""(
-        SELECT *, tokens || unigrams || bigrams || trigrams AS terms FROM (
-        SELECT *,
-            list_filter(slots, lambda g: g IS NOT NULL) AS unigrams,
-            list_filter(list_transform(list_zip(slots, slots[2:]),
-                lambda z: z[1] || '_' || z[2]), lambda g: g IS NOT NULL) || slots[:0] AS bigrams,
-            list_filter(list_transform(list_zip(slots, slots[2:], slots[3:]),
-                lambda z: z[1] || '_' || z[2] || '_' || z[3]), lambda g: g IS NOT NULL)
-                || slots[:0] AS trigrams FROM (
-        SELECT *, list_transform(tokens,
-            lambda t: CASE WHEN NOT regexp_full_match(t, '{MARK}') THEN t END) AS slots FROM (
-        SELECT *, list_filter(flatten(list_transform(words, lambda w:
-            regexp_extract_all({_PREFIX}, '{MARK}')
-            || [regexp_replace({_PREFIX}, '[^'']', '', 'g') || {_CORE}
-                || regexp_replace({_SUFFIX}, '[^'']', '', 'g')]
-            || regexp_extract_all({_SUFFIX}, '{MARK}'))), lambda t: t <> '') AS tokens FROM (
-        SELECT *, list_filter(string_split(cleaned, ' '), lambda w: w <> '') AS words FROM (
-        SELECT *, regexp_replace(unlinked, '{URL}', '', 'g') AS cleaned FROM (
-        SELECT *, regexp_replace(evened, '{LINK}', '\\1', 'g') AS unlinked FROM (
-        SELECT *, regexp_replace(lowered, '{WHITE_SPACE}', ' ', 'g') AS evened FROM (
-        SELECT *, lower({text}) AS lowered FROM {source})))))))))"""
+    query = f"(SELECT *, lower({text}) AS lowered FROM {source})"
+    for name, expression in _STAGES.items():
+        query = f"(SELECT *, {expression} AS {name}\nFROM {query})"
+    return query
 
 
 def class_of(label: str) -> str:
@@ -76,9 +78,9 @@ def sentiment_of(texts: str) -> str:
 
 def numbered_terms(source: str, text: str = "body") -> str:
     """The body of a table expression: ``source`` with a ``row_no`` and its ``terms``."""
+    earlier_stages = ", ".join(["lowered", *_STAGES][:-1])
     return f"""MATERIALIZED (
-        SELECT row_number() OVER () AS row_no, * EXCLUDE (
-            lowered, evened, unlinked, cleaned, words, tokens, slots, unigrams, bigrams, trigrams)
+        SELECT row_number() OVER () AS row_no, * EXCLUDE ({earlier_stages})
         FROM {analyzed(source, text)})"""
 
 

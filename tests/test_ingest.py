@@ -76,6 +76,12 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     )
 
 
+def test_the_last_value_of_a_repeated_name_counts(spark):
+    line = '{"id":"first","more":1,"body":"text","id":"last","more":2,"body":null}'
+    parsed = dumps.parse_comments(small_table(spark, [(line,)], "line string"))
+    assert_same_rows(parsed.select("id", "body", "further_fields"), [("last", None, {"more": "2"})])
+
+
 def test_a_line_is_broken_exactly_if_a_strict_parser_finds_no_object(spark):
     intact = '{"id":"a\\u00e9","score":-12,"body":true,"x":{"y":[1.5e3,null,"s"]}}'
     lines = {
