@@ -164,7 +164,7 @@ def _current_models(spark: SparkSession, args: argparse.Namespace) -> ModelSet:
 def _recipe(args: argparse.Namespace) -> Recipe:
     grid = [FitSettings(strength, args.max_iterations) for strength in args.regularization]
     vocabulary = VocabularyRule(args.min_rows, args.max_terms)
-    return Recipe(args.target, vocabulary, grid, args.folds, args.seed)
+    return Recipe(args.target, vocabulary, grid, args.folds, args.seed, args.split_by_comment)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -224,6 +224,11 @@ def _add_recipe_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-iterations", type=int, default=settings.max_iterations)
     parser.add_argument("--folds", type=int, default=recipe.folds)
     parser.add_argument("--seed", type=int, default=recipe.seed)
+    parser.add_argument(
+        "--split-by-comment",
+        action="store_true",
+        help="keep all judgements and fetches of a comment in the same half and fold",
+    )
     parser.add_argument(
         "--regularization",
         type=float,

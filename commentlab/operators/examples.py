@@ -19,7 +19,6 @@ DEFAULT_SEED = 42
 FETCH_KEY = ("id", "retrieved_on")
 
 _COPIES_PER_BLOCK = 1_000
-_COPIES_KEPT_TOGETHER = 3
 
 
 def one_row_per_example(
@@ -27,10 +26,9 @@ def one_row_per_example(
 ) -> DataFrame:
     """Unfold tallied pairs into single examples, each with the ``lot`` that its draws hash.
 
-    The few judgements and repeats that a fetch usually has share one lot, so they land on the same
-    side of a split and cannot leak across it. Further copies get lots of their own, so that a
-    much-repeated comment cannot tip the balance of a split. They are unfolded block by block in
-    many tasks.
+    The first copy's lot follows from its fetch alone, so correcting a label does not move it to
+    another side. Further copies get lots of their own, so that a much-repeated comment cannot tip
+    the balance of a split. They are unfolded block by block in many tasks.
     """
     classes = [class_column(target) for target in targets]
     columns = [*FETCH_KEY, *classes, *carried]
@@ -39,19 +37,23 @@ def one_row_per_example(
     starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
     blocks = rebalance(groups.withColumn("start", F.explode(starts)))
     numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_BLOCK - 1, last))
-    lot = F.when(F.col("copy") < _COPIES_KEPT_TOGETHER, F.xxhash64(*FETCH_KEY)).otherwise(
-        F.xxhash64(*FETCH_KEY, *classes, "copy")
-    )
+    lot = F.xxhash64(*FETCH_KEY, "copy", F.when(F.col("copy") > 0, F.array(*classes)))
     return blocks.withColumn("copy", F.explode(numbers)).select(*columns, lot.alias("lot"))
 
 
 @dataclass(frozen=True)
 class Task:
-    """What one classifier is to detect. Every task draws independently of the others."""
+    """What one classifier is to detect. Every task draws independently of the others.
+
+    Examples are dealt singly, so a comment that was judged twice can be trained and tested on,
+    which flatters the AUC. ``by_comment`` deals whole comments instead, at the price of uneven
+    parts if one comment has very many examples.
+    """
 
     polarity: str
     target: str = MAIN_TARGET
     seed: int = DEFAULT_SEED
+    by_comment: bool = False
 
     @cached_property
     def truth(self) -> Column:
@@ -85,12 +87,17 @@ class Task:
     def _draw(self, purpose: str) -> Column:
         """A number spread evenly over [0, 1)."""
         stream = f"{self.seed}:{self.target}:{self.polarity}:{purpose}"
-        return F.shiftrightunsigned(F.xxhash64(F.lit(stream), "lot"), 11) / float(2**53)
+        unit = "id" if self.by_comment else "lot"
+        return F.shiftrightunsigned(F.xxhash64(F.lit(stream), unit), 11) / float(2**53)
 
 
-def tasks_for(targets: Sequence[str] = (MAIN_TARGET,), seed: int = DEFAULT_SEED) -> list[Task]:
+def tasks_for(
+    targets: Sequence[str] = (MAIN_TARGET,), seed: int = DEFAULT_SEED, by_comment: bool = False
+) -> list[Task]:
     """A positive and a negative task for each target."""
-    return [Task(polarity, target, seed) for target in targets for polarity in POLARITIES]
+    return [
+        Task(polarity, target, seed, by_comment) for target in targets for polarity in POLARITIES
+    ]
 
 
 def split_sides(examples: DataFrame, tasks: Sequence[Task]) -> DataFrame:
