@@ -1,16 +1,33 @@
-"""Finding out which fields and types a JSON Lines dump really has."""
+"""Finding out which fields and types a JSON Lines dump really has.
+
+The dump is parsed once, and its plain values are counted in that pass. Only objects and lists are
+put aside in the shared folder, for the next level of nesting. At every depth, the last value of a
+repeated name counts.
+"""
 
 import itertools
+import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from commentlab.functions import json_values
 from commentlab.functions.counting import sum_if
 from commentlab.operators.partitioning import spread
 from commentlab.sources import files
-from commentlab.sources.dumps import object_fields
+from commentlab.sources.dumps import JSON_NAME
 
-_CONTAINERS = ("OBJECT", "ARRAY")
+_STRING_TAG = "s"
+_KIND_BY_FIRST_CHARACTER = {
+    _STRING_TAG: "string",
+    "{": "struct",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -19,66 +36,98 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     A path joins names with ``.`` and adds ``[]`` for list items. ``present`` counts its
     occurrences and ``filled`` the non-null ones. A path with values of mixed kinds has the
     ``data_type`` ``string``, and whatever lies below it is left out.
+    """
+    counts = _count_kinds(lines).withColumn("field_path", _spelled(F.col("steps")))
+    paths = counts.groupBy("field_path").agg(
+        _common_type().alias("data_type"),
+        F.sum("count").alias("present"),
+        sum_if(F.col("kind").isNotNull(), "count").alias("filled"),
+    )
+    above = counts.select("*", F.posexplode("steps").alias("depth", "step")).where("depth > 0")
+    parents = above.select("field_path", _spelled(F.slice("steps", 1, "depth")).alias("parent"))
+    texts = paths.where(F.col("data_type") == "string").select(F.col("field_path").alias("parent"))
+    return paths.join(parents.join(texts, "parent"), "field_path", "left_anti")
 
-    The dump is parsed once. Each further level of nesting reads only the objects and lists that
-    the level above has put aside in the shared scratch folder.
+
+def infer_further_fields(
+    lines: DataFrame, known: Iterable[str], taken: Iterable[str]
+) -> StructType:
+    """A dump's fields that are not ``known``, typed as in ``profile_fields``, for ``parse_dump``.
+
+    An object that never has a field is text. A column's name is its field's, with underscores for
+    unusual characters, and more of them while it is ``taken`` or differs from another only by case.
     """
+    below = defaultdict(dict)
+    for steps, data_type in _count_kinds(lines).groupBy("steps").agg(_common_type()).collect():
+        below[tuple(steps[:-1])][steps[-1]] = data_type
+    for name in known:
+        below[()].pop(name, None)
+
+    def type_at(steps: tuple) -> DataType:
+        kind = below[steps[:-1]].get(steps[-1], "string")
+        if kind == "array":
+            return ArrayType(type_at((*steps, None)))
+        if kind == "struct":
+            return struct_at(steps, ()) if below[steps] else StringType()
+        return DataType.fromDDL(kind)
+
+    def struct_at(steps: tuple, reserved: Iterable[str]) -> StructType:
+        used, fields = {"further_fields", *reserved}, []
+        for name in sorted(below[steps]):
+            column = re.sub(r"\W", "_", name) or "_"
+            while column.lower() in used:
+                column += "_"
+            used.add(column.lower())
+            fields.append(StructField(column, type_at((*steps, name)), metadata={JSON_NAME: name}))
+        return StructType(fields)
+
+    return struct_at((), taken)
+
+
+def _count_kinds(lines: DataFrame) -> DataFrame:
+    """The ``count`` of each ``kind`` of value at ``steps``: names, and null for a list's items."""
     scratch = files.scratch_folder(lines.sparkSession, "fields")
-    members = F.explode(object_fields(F.col("line"), "variant")).alias("field_path", "value")
-    values = spread(lines.select("line")).select(members, F.array().alias("parents"))
+    tagged = json_values.with_tagged_strings(F.col("line"), _STRING_TAG)
+    top = {"steps": F.array().cast("array<string>"), "nested": tagged, "count": F.lit(1)}
+    values = _fields_of(spread(lines.select("line")).withColumns(top))
     for depth in itertools.count():
-        level = files.write_and_read(_describe(values), f"{scratch}/depth={depth}")
-        if level.where(F.col("kind").isin(*_CONTAINERS)).isEmpty():
-            return _summarize(lines.sparkSession.read.schema(level.schema).parquet(scratch))
-        values = _children(level)
-
-
-def _describe(values: DataFrame) -> DataFrame:
-    """Each value's kind, keeping the value itself only if it is an object or a list."""
-    sql_type = F.coalesce(F.schema_of_variant("value"), F.lit("VOID"))
-    kinds = values.withColumn("kind", F.regexp_extract(sql_type, "^[A-Z]+", 0))
-    nested = F.when(F.col("kind").isin(*_CONTAINERS), F.col("value"))
-    parents = F.col("parents").cast("array<string>")
-    return kinds.select("field_path", parents, "kind", nested.alias("nested"))
-
-
-def _children(level: DataFrame) -> DataFrame:
-    containers = level.withColumn("parents", F.array_append("parents", F.col("field_path")))
-    fields = F.explode(F.col("nested").cast("map<string, variant>")).alias("name", "value")
-    items = F.explode(F.col("nested").cast("array<variant>")).alias("value")
-    of_objects = containers.where(F.col("kind") == "OBJECT").select("*", fields)
-    of_lists = containers.where(F.col("kind") == "ARRAY").select("*", items)
-    field_path = F.concat("field_path", F.lit("."), "name").alias("field_path")
-    item_path = F.concat("field_path", F.lit("[]")).alias("field_path")
-    return of_objects.select(field_path, "value", "parents").union(
-        of_lists.select(item_path, "value", "parents")
-    )
+        level = files.write_and_read(_tally(values), f"{scratch}/depth={depth}")
+        if level.where(F.col("nested").isNotNull()).isEmpty():
+            break
+        of_objects = _fields_of(level.where(F.col("kind") == "struct"))
+        values = of_objects.union(_items_of(level.where(F.col("kind") == "array")))
+    levels = lines.sparkSession.read.schema(level.schema).parquet(scratch)
+    return files.scratch_table(levels.groupBy("steps", "kind").agg(F.sum("count").alias("count")))
 
 
-def _summarize(values: DataFrame) -> DataFrame:
-    # Stored, or Spark would move the last join below this aggregate and shuffle every value.
-    counts = files.scratch_table(values.groupBy("field_path", "parents", "kind").count())
-    is_filled = F.col("kind") != "VOID"
-    paths = counts.groupBy("field_path").agg(
-        _common_type(F.collect_set(F.when(is_filled, F.col("kind")))).alias("data_type"),
-        F.sum("count").alias("present"),
-        sum_if(is_filled, "count").alias("filled"),
-    )
-    texts = paths.where(F.col("data_type") == "string").select(F.col("field_path").alias("parent"))
-    hidden = counts.select("field_path", F.explode("parents").alias("parent")).join(texts, "parent")
-    return paths.join(hidden, "field_path", "left_anti")
-
-
-def _common_type(kinds: Column) -> Column:
-    def all_are(*allowed: str) -> Column:
-        return F.forall(kinds, lambda kind: kind.isin(*allowed))
-
-    return (
-        F.when(F.size(kinds) == 0, "string")
-        .when(all_are("BIGINT"), "bigint")
-        .when(all_are("BIGINT", "DECIMAL", "DOUBLE"), "double")
-        .when(all_are("BOOLEAN"), "boolean")
-        .when(all_are("OBJECT"), "struct")
-        .when(all_are("ARRAY"), "array")
-        .otherwise("string")
-    )
+def _fields_of(objects: DataFrame) -> DataFrame:
+    fields = F.explode(json_values.object_fields(F.col("nested"))).alias("name", "value")
+    steps = F.array_append("steps", F.substr("name", F.lit(len(_STRING_TAG) + 1)))
+    return objects.select("steps", "count", fields).select(steps.alias("steps"), "count", "value")
+
+
+def _items_of(lists: DataFrame) -> DataFrame:
+    steps = F.array_append("steps", F.lit(None).cast("string")).alias("steps")
+    return lists.select(steps, "count", F.explode(json_values.list_items(F.col("nested"))))
+
+
+def _tally(values: DataFrame) -> DataFrame:
+    value = F.col("value")
+    kind = F.when(value.isNull(), None)
+    for character, name in _KIND_BY_FIRST_CHARACTER.items():
+        kind = kind.when(value.startswith(character), name)
+    kind = kind.when(json_values.integer(value).isNotNull(), "bigint").otherwise("double")
+    nested = F.when(F.col("kind").isin("struct", "array"), value).alias("nested")
+    grouped = values.withColumn("kind", kind).groupBy("steps", "kind", nested)
+    return grouped.agg(F.sum("count").alias("count"))
+
+
+def _spelled(steps: Column) -> Column:
+    parts = F.transform(steps, lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
+    return F.substr(F.array_join(parts, ""), F.lit(2))
+
+
+def _common_type() -> Column:
+    least, greatest = F.min("kind"), F.max("kind")
+    numbers = F.bool_and(F.col("kind").isin("bigint", "double"))
+    return F.when(least == greatest, least).when(numbers, "double").otherwise("string")

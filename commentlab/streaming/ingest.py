@@ -8,8 +8,7 @@ from commentlab.sources.dumps import COMMENT_FIELDS, parse_comments
 from commentlab.streaming.job import StreamJob
 
 _OUTPUT_SCHEMA = (
-    f"line_id bigint, file_name string, {COMMENT_FIELDS}, further_fields map<string, string>,"
-    " bad_line string, status string"
+    f"line_id bigint, file_name string, {COMMENT_FIELDS}, bad_line string, status string"
 )
 
 
