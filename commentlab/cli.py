@@ -14,16 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from commentlab.functions.labels import MAIN_TARGET, TARGETS
 from commentlab.jobs import ingest
 from commentlab.jobs.merge import CommentStore
+from commentlab.jobs.publish import publish_reports
 from commentlab.jobs.refresh import GrowingCorpus
 from commentlab.jobs.score import score_and_store
-from commentlab.jobs.train import Recipe, train_and_validate, train_from_files
+from commentlab.jobs.train import (
+    ColumnNames,
+    Recipe,
+    fit_on_named_columns,
+    train_and_validate,
+    train_from_files,
+)
 from commentlab.operators.fitting import FitSettings
 from commentlab.operators.vocabulary import VocabularyRule
 from commentlab.plans.catalog import named_queries
 from commentlab.sources import dumps
+from commentlab.sources.copies import read_parquet
+from commentlab.sources.exports import export_classifier
 from commentlab.sources.label_files import read_label_files
-from commentlab.sources.models import ModelSet, load_models
-from commentlab.sources.stored import read_parquet
+from commentlab.sources.models import ModelSet, load_models, model_folder
 from commentlab.streaming.ingest import CommentIngestion
 from commentlab.streaming.job import StreamJob, read_arrivals
 from commentlab.streaming.labels import LabeledCorpus, Retraining, TermCounts, interleave
@@ -31,6 +39,7 @@ from commentlab.streaming.sentiment import CommentScores, HourlySentiment, Threa
 
 _INGESTERS = {
     "comments": ingest.ingest_comments,
+    "typed-comments": ingest.ingest_typed_comments,
     "submissions": ingest.ingest_submissions,
     "labels": ingest.ingest_labels,
     "json": ingest.ingest_json,
@@ -66,7 +75,30 @@ def _sanitize(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save both classifiers from raw comment dumps and label files."""
     paths = args.raw_comments, args.raw_labels, args.work_dir, args.models
-    train_from_files(spark, *paths, _recipe(args), args.refresh).show()
+    raw_format = ingest.RawFormat(args.label_columns, args.typed_fields)
+    train_from_files(spark, *paths, _recipe(args), args.refresh, raw_format).show()
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit and save both classifiers from Parquet comments and CSV labels with any column names."""
+    names = ColumnNames(args.comment_key, args.text, args.label_key, args.target)
+    weights = fit_on_named_columns(spark, args.comments, args.raw_labels, args.models, names)
+    weights.orderBy("weight", ascending=False).show()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the newest classifiers as Spark ML pipelines."""
+    models = _current_models(spark, args)
+    for classifier in models.classifiers:
+        path = model_folder(args.output, classifier.model_id)
+        export_classifier(models, classifier, path)
+        print(f"{classifier.polarity}: {path}")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new comment and submission dumps into their stores, and renew scores and reports."""
+    paths = args.raw_comments, args.raw_submissions, args.folder
+    publish_reports(spark, *paths, _current_models(spark, args)).where("report = 'all'").show()
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "raw-comments", "raw-labels", "work-dir", "models")
     retrain = command("retrain", _retrain, "corpus", "models")
     score = command("score", _score, "comments", "models", "output")
+    fit = command("fit", _fit, "comments", "raw-labels", "models")
+    export = command("export", _export, "models", "output")
+    publish = command("publish", _publish, "raw-comments", "raw-submissions", "folder", "models")
     merge = command("merge", _merge, "raw", "store")
     extend = command("extend", _extend, "raw-comments", "raw-labels", "folder")
     query = command("query", _query, "tables", kinds=named_queries())
@@ -199,6 +234,15 @@ def _parser() -> argparse.ArgumentParser:
         command("stream-corpus", _stream_corpus, "label-inbox", "comment-inbox", "folder"),
     ]
 
+    train.add_argument(
+        "--label-columns",
+        nargs="+",
+        metavar="NAME",
+        help="the headers of the key and of the targets to read as label, label_b and label_c",
+    )
+    train.add_argument("--typed-fields", action="store_true", help="type the further fields too")
+    for name, default in vars(ColumnNames()).items():
+        fit.add_argument(f"--{name.replace('_', '-')}", default=default, metavar="NAME")
     merge.add_argument("--start-from", metavar="PATH", help="comments to fill an empty store with")
     extend.add_argument("--delivery", type=int, required=True, help="1, 2, 3 and so on")
     query.add_argument("--model-path", metavar="PATH", help="where to keep trained classifiers")
@@ -207,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", metavar="PATH", help="without it, the first rows are shown")
     for sub in (load, train, query):
         sub.add_argument("--refresh", action="store_true", help="supersede finished copies")
-    for sub in (train, retrain, score, stream_comments):
+    for sub in (train, retrain, score, export, publish, stream_comments):
         sub.add_argument("--target", choices=TARGETS, default=MAIN_TARGET, help="the label column")
     for sub in (train, retrain):
         _add_recipe_options(sub)

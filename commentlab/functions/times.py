@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+# The first second of the year 1 and the last of the year 9999.
+FOUR_DIGIT_YEARS = -62_135_596_800, 253_402_300_799
 
 
 def utc_hour(seconds: Column) -> Column:
@@ -18,6 +20,11 @@ def utc_day(seconds: Column) -> Column:
     return F.date_from_unix_date((midnight / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_day_text(seconds: Column) -> Column:
+    """The calendar date, written like ``2024-02-29``; null outside the years 1 to 9999."""
+    return utc_day(F.when(seconds.between(*FOUR_DIGIT_YEARS), seconds)).cast("string")
+
+
 def utc_month(seconds: Column) -> Column:
     """The calendar month, written like ``2024-02``."""
     return F.substring_index(utc_day(seconds).cast("string"), "-", 2)

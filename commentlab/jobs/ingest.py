@@ -4,18 +4,21 @@ Each stage reuses its finished copy, so a restarted run redoes only what was lef
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commentlab.functions.ngrams import term_list
-from commentlab.operators.corpus import TERMS, labeled_corpus
+from commentlab.operators.corpus import COPIES, TERMS, labeled_corpus
+from commentlab.operators.field_profile import infer_further_fields
 from commentlab.operators.partitioning import spread
 from commentlab.sources import dumps, files
+from commentlab.sources.copies import Copy, load_or_build
 from commentlab.sources.label_files import read_label_files
-from commentlab.sources.stored import Copy, load_or_build
-from commentlab.sources.tables import read_table
+from commentlab.sources.tables import SCHEMAS, column_names, read_table
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,18 @@ def ingest_comments(spark: SparkSession, raw: str, copy: str, refresh: bool = Fa
     )
 
 
+def ingest_typed_comments(spark: SparkSession, raw: str, copy: str, refresh: bool = False) -> Copy:
+    """``ingest_comments`` with a typed column for each further field, found by an extra pass."""
+
+    def build() -> DataFrame:
+        lines, known = dumps.read_lines(spark, raw), StructType.fromDDL(SCHEMAS["comments"])
+        in_corpus = [*known.names, *column_names("comment_labels"), "bad_line", TERMS, COPIES]
+        further = infer_further_fields(lines, known.names, taken=in_corpus)
+        return dumps.parse_dump(lines, StructType([*known, *further]))
+
+    return load_or_build(spark, copy, build, refresh)
+
+
 def ingest_submissions(spark: SparkSession, raw: str, copy: str, refresh: bool = False) -> Copy:
     """Load JSON Lines submission dumps, with the nested ``media`` object as a struct."""
     return load_or_build(
@@ -39,9 +54,15 @@ def ingest_json(spark: SparkSession, raw: str, copy: str, refresh: bool = False)
     return load_or_build(spark, copy, lambda: dumps.read_json(spark, raw), refresh)
 
 
-def ingest_labels(spark: SparkSession, raw: str, copy: str, refresh: bool = False) -> Copy:
-    """Load CSV files of crowd labels, all values as text."""
-    return load_or_build(spark, copy, lambda: read_label_files(spark, raw), refresh)
+def ingest_labels(
+    spark: SparkSession,
+    raw: str,
+    copy: str,
+    refresh: bool = False,
+    names: Sequence[str] | None = None,
+) -> Copy:
+    """Load CSV files of crowd labels as text; ``names`` are their headers for key and targets."""
+    return load_or_build(spark, copy, lambda: read_label_files(spark, raw, names), refresh)
 
 
 def store_corpus(spark: SparkSession, data_dir: str, copy: str, refresh: bool = False) -> Copy:
@@ -83,12 +104,29 @@ class Preparation:
         return stages[0].union(stages[1]).union(stages[2])
 
 
+@dataclass(frozen=True)
+class RawFormat:
+    """What label files call their key and targets, and whether to type dumps' further fields."""
+
+    label_names: Sequence[str] | None = None
+    typed_fields: bool = False
+
+
 def prepare(
-    spark: SparkSession, raw_comments: str, raw_labels: str, work_dir: str, refresh: bool = False
+    spark: SparkSession,
+    raw_comments: str,
+    raw_labels: str,
+    work_dir: str,
+    refresh: bool = False,
+    raw_format: RawFormat = RawFormat(),
 ) -> Preparation:
-    """Bring the copies ``comments``, ``labels`` and ``corpus`` under ``work_dir`` into being."""
-    comments = ingest_comments(spark, raw_comments, f"{work_dir}/comments", refresh)
-    labels = ingest_labels(spark, raw_labels, f"{work_dir}/labels", refresh)
+    """Bring the copies ``comments``, ``labels`` and ``corpus`` under ``work_dir`` into being.
+
+    Each is plain Parquet at ``work_dir/NAME/current``.
+    """
+    load_comments = ingest_typed_comments if raw_format.typed_fields else ingest_comments
+    comments = load_comments(spark, raw_comments, f"{work_dir}/comments", refresh)
+    labels = ingest_labels(spark, raw_labels, f"{work_dir}/labels", refresh, raw_format.label_names)
     corpus = load_or_build(
         spark,
         f"{work_dir}/corpus",

@@ -1,6 +1,6 @@
-"""Keeping a table of the newest version of every comment."""
+"""Keeping tables of the newest version of every comment and submission."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 from commentlab.operators.groups import newest
 from commentlab.operators.lookup import matching
 from commentlab.operators.partitioning import cached, spread
-from commentlab.sources.dumps import parse_comments
-from commentlab.sources.stored import MAX_PARTS, StoredTable
+from commentlab.sources.dumps import parse_comments, parse_submissions
+from commentlab.sources.keyed import KeyedTable
+from commentlab.sources.stored import StoredTable
 from commentlab.sources.tables import SCHEMAS, column_names
 
 
 class NewestVersions:
     """One row per ``id``: the one with the highest ``retrieved_on`` seen so far.
 
-    An update writes only the rows that change, as a new part; readers lay the parts over the last
-    full copy. Once there are ``max_parts`` of them, an update writes a new full copy instead.
+    An update looks up only its own ids and writes only the rows that change. Readers lay the later
+    parts over the first, which is never written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_parts: int = MAX_PARTS):
-        self.table = StoredTable(spark, path, schema)
-        self.max_parts = max_parts
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.table = KeyedTable(spark, path, schema, key="id")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows; with ``before``, those before the update of that number."""
-        parts = self.table.parts(before)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self.table.parts()
         if len(parts) <= 1:
             return self.table.read_parts(parts)
         return overlay(self.table.read_parts(parts[:1]), newest(self.table.read_parts(parts[1:])))
@@ -45,21 +45,16 @@ class NewestVersions:
         ``previous`` is null for a new id, and else holds the ``recall`` columns of the row being
         replaced. No other stored column is read.
         """
+        ids = fetches.select("id")
         incoming = newest(fetches, by=("retrieved_on", *tie_break)).drop(*tie_break)
-        parts = self.table.read(before=number).select("id", "retrieved_on", *recall)
-        stored = newest(matching(parts, fetches.select("id")))
-        previous = stored.select("id", F.struct("*").alias("previous"))
+        nearby = self.table.near(ids, before=number).select("id", "retrieved_on", *recall)
+        previous = newest(matching(nearby, ids)).select("id", F.struct("*").alias("previous"))
         is_newer = F.col("retrieved_on") > F.col("previous.retrieved_on")
         return incoming.join(previous, "id", "left").where(F.coalesce(is_newer, F.lit(True)))
 
     def commit(self, changes: DataFrame, number: int) -> None:
-        """Store the rows of ``changes``, all or none; in id order, so that lookups can skip."""
-        rows = changes.drop("previous")
-        if len(self.table.parts(before=number)) < self.max_parts:
-            self.table.append(rows.sortWithinPartitions("id"), number)
-        else:
-            everything = overlay(self.read(before=number), rows)
-            self.table.replace(everything.sortWithinPartitions("id"), number)
+        """Store the rows of ``changes``, all or none."""
+        self.table.accumulate(changes.drop("previous"), number, combine=newest)
 
 
 def overlay(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -75,54 +70,70 @@ class MergeResult:
     rejected: DataFrame
 
 
-class CommentStore:
-    """The newest fetch of every comment, kept up to date from dumps.
+class PostStore:
+    """The newest fetch of every post of one table, kept up to date from dumps.
 
     Each row records the number of the last ``merge`` that wrote it, and that merge's ``action``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEMAS['comments']}, action string, merge bigint"
+    def __init__(
+        self, spark: SparkSession, path: str, table: str, parse: Callable[[DataFrame], DataFrame]
+    ):
+        schema = f"{SCHEMAS[table]}, action string, merge bigint"
         self.versions = NewestVersions(spark, f"{path}/versions", schema)
         self.rejected = StoredTable(spark, f"{path}/rejected")
+        self._fields = column_names(table)
+        self._parse = parse
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self.versions.table.parts())
+        return self.versions.table.last_part() is not None
 
-    def create(self, comments: DataFrame) -> None:
+    def create(self, posts: DataFrame) -> None:
         """Fill an empty store from a table of fetches. A store with content is left as it is."""
         if not self.exists():
-            rows = newest(comments.select(column_names("comments")))
+            rows = newest(posts.select(self._fields))
             self.versions.commit(_stamped(rows, F.lit("inserted"), 0), 0)
 
     def read(self) -> DataFrame:
-        """One row per comment."""
-        return self.versions.read().select(column_names("comments"))
+        """One row per post."""
+        return self.versions.read().select(self._fields)
 
     def merge(self, lines: DataFrame) -> MergeResult:
         """Upsert a dump, given as rows of ``line_id`` and ``line``.
 
         A record replaces the whole stored row only if it was fetched strictly later; among records
-        fetched at the same time the last line wins. Broken lines and records without an id or a
-        fetch time are set aside. The store changes in one final step, so a stopped merge leaves it
-        as it was, and a repeated one finds nothing left to change.
+        fetched at the same time the last line wins. The store changes in one step, so a stopped
+        merge leaves it as it was, and a repeated one finds nothing left to change. Broken lines and
+        records without an id or a fetch time are then set aside, under the merge's own number.
         """
-        number = self.versions.table.next_number()
-        fields = column_names("comments")
+        number, fields = self.versions.table.next_number(), self._fields
         mergeable = F.col("id").isNotNull() & F.col("retrieved_on").isNotNull()
-        parsed = parse_comments(spread(lines).withColumn("text", F.col("line")))
+        parsed = self._parse(spread(lines).withColumn("text", F.col("line")))
         parsed = parsed.withColumn("line", F.when(~mergeable, F.col("text")))
         with cached(parsed.select(*lines.columns, *fields)) as records:
-            unusable = records.where(~mergeable).select(lines.columns)
-            rejected = self.rejected.append(unusable, self.rejected.next_number())
             usable = records.where(mergeable).select("line_id", *fields)
             changes = self.versions.changes(usable, number, tie_break=["line_id"])
             action = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
             self.versions.commit(_stamped(changes, action, number), number)
+            rejected = self.rejected.append(records.where(~mergeable).select(lines.columns), number)
         action = F.when(F.col("merge") == number, F.col("action")).otherwise("unchanged")
         return MergeResult(self.versions.read().select(*fields, action.alias("action")), rejected)
 
 
+class CommentStore(PostStore):
+    """The newest fetch of every comment."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "comments", parse_comments)
+
+
+class SubmissionStore(PostStore):
+    """The newest fetch of every submission."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "submissions", parse_submissions)
+
+
 def _stamped(rows: DataFrame, action: Column, merge: int) -> DataFrame:
     return rows.withColumns({"action": action, "merge": F.lit(merge).cast("bigint")})

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.operators.corpus import TERMS, attach_labels, labeled_corpus, with_terms
-from commentlab.operators.lookup import within_range
-from commentlab.operators.partitioning import rebalance
+from commentlab.operators.corpus import TERMS, labeled_corpus
+from commentlab.operators.partitioning import cached
+from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.stored import StoredTable
 from commentlab.sources.tables import SCHEMAS, column_names
 
@@ -17,57 +17,46 @@ _PAIR_SCHEMA = (
 class GrowingCorpus:
     """A labeled corpus that always equals a full rebuild, although only new pairs are written.
 
-    Deliveries are numbered from 1 and kept, since a comment and its label may arrive any time
-    apart. ``base`` is an optional pair of label and comment tables from before the first delivery;
-    they are read where they lie. Each pair records the ``delivery`` that completed it.
+    Deliveries are numbered from 1 and kept by key, since a comment and its label may arrive any
+    time apart; each reads only what lies near its own keys. ``base`` is an optional pair of label
+    and comment tables that counts as delivery 0. Each pair records the ``delivery`` that completed
+    it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, base: tuple[DataFrame, DataFrame] | None = None
     ):
-        self.labels = StoredTable(spark, f"{path}/labels", SCHEMAS["comment_labels"])
-        self.comments = StoredTable(spark, f"{path}/comments", SCHEMAS["comments"])
+        self.labels = KeyedTable(spark, f"{path}/labels", SCHEMAS["comment_labels"], "input_id")
+        self.comments = KeyedTable(spark, f"{path}/comments", SCHEMAS["comments"], "id")
         self.pairs = StoredTable(spark, f"{path}/pairs", _PAIR_SCHEMA)
-        self.base = base and _joinable(*base)
+        self.base = base
 
     def read(self) -> DataFrame:
         """All pairs so far."""
         return self.pairs.read()
 
     def create(self) -> None:
-        """Write the pairs of the base tables as delivery 0, unless that is already done."""
-        if self.base and not self.pairs.parts():
-            self.pairs.replace(_stamped(labeled_corpus(*self.base), 0), 0)
+        """Take in the base tables, unless that is already done."""
+        if self.base and not self.pairs.part(0):
+            self._take_in(0, *self.base)
 
     def add(self, delivery: int, labels: DataFrame, comments: DataFrame) -> None:
         """Add the pairs that a delivery completes. One that was added before changes nothing."""
         self.create()
-        expected = max(1, self.pairs.next_number())
-        if not 1 <= delivery <= expected:
+        if delivery < 1 or delivery > 1 and not self.pairs.part(delivery - 1):
+            expected = max(1, self.pairs.next_number())
             raise ValueError(f"delivery {delivery} is out of turn; the next one is {expected}")
-        if delivery < expected:
-            return
-        labels, comments = _joinable(labels, comments)
-        new_labels = self.labels.append(labels, delivery)
-        new_comments = self.comments.append(comments, delivery)
-        old_labels, all_comments = self.labels.read(before=delivery), self.comments.read()
-        if self.base:
-            old_labels = old_labels.unionByName(self.base[0])
-            all_comments = all_comments.unionByName(self.base[1])
-
-        labeled = within_range(all_comments, "id", new_labels.select("input_id"))
-        waiting = within_range(old_labels, "input_id", new_comments.select("id"))
-        pairs = attach_labels(new_labels, labeled).union(attach_labels(waiting, new_comments))
-        self.pairs.append(_stamped(with_terms(rebalance(pairs)), delivery), delivery)
-
-
-def _joinable(labels: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored columns of the rows that have a key."""
-    return (
-        labels.select(column_names("comment_labels")).where(F.col("input_id").isNotNull()),
-        comments.select(column_names("comments")).where(F.col("id").isNotNull()),
-    )
-
-
-def _stamped(pairs: DataFrame, delivery: int) -> DataFrame:
-    return pairs.withColumn("delivery", F.lit(delivery).cast("bigint"))
+        if not self.pairs.part(delivery):
+            with cached(labels), cached(comments):
+                self._take_in(delivery, labels, comments)
+
+    def _take_in(self, delivery: int, labels: DataFrame, comments: DataFrame) -> None:
+        labels = labels.select(column_names("comment_labels")).where(F.col("input_id").isNotNull())
+        comments = comments.select(column_names("comments")).where(F.col("id").isNotNull())
+        labeled = self.comments.near(labels.select("input_id"), before=delivery)
+        waiting = self.labels.near(comments.select("id"), before=delivery)
+        pairs = labeled_corpus(labels, labeled.union(comments))
+        pairs = pairs.union(labeled_corpus(waiting, comments))
+        self.labels.accumulate(labels, delivery)
+        self.comments.accumulate(comments, delivery)
+        self.pairs.append(pairs.withColumn("delivery", F.lit(delivery).cast("bigint")), delivery)

@@ -1,25 +1,26 @@
 """Bringing comments and their crowd labels together.
 
-The join is exact and keeps repeats, so repeated keys on either side multiply. Spark broadcasts the
-labels only while they are small. Beyond that, a Bloom filter keeps most unlabeled comments out of
-the shuffle, and Spark's adaptive skew join splits hot comment ids. It does so only if no later step
-relies on the join's partitioning, so the pairs are rebalanced before any further work. Terms are
-computed last, and unlabeled comments are never tokenized.
+The join is exact and keeps repeats, so repeated keys on either side multiply. Equal labels are
+tallied before it and unfolded after it, block by block in many tasks, so an id that is hot on both
+sides never multiplies in one. Spark broadcasts the labels only while they are small. Beyond that, a
+Bloom filter keeps most unlabeled comments out of the shuffle, and Spark's adaptive skew join splits
+hot comment ids. Terms are computed once per block, and unlabeled comments are never tokenized.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.functions.filters import is_scorable
 from commentlab.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, label_class, truth
 from commentlab.functions.ngrams import term_list
 from commentlab.operators.lookup import might_match
-from commentlab.operators.partitioning import rebalance
+from commentlab.operators.partitioning import deal, rebalance
 
 TERMS = "sanitized_text"
 COPIES = "copies"
+COPIES_PER_BLOCK = 1_000
 
 
 def scorable_comments(comments: DataFrame) -> DataFrame:
@@ -33,6 +34,25 @@ def attach_labels(labels: DataFrame, comments: DataFrame) -> DataFrame:
     return labels.join(candidates, F.col("input_id") == F.col("id"))
 
 
+def pair_blocks(labels: DataFrame, comments: DataFrame) -> DataFrame:
+    """The pairs of ``attach_labels``, evenly spread, in rows that each stand for ``copies``."""
+    tallied = labels.groupBy(*labels.columns).agg(F.count("*").alias(COPIES))
+    left = F.transform(block_starts(F.col(COPIES)), lambda start: F.col(COPIES) - start)
+    blocks = tallied.withColumn(COPIES, F.explode(left))
+    blocks = blocks.withColumn(COPIES, F.least(COPIES, F.lit(COPIES_PER_BLOCK)))
+    return deal(attach_labels(blocks, comments))
+
+
+def block_starts(copies: Column, first: int = 0) -> Column:
+    """The number of the first copy in each block, from ``first`` on."""
+    return F.sequence(F.lit(first), copies - 1, F.lit(COPIES_PER_BLOCK))
+
+
+def unfold(blocks: DataFrame) -> DataFrame:
+    """Each row of ``pair_blocks`` as often as it stands for."""
+    return blocks.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
+
+
 def with_terms(comments: DataFrame) -> DataFrame:
     """Add the body's term list as ``sanitized_text``."""
     return comments.withColumn(TERMS, term_list(F.col("body")))
@@ -40,7 +60,7 @@ def with_terms(comments: DataFrame) -> DataFrame:
 
 def labeled_corpus(labels: DataFrame, comments: DataFrame) -> DataFrame:
     """Every pair of ``attach_labels`` with its term list. Labels stay raw."""
-    return with_terms(rebalance(attach_labels(labels, comments)))
+    return unfold(with_terms(pair_blocks(labels, comments)))
 
 
 def with_polarity_labels(pairs: DataFrame, target: str = MAIN_TARGET) -> DataFrame:

@@ -7,47 +7,61 @@ when the input is reordered or a lost task is computed again, and needs no store
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlab.functions.labels import MAIN_TARGET, POLARITIES, truth
-from commentlab.operators.corpus import COPIES, class_column
-from commentlab.operators.partitioning import rebalance
+from commentlab.functions.counting import sum_if
+from commentlab.functions.labels import LABEL_CLASSES, MAIN_TARGET, POLARITIES, truth
+from commentlab.operators.corpus import COPIES, COPIES_PER_BLOCK, block_starts, class_column
+from commentlab.operators.partitioning import deal
 
 DEFAULT_SEED = 42
 FETCH_KEY = ("id", "retrieved_on")
+# So few examples of one fetch can share a side without tipping the balance of the halves.
+MAX_EXAMPLES_KEPT_TOGETHER = 4
 
-_COPIES_PER_BLOCK = 1_000
 
+def example_blocks(tallied: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)) -> DataFrame:
+    """Gather tallied pairs into evenly spread rows, each a ``body`` with a block of its examples.
 
-def one_row_per_example(
-    tallied: DataFrame, carried: Sequence[str] = (), targets: Sequence[str] = (MAIN_TARGET,)
-) -> DataFrame:
-    """Unfold tallied pairs into single examples, each with the ``lot`` that its draws hash.
+    Whatever follows from the body is best added now, before ``one_row_per_example``.
+    """
+    kinds = [",".join(classes) for classes in product(LABEL_CLASSES, repeat=len(targets))]
+    kind = F.array_position(F.lit(kinds), F.concat_ws(",", *map(class_column, targets)))
+    so_far = [sum_if(F.col("kind") <= number + 1, COPIES) for number in range(len(kinds))]
+    fetches = tallied.withColumn("kind", kind).groupBy(*FETCH_KEY, "body")
+    fetches = fetches.agg(F.array(*so_far).alias("kind_ends"))
+    return deal(fetches.withColumn("start", F.explode(block_starts(F.array_max("kind_ends")))))
+
+
+def one_row_per_example(blocks: DataFrame, targets: Sequence[str] = (MAIN_TARGET,)) -> DataFrame:
+    """Unfold ``example_blocks`` into single examples, with their classes and the lots they draw by.
 
-    The first copy's lot follows from its fetch alone, so correcting a label does not move it to
-    another side. Further copies get lots of their own, so that a much-repeated comment cannot tip
-    the balance of a split. They are unfolded block by block in many tasks.
+    Examples are numbered over their whole fetch, and no label enters a lot. So labels never decide
+    how many of a fetch's examples are trained on, nor which, unless it has very many.
     """
-    classes = [class_column(target) for target in targets]
-    columns = [*FETCH_KEY, *classes, *carried]
-    last = F.col(COPIES) - 1
-    groups = tallied.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
-    starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
-    blocks = rebalance(groups.withColumn("start", F.explode(starts)))
-    numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_BLOCK - 1, last))
-    lot = F.xxhash64(*FETCH_KEY, "copy", F.when(F.col("copy") > 0, F.array(*classes)))
-    return blocks.withColumn("copy", F.explode(numbers)).select(*columns, lot.alias("lot"))
+    copy, ends = F.col("copy"), F.col("kind_ends")
+    total = F.array_max(ends)
+    numbers = F.sequence("start", F.least(F.col("start") + COPIES_PER_BLOCK, total) - 1)
+    kind = F.size(F.filter(ends, lambda end: end <= copy))
+    by_kind = zip(*product(LABEL_CLASSES, repeat=len(targets)))
+    classes = {class_column(t): F.lit(list(names))[kind] for t, names in zip(targets, by_kind)}
+    apart = F.when(total > MAX_EXAMPLES_KEPT_TOGETHER, copy).otherwise(0)
+    lots = {"lot": F.xxhash64(*FETCH_KEY, copy), "side_lot": F.xxhash64(*FETCH_KEY, apart)}
+    examples = blocks.drop("body").withColumn("copy", F.explode(numbers))
+    return examples.withColumns(classes | lots).drop("kind_ends", "start", "copy")
 
 
 @dataclass(frozen=True)
 class Task:
     """What one classifier is to detect. Every task draws independently of the others.
 
-    Examples are dealt singly, so a comment that was judged twice can be trained and tested on,
-    which flatters the AUC. ``by_comment`` deals whole comments instead, at the price of uneven
-    parts if one comment has very many examples.
+    The judgements of one fetch stay in the same half, unless they are many. Folds deal them singly,
+    and other fetches draw for themselves, so a comment can be trained and tested on, which flatters
+    the AUC. ``by_comment`` deals whole comments instead, at the price of uneven parts if one
+    has very many examples.
     """
 
     polarity: str
@@ -63,7 +77,7 @@ class Task:
     @cached_property
     def training_half(self) -> Column:
         """Whether the example is in the training half, which has a chance of one half."""
-        return self._draw("split") < 0.5
+        return self._draw("split", "side_lot") < 0.5
 
     @property
     def test_half(self) -> Column:
@@ -84,10 +98,10 @@ class Task:
         """Whether the example is in a random subset. Smaller subsets lie within larger ones."""
         return self._draw("subset") < share
 
-    def _draw(self, purpose: str) -> Column:
+    def _draw(self, purpose: str, lot: str = "lot") -> Column:
         """A number spread evenly over [0, 1)."""
         stream = f"{self.seed}:{self.target}:{self.polarity}:{purpose}"
-        unit = "id" if self.by_comment else "lot"
+        unit = "id" if self.by_comment else lot
         return F.shiftrightunsigned(F.xxhash64(F.lit(stream), unit), 11) / float(2**53)
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlab.operators.partitioning import input_bytes, is_small
+from commentlab.sources.jvm import input_bytes
 
 # Smaller keys are broadcast by Spark itself, and larger ones would fill the Bloom filter up.
 BLOOM_KEY_BYTES = range(10 * 1024**2, 512 * 1024**2)
@@ -15,19 +15,6 @@ _BITS_PER_KEY = 3
 _MIN_SIZE_RATIO = 10
 
 
-def within_range(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Narrow a large table to the rows with ``column`` between the least and greatest of ``keys``.
-
-    No match is lost, and the bounds reach the Parquet scan as constants. Ids and fetch times
-    mostly rise with arrival, so Spark can skip most old row groups by their statistics.
-    """
-    if is_small(rows):
-        return rows
-    (key,) = keys.columns
-    low, high = keys.select(F.min(key), F.max(key)).first()
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
 def might_match(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """All rows whose ``column`` is among ``keys``, and as few others as is worth the effort.
 
@@ -45,12 +32,8 @@ def might_match(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in its columns.
-
-    The first key column narrows the scan, and the last should be the most distinctive.
-    """
-    first, last = keys.columns[0], keys.columns[-1]
-    nearby = might_match(within_range(rows, first, keys.select(first)), last, keys.select(last))
+    """The rows that equal a row of ``keys`` in its columns, of which the first says most."""
+    nearby = might_match(rows, keys.columns[0], keys.select(keys.columns[0]))
     return nearby.join(keys.distinct(), keys.columns, "left_semi")
 
 

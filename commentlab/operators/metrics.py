@@ -50,20 +50,29 @@ def area_under_roc_by_part(scored: DataFrame, groups: Sequence[str], part: str)
 
 
 def binned_area_under_roc(scored: DataFrame, groups: Sequence[str], bins: int = 1000) -> DataFrame:
-    """``area_under_roc`` to within about ``2 / bins``, for rows that stand for one example each.
+    """``area_under_roc`` to within about ``3 / bins``. Equal margins fall into the same bin.
 
-    Each class is reduced to ``bins / 2`` evenly spaced quantiles by a mergeable sketch, so next to
-    nothing is shuffled. Equal margins fall into the same bin.
+    Each class is reduced to ``bins / 2`` evenly spaced quantiles by mergeable sketches, so next to
+    nothing is shuffled. Sketches know no weights, so a row enters one for each power of two that
+    its ``copies`` consist of, and their quantiles are weighed accordingly.
     """
     steps = bins // 2
     midpoints = [(step + 0.5) / steps for step in range(steps)]
-    classes = sketches.quantiles(scored, [*groups, "truth"], "margin", midpoints)
-    # Every quantile carries its class's whole count, so the totals come out ``steps`` times over.
-    quantiles = classes.select(
-        *groups, "truth", F.col("total").alias(COPIES), F.explode("quantiles").alias("margin")
-    )
+    digits = F.posexplode(F.reverse(F.split(F.bin(COPIES), ""))).alias("power", "digit")
+    entries = scored.select(*groups, "truth", "margin", digits).where(F.col("digit") == "1")
+    sketched = sketches.quantiles(entries, [*groups, "truth", "power"], "margin", midpoints)
+    weight = F.expr("shiftleft(total, power)").alias("weight")
+    points = sketched.select(*groups, "truth", weight, F.explode("quantiles").alias("margin"))
+
+    own_class = Window.partitionBy(*groups, "truth")
+    so_far = own_class.orderBy("margin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"reach": F.sum("weight").over(so_far), "whole": F.sum("weight").over(own_class)}
+    rows, reach = F.expr(f"whole div {steps}"), F.col("reach")
+    midpoints_met = (F.round(reach / rows) - F.round((reach - F.col("weight")) / rows)).cast("long")
+    # Every midpoint carries its class's whole count, so the totals come out ``steps`` times over.
+    quantiles = points.withColumns(sums).withColumn(COPIES, midpoints_met * rows)
     totals = {name: F.expr(f"{name} div {steps}") for name in ("true_rows", "false_rows")}
-    return area_under_roc(quantiles, groups).withColumns(totals)
+    return area_under_roc(quantiles.where(F.col(COPIES) > 0), groups).withColumns(totals)
 
 
 def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

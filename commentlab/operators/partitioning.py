@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from commentlab.sources.jvm import input_bytes
+
 SMALL_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
@@ -13,12 +15,6 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that a plan reads; enormous if Spark does not know it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of a plan together are known to hold little data per core."""
     return input_bytes(rows) < SMALL_BYTES_PER_CORE * cores(rows)
@@ -38,6 +34,12 @@ def rebalance(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if is_small(rows) else rows.hint("rebalance")
 
 
+def deal(rows: DataFrame) -> DataFrame:
+    """``rebalance`` by count instead of size, for rows that are about to multiply."""
+    tasks = 0 if is_small(rows) else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, cores(rows)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""

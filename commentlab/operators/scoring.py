@@ -105,10 +105,8 @@ class Scorer:
 
     def __init__(self, models: ModelSet, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.classifiers = models.classifiers
-        # No text has a term with a space in it.
-        usable = ModelSet(models.classifiers, models.weights.where(~F.col("term").contains(" ")))
-        fits = 0 < _broadcast_bytes(usable) <= max_broadcast_bytes
-        self._lookup = _BroadcastLookup(usable) if fits else _JoinLookup(usable)
+        fits = 0 < _broadcast_bytes(models) <= max_broadcast_bytes
+        self._lookup = _BroadcastLookup(models) if fits else _JoinLookup(models)
 
     def with_margins(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """Add one margin column per classifier; ``margin_of`` refers to them."""

@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlab.functions.rows import one_row_each
+from commentlab.functions.text import lowercase
+from commentlab.functions.times import utc_day_text
+
 COUNT_COLUMNS = ("comments", "pos_comments", "neg_comments")
 COUNT_FIELDS = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
 
@@ -29,3 +33,28 @@ def with_shares(counts: DataFrame) -> DataFrame:
             "neg_share": F.col("neg_comments") / F.col("comments"),
         }
     )
+
+
+def flair_of(author_flair: Column | str) -> Column:
+    """The district that an author shows, whatever its case and padding; null for none."""
+    return F.nullif(lowercase(F.trim(author_flair)), F.lit(""))
+
+
+def standard_reports(scored: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Flag counts and shares for ``all`` comments and per ``day``, ``flair`` and ``thread``.
+
+    Takes one row per comment and submission. Each ``report`` covers every comment, with null as a
+    ``group_key`` of its own. One scan serves all four, and threads get their titles afterwards.
+    """
+    keys = {
+        "all": F.lit(None),
+        "day": utc_day_text(F.col("created_utc")),
+        "flair": flair_of("author_flair"),
+        "thread": F.col("thread_id"),
+    }
+    filings = [(F.lit(report), key) for report, key in keys.items()]
+    filed = scored.select("pos", "neg", one_row_each(filings, "report string, group_key string"))
+    is_its_thread = (F.col("report") == "thread") & (F.col("group_key") == F.col("id"))
+    titles = submissions.select("id", "title")
+    titled = count_flags(filed, "report", "group_key").join(titles, is_its_thread, "left")
+    return with_shares(titled.select("report", "group_key", "title", *COUNT_COLUMNS))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from commentlab.operators.corpus import COPIES, TERMS
 from commentlab.operators.partitioning import is_small
 from commentlab.operators.term_counts import count_terms
+from commentlab.sources import jvm
 
 MIN_ROWS = 10
 MAX_TERMS = 262_144
@@ -50,7 +51,11 @@ class VocabularyRule:
 
     def learn(self, corpus: DataFrame, terms: Column | None = None) -> Vocabulary:
         """The vocabulary of a tallied corpus. Fails if it would be empty."""
-        vocabulary = self.choose(corpus_term_counts(corpus, terms))
+        return self.require(corpus_term_counts(corpus, terms))
+
+    def require(self, counts: DataFrame) -> Vocabulary:
+        """``choose``, but fail if no term is chosen."""
+        vocabulary = self.choose(counts)
         if not vocabulary:
             raise EmptyVocabularyError(
                 f"the vocabulary is empty: no term reaches the minimum of {self.min_rows} rows"
@@ -77,7 +82,7 @@ def corpus_term_counts(corpus: DataFrame, terms: Column | None = None) -> DataFr
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Distinct terms in the order of their vector positions. No term holds a space."""
+    """Distinct terms in the order of their vector positions."""
 
     terms: tuple[str, ...]
 
@@ -90,16 +95,14 @@ class Vocabulary:
         The vocabulary is broadcast, so no row is shuffled.
         """
         listed = rows.withColumn("_terms", F.coalesce(terms, F.array()))
-        return self._vectorizer.setOutputCol(output).transform(listed).drop("_terms")
+        vectorizer = self.vectorizer.setInputCol("_terms").setOutputCol(output)
+        return vectorizer.transform(listed).drop("_terms")
 
     @cached_property
-    def _vectorizer(self) -> CountVectorizerModel:
-        # from_vocabulary() makes one call into the JVM per term, half a minute for a full
-        # vocabulary. One joined string gets there at once.
-        jvm = SparkSession.active()._jvm
-        entries = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms), -1)
-        model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(entries))
-        return model.setInputCol("_terms").setBinary(True)
+    def vectorizer(self) -> CountVectorizerModel:
+        """The Spark ML stage behind ``vectorize``."""
+        model = CountVectorizerModel(jvm.count_vectorizer(SparkSession.active(), self.terms))
+        return model.setBinary(True)
 
 
 def positions(vector: Column | str) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentlab.functions.labels import INVALID, truth
+from commentlab.functions.labels import INVALID, label_class, truth
 from commentlab.operators import metrics
-from commentlab.operators.corpus import COPIES, as_tallied, attach_labels, tally_labels
+from commentlab.operators.corpus import COPIES, attach_labels, pair_blocks, tally_labels, unfold
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.partitioning import rebalance
 from commentlab.operators.scoring import Scorer
@@ -22,7 +22,11 @@ def reload_and_score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each classifier as a model folder, load it again and score every example with it."""
     folder = scratch_folder(spark, "models")
     save_models(_saved_models(spark, data_dir), folder)
-    scored = _score(_single_examples(spark, data_dir), load_models(spark, folder))
+    labels, comments = labels_and_comments(spark, data_dir)
+    classes = labels.select("input_id", label_class(F.col("label")).alias("label_class"))
+    valid = classes.where(F.col("label_class") != INVALID)
+    blocks = pair_blocks(valid, comments.select(*FETCH_KEY, "body"))
+    scored = unfold(_score(blocks, load_models(spark, folder)))
     return scored.select("model_id", *FETCH_KEY, "truth", "margin", "probability", "flagged")
 
 
@@ -33,8 +37,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's area under a ROC curve of about 1,000 bins, which needs no sorting."""
-    scored = _score(_single_examples(spark, data_dir), _saved_models(spark, data_dir))
-    return metrics.binned_area_under_roc(scored, _MODEL)
+    return metrics.binned_area_under_roc(_scored_examples(spark, data_dir), _MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +104,7 @@ def _saved_models(spark: SparkSession, data_dir: str) -> ModelSet:
 def _tallied_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validly labeled pairs, with a comment's equal judgements folded into one row."""
     labels, comments = labels_and_comments(spark, data_dir)
-    return _valid_pairs(tally_labels(labels), comments)
-
-
-def _single_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validly labeled pairs, one row each."""
-    labels, comments = labels_and_comments(spark, data_dir)
-    return _valid_pairs(as_tallied(labels), comments)
-
-
-def _valid_pairs(labels: DataFrame, comments: DataFrame) -> DataFrame:
-    pairs = attach_labels(labels.where(F.col("label_class") != INVALID), comments)
+    pairs = attach_labels(tally_labels(labels).where(F.col("label_class") != INVALID), comments)
     return rebalance(pairs.select(*FETCH_KEY, "forum", "body", "label_class", COPIES))
 
 

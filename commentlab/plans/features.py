@@ -9,19 +9,22 @@ from commentlab.functions.ngrams import term_set, terms_to_look_up
 from commentlab.functions.times import utc_month
 from commentlab.operators.corpus import (
     COPIES,
-    attach_labels,
+    pair_blocks,
     scorable_comments,
     tallied_corpus,
     tallied_pairs,
+    unfold,
+    with_terms,
 )
 from commentlab.operators.examples import (
     DEFAULT_SEED,
     FETCH_KEY,
+    example_blocks,
     one_row_per_example,
     split_sides,
     tasks_for,
 )
-from commentlab.operators.partitioning import rebalance, spread
+from commentlab.operators.partitioning import spread
 from commentlab.operators.vocabulary import (
     MIN_ROWS,
     VocabularyRule,
@@ -29,6 +32,7 @@ from commentlab.operators.vocabulary import (
     positions,
 )
 from commentlab.operators.vocabulary_sizing import size_by_min_rows
+from commentlab.sources.files import scratch_table
 from commentlab.sources.tables import labels_and_comments
 
 MIN_ROWS_CHOICES = (1, 2, 5, 10, 20, 50, 100)
@@ -59,9 +63,10 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled comment as the vocabulary positions of the terms it holds."""
     labels, comments = labels_and_comments(spark, data_dir)
-    vocabulary = VocabularyRule().learn(tallied_corpus(labels, comments))
-    pairs = rebalance(attach_labels(labels, comments))
-    return vocabulary.vectorize(pairs, terms_to_look_up(F.col("body"))).select(
+    bodies = comments.select(*FETCH_KEY, "body")
+    blocks = scratch_table(pair_blocks(labels.select("input_id", "label"), bodies))
+    vocabulary = VocabularyRule().learn(with_terms(blocks))
+    return unfold(vocabulary.vectorize(blocks, terms_to_look_up(F.col("body")))).select(
         *FETCH_KEY,
         "label",
         F.lit(len(vocabulary)).alias("vector_size"),
@@ -71,7 +76,9 @@ def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The half that each validly labeled example falls in, drawn separately per classifier."""
-    examples = one_row_per_example(tallied_pairs(*labels_and_comments(spark, data_dir)))
+    pairs = tallied_pairs(*labels_and_comments(spark, data_dir))
+    # A fetch has one body, so the sides can be drawn without reading it.
+    examples = one_row_per_example(example_blocks(pairs.withColumn("body", F.lit(""))))
     return split_sides(examples, tasks_for(seed=seed)).drop("target")
 
 

@@ -11,7 +11,7 @@ from commentlab.functions.labels import (
     VALID_CLASSES,
     label_class,
 )
-from commentlab.operators.corpus import attach_labels, with_polarity_labels
+from commentlab.operators.corpus import attach_labels, pair_blocks, unfold, with_polarity_labels
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.sources.tables import labels_and_comments, read_table
 
@@ -20,7 +20,8 @@ _VOTES = {name: f"{SHORT_NAMES[name]}_votes" for name in LABEL_CLASSES}
 
 def polarity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled comment with its two 0/1 targets; both are null if the label is invalid."""
-    pairs = attach_labels(*labels_and_comments(spark, data_dir))
+    labels, comments = labels_and_comments(spark, data_dir)
+    pairs = unfold(pair_blocks(labels.select("input_id", "label"), comments.select(*FETCH_KEY)))
     return with_polarity_labels(pairs.select(*FETCH_KEY, "label"))
 
 

@@ -4,37 +4,43 @@ Unless a query says otherwise it uses the newest classifier of each polarity, le
 and quotes, and counts every fetch of a comment.
 """
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions import scores
+from commentlab.functions.filters import is_scorable
 from commentlab.functions.labels import (
     INVALID,
     MAIN_TARGET,
     NEGATIVE,
     POLARITIES,
     POSITIVE,
+    SHORT_NAMES,
     label_class,
 )
 from commentlab.functions.rows import one_row_each
-from commentlab.functions.text import lowercase
 from commentlab.functions.times import utc_day
 from commentlab.jobs.score import score_and_store
 from commentlab.operators import sketches
-from commentlab.operators.corpus import scorable_comments
+from commentlab.operators.corpus import attach_labels, scorable_comments, with_terms
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.groups import newest, top_per_group
+from commentlab.operators.partitioning import spread
 from commentlab.operators.scoring import Scorer
 from commentlab.operators.sentiment import (
     COUNT_COLUMNS,
     COUNT_FIELDS,
     add_up,
     count_flags,
+    flair_of,
     with_shares,
 )
-from commentlab.sources.files import scratch_folder
-from commentlab.sources.models import read_model_tables
-from commentlab.sources.tables import read_table
+from commentlab.sources.exports import export_classifier
+from commentlab.sources.files import require_absent, scratch_folder
+from commentlab.sources.models import model_folder, read_model_tables
+from commentlab.sources.tables import labels_and_comments, read_table
 
 TOP_THREADS = 10
 MIN_THREAD_COMMENTS = 10
@@ -64,7 +70,7 @@ def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_by_flair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per home district that authors show as flair, whatever its case and padding."""
-    flair = F.nullif(lowercase(F.trim("author_flair")), F.lit("")).alias("flair")
+    flair = flair_of("author_flair").alias("flair")
     counts = count_flags(_scored(spark, data_dir, flair), "flair")
     net_share = (F.col("pos_comments") - F.col("neg_comments")) / F.col("comments")
     return with_shares(counts).withColumn("net_share", net_share)
@@ -117,7 +123,8 @@ def sentiment_of_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     Each comment counts once, by its newest fetch. It is filed under its own id and under its
     parent's, so one aggregate brings them together however many replies a comment has.
     """
-    comments = _newest_scorable(spark, data_dir, "parent_id")
+    fetches = read_table(spark, data_dir, "comments")
+    scored = _newest_scores(fetches, _current_scorer(spark, data_dir), "parent_id", "pos", "neg")
     pos, neg, unset = F.col("pos"), F.col("neg"), F.lit(None)
     both_roles = one_row_each(
         [
@@ -127,8 +134,7 @@ def sentiment_of_replies(spark: SparkSession, data_dir: str) -> DataFrame:
         f"id string, parent_pos int, parent_neg int, {COUNT_FIELDS}",
     )
     flags = ("parent_pos", "parent_neg")
-    filed = _current_scorer(spark, data_dir).sentiment(comments).select(both_roles)
-    parents = filed.groupBy("id").agg(
+    parents = scored.select(both_roles).groupBy("id").agg(
         *[F.max(name).alias(name) for name in flags],
         *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
     )
@@ -139,21 +145,58 @@ def sentiment_of_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def comments_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each classifier, the 100 unjudged texts nearest its threshold, where labels teach most.
 
-    A text that several comments share is listed once, with the lowest of their ids.
+    A text counts as judged if any fetch of a validly labeled comment has it. One that several
+    comments share is listed once, with the lowest of their ids. Texts travel as digests, and only
+    the chosen bodies are fetched at the end.
     """
-    labels = read_table(spark, data_dir, "comment_labels")
-    judged = labels.where(label_class(F.col(MAIN_TARGET)) != INVALID).select("input_id").distinct()
+    labels, comments = labels_and_comments(spark, data_dir)
+    scorer, digest = _current_scorer(spark, data_dir), F.unhex(F.sha2("body", 256)).alias("digest")
+    valid = labels.where(label_class(F.col(MAIN_TARGET)) != INVALID).select("input_id").distinct()
+    judged = attach_labels(valid.hint("rebalance"), comments.select("id", digest)).select("digest")
+    chances = {c.polarity: f"{SHORT_NAMES[c.polarity]}_probability" for c in scorer.classifiers}
     texts = (
-        _newest_scorable(spark, data_dir)
-        .join(judged, F.col("id") == F.col("input_id"), "left_anti")
-        .groupBy("body")
-        .agg(F.min("id").alias("id"))
+        _newest_scores(comments, scorer, digest, *chances.values())
+        .groupBy("digest")
+        .agg(F.min(F.struct(*FETCH_KEY, *chances.values())).alias("first"))
+        .join(judged.distinct(), "digest", "left_anti")
+        .select("first.*")
     )
-    scored = _current_scorer(spark, data_dir).by_classifier(texts)
-    order = [F.abs(F.col("probability") - F.col("threshold")), "id"]
-    return top_per_group(scored, ["polarity"], order, TEXTS_TO_LABEL).select(
-        "polarity", "place", "id", "body", "probability"
+    verdicts = one_row_each(
+        [
+            (F.lit(c.polarity), F.col(chances[c.polarity]), F.lit(c.threshold))
+            for c in scorer.classifiers
+        ],
+        "polarity string, probability double, threshold double",
     )
+    order = [F.abs(F.col("probability") - F.col("threshold")), "id"]
+    chosen = top_per_group(texts.select(*FETCH_KEY, verdicts), ["polarity"], order, TEXTS_TO_LABEL)
+    with_bodies = comments.join(F.broadcast(chosen), list(FETCH_KEY))
+    return with_bodies.select("polarity", "place", "id", "body", "probability").distinct()
+
+
+def export_standard_models(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Export the current classifiers as Spark ML pipelines, and score all comments with those.
+
+    No filter applies. The pipelines are loaded back and share one tokenization.
+    """
+    model_path = model_path or scratch_folder(spark, "exports")
+    require_absent(spark, model_path)
+    models = read_model_tables(spark, data_dir).current()
+    rows = with_terms(spread(read_table(spark, data_dir, "comments").select(*FETCH_KEY, "body")))
+    verdicts = []
+    for number, classifier in enumerate(models.classifiers):
+        folder = model_folder(model_path, classifier.model_id)
+        export_classifier(models, classifier, folder)
+        chance, flag = f"chance_{number}", f"flag_{number}"
+        outputs = vector_to_array("probability")[1].alias(chance), F.col("prediction").alias(flag)
+        rows = PipelineModel.load(folder).transform(rows).select(*rows.columns, *outputs)
+        described = F.lit(classifier.model_id), F.lit(classifier.polarity)
+        verdicts.append((*described, F.col(chance), F.col(flag)))
+    fields = "model_id bigint, polarity string, probability double, flagged int"
+    scored = rows.select(*FETCH_KEY, one_row_each(verdicts, fields))
+    return scored.select("model_id", "polarity", *FETCH_KEY, "probability", "flagged")
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +259,15 @@ def _scored(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataF
     return _current_scorer(spark, data_dir).sentiment(_bodies(spark, data_dir, *columns))
 
 
-def _newest_scorable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    fetches = read_table(spark, data_dir, "comments").select(*FETCH_KEY, "body", *columns)
-    return scorable_comments(newest(fetches))
+def _newest_scores(fetches: DataFrame, scorer: Scorer, *columns: Column | str) -> DataFrame:
+    """Some columns and scores of each comment whose newest fetch is scorable.
+
+    Fetches are scored where they lie, so no body is shuffled to find the newest.
+    """
+    body = F.col("body")
+    scored = scorer.sentiment(fetches.withColumn("body", F.when(is_scorable(body), body)))
+    narrow = scored.select(*FETCH_KEY, body.isNotNull().alias("scorable"), *columns)
+    return newest(narrow).where("scorable")
 
 
 def _newest_submissions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -4,6 +4,7 @@ from commentlab.plans.shared_sql import (
     CREATED_DAY,
     CURRENT_MODELS,
     IS_SCORABLE,
+    PAIRS,
     SCORABLE,
     class_of,
     numbered_terms,
@@ -77,7 +78,7 @@ GROUP BY parent_pos, parent_neg"""
 
 _UNJUDGED_TEXTS = f"""(
     SELECT body, min(id) AS id FROM {_NEWEST_SCORABLE}
-    WHERE NOT EXISTS (FROM comment_labels WHERE input_id = id AND {class_of("label")} <> 'invalid')
+    ANTI JOIN (SELECT body FROM {PAIRS} WHERE {class_of("label")} <> 'invalid') USING (body)
     GROUP BY body)"""
 
 COMMENTS_TO_LABEL = f"""
@@ -89,6 +90,11 @@ SELECT polarity,
 FROM {scored_by("texts", CURRENT_MODELS)} JOIN saved_models USING (model_id, polarity)
 QUALIFY place <= 100"""
 
+EXPORT_STANDARD_MODELS = f"""
+WITH texts AS {numbered_terms("comments")}
+SELECT model_id, polarity, id, retrieved_on, probability, flagged
+FROM {scored_by("texts", CURRENT_MODELS)}"""
+
 SORTED_PROBABILITIES = f"""
 WITH texts AS {numbered_terms(SCORABLE)}
 SELECT forum, polarity, list(probability ORDER BY probability) AS probabilities

@@ -5,13 +5,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentlab.sources.jvm import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_FINISHED"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,16 +25,29 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; empty if the folder is missing."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = locate(spark, path)
+    file_system.create(location).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is still free."""
+    require_absent(spark, target)
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete. Unlike ``_SUCCESS``, no cluster setting can switch this off."""
-    file_system, location = _resolve(spark, f"{folder}/{FINISHED_MARKER}")
-    file_system.create(location).close()
+    touch(spark, f"{folder}/{FINISHED_MARKER}")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -75,8 +90,3 @@ def _shared_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="commentlab-"))
         shared = context.getCheckpointDir()
     return shared.rstrip("/")
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, fields
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from commentlab.functions.labels import MAIN_TARGET, POLARITIES
 from commentlab.sources import files
 from commentlab.sources.tables import read_table, small_table
 
-MAX_CLASSIFIERS = 100_000
 INTERCEPT = "(intercept)"
 
 _CLASSIFIER_SCHEMA = (
@@ -44,39 +44,41 @@ class Classifier:
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Classifiers, oldest first, and their weights as rows of ``model_id, term, weight``.
+    """One row of ``descriptions`` per classifier, and rows of ``model_id, term, weight``.
 
-    The weights name their terms, so no separate vocabulary is needed to score a text.
+    The weights name their terms, so no separate vocabulary is needed to score a text. Subsets are
+    chosen in Spark; only the descriptions of classifiers that are really used get fetched.
     """
 
-    classifiers: tuple[Classifier, ...]
+    descriptions: DataFrame
     weights: DataFrame
 
     @classmethod
-    def from_tables(cls, classifiers: DataFrame, weights: DataFrame) -> ModelSet:
-        """Fetch the one short row that describes each classifier; the weights stay in Spark."""
-        rows = classifiers.limit(MAX_CLASSIFIERS + 1).collect()
-        if len(rows) > MAX_CLASSIFIERS:
-            raise ValueError(f"a model set holds at most {MAX_CLASSIFIERS} classifiers")
-        rows.sort(key=lambda row: row.model_id)
-        return cls(tuple(Classifier(**row.asDict()) for row in rows), weights)
+    def of(cls, classifiers: Iterable[Classifier], weights: DataFrame) -> ModelSet:
+        """A set of the given classifiers."""
+        rows = [astuple(classifier) for classifier in classifiers]
+        return cls(small_table(weights.sparkSession, rows, _CLASSIFIER_SCHEMA), weights)
+
+    @cached_property
+    def classifiers(self) -> tuple[Classifier, ...]:
+        """All classifiers of the set, oldest first."""
+        rows = sorted(self.descriptions.collect(), key=lambda row: row.model_id)
+        return tuple(Classifier(**row.asDict()) for row in rows)
 
     def only(self, chosen: Iterable[Classifier]) -> ModelSet:
         """The subset with the given classifiers."""
-        ids = sorted({classifier.model_id for classifier in chosen})
-        kept = tuple(classifier for classifier in self.classifiers if classifier.model_id in ids)
-        return ModelSet(kept, self.weights.where(F.col("model_id").isin(ids)))
+        kept = {classifier.model_id: classifier for classifier in chosen}
+        return ModelSet.of(kept.values(), self.weights.where(F.col("model_id").isin(list(kept))))
 
     def sentiment(self, target: str = MAIN_TARGET) -> ModelSet:
         """All versions of a target's positive and negative classifiers."""
-        return self.only(
-            c for c in self.classifiers if c.polarity in POLARITIES and c.target == target
-        )
+        return self._described_by(self._versions(target))
 
     def current(self, target: str = MAIN_TARGET) -> ModelSet:
         """A target's newest positive and newest negative classifier, as far as they exist."""
-        newest = {c.polarity: c for c in self.classifiers if c.target == target}
-        return self.only(newest[polarity] for polarity in POLARITIES if polarity in newest)
+        newest = F.max_by(F.struct("*"), "model_id").alias("newest")
+        per_polarity = self._versions(target).groupBy("polarity").agg(newest)
+        return self._described_by(per_polarity.select("newest.*"))
 
     def successions(self) -> list[tuple[Classifier, Classifier]]:
         """Each classifier that has a successor for its target and polarity, paired with it."""
@@ -87,8 +89,7 @@ class ModelSet:
 
     def describe(self) -> DataFrame:
         """One row per classifier."""
-        rows = [astuple(classifier) for classifier in self.classifiers]
-        return small_table(self.weights.sparkSession, rows, _CLASSIFIER_SCHEMA)
+        return ModelSet.of(self.classifiers, self.weights).descriptions
 
     def coefficients(self) -> DataFrame:
         """The columns of ``describe`` with each ``term`` and ``weight``, ``(intercept)`` too."""
@@ -98,12 +99,19 @@ class ModelSet:
         )
         return self.weights.unionByName(intercepts).join(described, "model_id")
 
+    def _versions(self, target: str) -> DataFrame:
+        return self.descriptions.where(
+            F.col("polarity").isin(*POLARITIES) & (F.col("target") == target)
+        )
+
+    def _described_by(self, descriptions: DataFrame) -> ModelSet:
+        return self.only(ModelSet(descriptions, self.weights).classifiers)
+
 
 def read_model_tables(spark: SparkSession, data_dir: str) -> ModelSet:
     """The classifiers in the tables ``saved_models`` and ``model_terms``."""
-    return ModelSet.from_tables(
-        read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_terms")
-    )
+    described = read_table(spark, data_dir, "saved_models").withColumn("target", F.lit(MAIN_TARGET))
+    return ModelSet(described, read_table(spark, data_dir, "model_terms"))
 
 
 def save_models(models: ModelSet, path: str) -> None:
@@ -135,7 +143,7 @@ def load_models(spark: SparkSession, path: str) -> ModelSet:
         raise FileNotFoundError(f"{path} holds no completely saved models")
     rows = spark.read.schema(_FOLDER_SCHEMA).parquet(path)
     is_weight = F.col("term").isNotNull()
-    return ModelSet.from_tables(
+    return ModelSet(
         rows.where(~is_weight).select([field.name for field in fields(Classifier)]),
         rows.where(is_weight).select("model_id", "term", "weight"),
     )

@@ -17,6 +17,10 @@ SCHEMAS = {
         " created_utc bigint, retrieved_on bigint, score bigint"
     ),
     "comment_labels": "input_id string, label string, label_b string, label_c string",
+    "judgements": (
+        "judgement_id bigint, judge_id bigint, judged_utc bigint, input_id string, label string,"
+        " label_b string, label_c string"
+    ),
     "comment_lines": _LINES,
     "submission_lines": _LINES,
     "label_lines": _LINES,

@@ -2,7 +2,7 @@
 
 Comments arrive weeks late and labels at any time, so no watermark could ever release anything from
 Spark's state store, and its operators send all rows of a hot key to one task. The jobs therefore
-keep their memory in Parquet, in one part per micro-batch, and work on each batch with ordinary
+keep their memory in Parquet, filed by key in a few parts, and work on each batch with ordinary
 joins and aggregates. Spark's checkpoint replays an interrupted batch under the same number, and a
 stored table counts each number once, which together make every row count exactly once.
 """
@@ -16,12 +16,20 @@ from commentlab.sources.tables import SCHEMAS
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int | None = None,
+    max_file_age_days: int = 36_500,
 ) -> DataFrame:
-    """Stream the Parquet files that appear under a folder, with the declared schema of a table."""
+    """Stream the Parquet files that appear under a folder, with the declared schema of a table.
+
+    Spark remembers the name of each file until it is ``max_file_age_days`` older than the newest,
+    and passes over any that arrives with so old a date. The default loses none; where files are
+    dated by their arrival, a few days keep that memory bounded.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    # By default Spark passes over files that are dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", f"{max_file_age_days}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from commentlab.functions.labels import MAIN_TARGET, POLARITIES
 from commentlab.jobs.refresh import GrowingCorpus
 from commentlab.jobs.train import fit_on_all_examples
-from commentlab.operators.corpus import COPIES, TERMS, class_column, tallied_corpus
+from commentlab.operators.corpus import COPIES, class_column, tallied_pairs, with_terms
 from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.fitting import FitSettings, MissingClassError
-from commentlab.operators.lookup import within_range
+from commentlab.operators.partitioning import cached
 from commentlab.operators.vocabulary import (
     MIN_ROWS,
     EmptyVocabularyError,
     VocabularyRule,
     corpus_term_counts,
 )
+from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.models import ModelSet, load_models, save_models
 from commentlab.sources.stored import StoredTable, VersionedFolder
 from commentlab.sources.tables import small_table
@@ -50,7 +51,25 @@ class LabeledCorpus(BatchwiseJob):
         return self.corpus.read()
 
 
-class TermCounts(BatchwiseJob):
+class _LabelJob(BatchwiseJob):
+    """A job that looks up each batch of labels in comments that stand still, and counts terms.
+
+    The first batch files the bodies by id, so that every batch reads only those near its labels.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, comments: DataFrame):
+        super().__init__(spark, folder)
+        self.comments = comments.select(*FETCH_KEY, "body")
+        self.bodies = KeyedTable(spark, f"{folder}/bodies", self.comments.schema.toDDL(), key="id")
+        schema = "term string, doc_freq bigint, term_freq bigint"
+        self.totals = RunningTotals(spark, f"{folder}/increments", schema, ["term"])
+
+    def _pairs(self, labels: DataFrame) -> DataFrame:
+        self.bodies.accumulate(self.comments, 0)
+        return tallied_pairs(labels, self.bodies.near(labels.select("input_id"), before=1))
+
+
+class TermCounts(_LabelJob):
     """Counts the terms of the comments that a stream of labels points to.
 
     Rare terms are counted too, so nothing is missing when they reach ``min_rows`` later.
@@ -59,23 +78,20 @@ class TermCounts(BatchwiseJob):
     def __init__(
         self, spark: SparkSession, folder: str, comments: DataFrame, min_rows: int = MIN_ROWS
     ):
-        super().__init__(spark, folder)
-        self.comments = comments
+        super().__init__(spark, folder, comments)
         self.min_rows = min_rows
-        schema = "term string, doc_freq bigint, term_freq bigint"
-        self.totals = RunningTotals(spark, f"{folder}/increments", schema, ["term"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.totals.add(corpus_term_counts(_corpus_of(batch, self.comments)), number)
+        self.totals.add(corpus_term_counts(with_terms(self._pairs(batch))), number)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("doc_freq") >= self.min_rows)
 
 
-class Retraining(BatchwiseJob):
+class Retraining(_LabelJob):
     """Publishes a new version of both classifiers after every batch of labels.
 
-    Only the newly labeled comments are tokenized; the fit then covers all labels so far. Nothing
+    The vocabulary comes from running counts, and the fit then covers all labels so far. Nothing
     is published while the vocabulary is empty or a class is missing.
     """
 
@@ -87,23 +103,26 @@ class Retraining(BatchwiseJob):
         rule: VocabularyRule = VocabularyRule(),
         settings: FitSettings = FitSettings(),
     ):
-        super().__init__(spark, folder)
-        self.comments = comments
+        super().__init__(spark, folder, comments)
         self.rule = rule
         self.settings = settings
         self.corpus = StoredTable(spark, f"{folder}/corpus")
         self.versions = VersionedFolder(spark, f"{folder}/models")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        columns = [*FETCH_KEY, class_column(MAIN_TARGET), COPIES, TERMS]
-        self.corpus.append(_corpus_of(batch, self.comments).select(columns), number)
+        columns = [*FETCH_KEY, class_column(MAIN_TARGET), COPIES, "body"]
+        with cached(self._pairs(batch).select(columns)) as pairs:
+            self.corpus.accumulate(pairs, number)
+            self.totals.add(corpus_term_counts(with_terms(pairs)), number)
         first_id = number * len(POLARITIES) + 1
         try:
-            models = fit_on_all_examples(self.corpus.read(), self.rule, self.settings, first_id)
+            vocabulary = self.rule.require(self.totals.read(before=number + 1))
+            corpus = self.corpus.read(before=number + 1)
+            models = fit_on_all_examples(corpus, vocabulary, self.settings, first_id)
         except (EmptyVocabularyError, MissingClassError) as reason:
             log.warning("no classifiers published for batch %d: %s", number, reason)
         else:
-            self.versions.write(number, lambda path: save_models(models, path), full=True)
+            self.versions.write(number, lambda path: save_models(models, path), since=0)
 
     def newest_models(self) -> ModelSet:
         """The last version that was published in full."""
@@ -118,7 +137,3 @@ class Retraining(BatchwiseJob):
                 self.spark, [], "polarity string, term string, examples bigint, weight double"
             )
         return self.newest_models().coefficients().select("polarity", "term", "examples", "weight")
-
-
-def _corpus_of(labels: DataFrame, comments: DataFrame) -> DataFrame:
-    return tallied_corpus(labels, within_range(comments, "id", labels.select("input_id")))

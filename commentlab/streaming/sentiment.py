@@ -7,10 +7,12 @@ from commentlab.functions.filters import is_scorable
 from commentlab.functions.times import utc_hour
 from commentlab.jobs.merge import NewestVersions
 from commentlab.operators.corpus import scorable_comments
+from commentlab.operators.examples import FETCH_KEY
 from commentlab.operators.lookup import matching
 from commentlab.operators.partitioning import cached
 from commentlab.operators.scoring import Scorer
 from commentlab.operators.sentiment import COUNT_COLUMNS, COUNT_FIELDS, add_up, count_flags
+from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.models import ModelSet
 from commentlab.sources.stored import StoredTable
 from commentlab.streaming.job import BatchwiseJob
@@ -21,21 +23,26 @@ _SCORES = "pos_probability double, neg_probability double, pos int, neg int"
 
 
 class CommentScores(BatchwiseJob):
-    """Appends one row of scores per fetch, however often and however late it is delivered."""
+    """Appends one row of scores per fetch, however often and however late it is delivered.
+
+    The output is only ever appended to. Batches look up their keys in a compact table beside it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self.scorer = Scorer(models)
         self.scores = StoredTable(spark, f"{folder}/scores", f"{_FETCH}, {_SCORES}")
+        self.fetches = KeyedTable(spark, f"{folder}/fetches", _FETCH, key="id")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return scorable_comments(stream).select("id", "retrieved_on", "body")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        fetches = batch.select("retrieved_on", "id")
-        scored_before = matching(self.scores.read(before=number), fetches)
-        unseen = batch.distinct().join(scored_before, ["id", "retrieved_on"], "left_anti")
-        self.scores.append(self.scorer.sentiment(unseen).drop("body"), number)
+        nearby = self.fetches.near(batch.select("id"), before=number)
+        scored_before = matching(nearby, batch.select(*FETCH_KEY))
+        scores = self.scorer.sentiment(batch).drop("body").distinct()
+        added = self.scores.append(scores.join(scored_before, [*FETCH_KEY], "left_anti"), number)
+        self.fetches.accumulate(added.select(*FETCH_KEY), number)
 
     def result(self) -> DataFrame:
         return self.scores.read()

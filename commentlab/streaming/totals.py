@@ -5,40 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.sources.stored import MAX_PARTS, StoredTable
+from commentlab.sources.stored import StoredTable
 
 
 class RunningTotals:
     """Sums per key. Every column that is not a key is a count.
 
-    A batch writes only its own increments, which may be negative, and readers add them up. Once
-    there are ``max_parts`` of them, a batch writes the totals instead, so reading stays cheap.
+    A batch writes only its own increments, which may be negative, and readers add them up. Small
+    parts are summed into larger ones now and then, so reading stays cheap.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_parts: int = MAX_PARTS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.table = StoredTable(spark, path, schema)
         self.keys = keys
-        self.max_parts = max_parts
 
     def add(self, increments: DataFrame, number: int) -> None:
         """Count the increments of batch ``number``, once however often this is called."""
-        earlier = self.table.parts(before=number)
-        if len(earlier) < self.max_parts:
-            self.table.append(increments, number)
-        else:
-            everything = self.table.read_parts(earlier).unionByName(increments)
-            self.table.replace(self._sum(everything), number)
-
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self._sum(self.table.read())
+        self.table.accumulate(increments, number, combine=self._sum)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals so far; with ``before``, those before the batch of that number."""
+        return self._sum(self.table.read(before))
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
