@@ -37,14 +37,20 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

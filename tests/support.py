@@ -67,6 +67,12 @@ def final_plan(frame):
     return "\n".join(kept)
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a collected DataFrame without shuffles have produced."""
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -8,8 +8,8 @@ from commentlab.cli import main
 from commentlab.jobs.merge import CommentStore
 from commentlab.jobs.train import Recipe, train_from_files
 from commentlab.plans.catalog import named_queries
+from commentlab.sources.copies import read_parquet
 from commentlab.sources.models import load_models, read_model_tables, save_models
-from commentlab.sources.stored import read_parquet
 from commentlab.sources.tables import read_table
 from tests import sample_site
 from tests.sample_site import comment, write_lines
@@ -67,6 +67,27 @@ def test_train_retrain_and_score(spark, raw, tmp_path):
     assert_same_rows(flags, [(id, int("great" in id), int("bad" in id)) for id in ids])
 
 
+def test_fit_on_named_columns_and_export(spark, tmp_path):
+    tables = sample_site.separable()
+    posts = sample_site.frame(spark, "comments", tables["comments"]).select("body", "id")
+    posts.toDF("the.text", "post key").write.parquet(f"{tmp_path}/posts")
+    for start, header, line in ((0, "item,mood", "{0},{1}"), (1, "mood,label,item", "{1},n/a,{0}")):
+        rows = [line.format(*row.values()) for row in tables["comment_labels"][start::2]]
+        labels = write_lines(tmp_path / f"labels/{start}.csv", [header, *rows])
+    paths = {"comments": tmp_path / "posts", "raw_labels": labels, "models": tmp_path / "models"}
+    names = {"comment_key": "post key", "text": "the.text", "label_key": "item"}
+    with pytest.raises(SystemExit, match="0.csv has no column 'label'"):
+        run("fit", **paths, **names)
+    run("fit", **paths, **names, target="mood")
+    strong = load_models(spark, f"{tmp_path}/models").coefficients().where("weight > 0")
+    assert_same_rows(
+        strong.where("term NOT LIKE '%work'").select("polarity", "term", "examples"),
+        [("positive", "great", 120), ("negative", "bad", 120)],
+    )
+    run("export", models=tmp_path / "models", output=tmp_path / "exports")
+    assert (tmp_path / "exports/model=2/metadata").is_dir()
+
+
 def test_ingest_and_sanitize_report_what_they_did(raw, tmp_path, capsys):
     for _ in range(2):
         run("ingest", "labels", raw=raw["raw_labels"], copy=tmp_path / "copy")

@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from commentlab.jobs import ingest
+from commentlab.operators.field_profile import profile_fields
 from commentlab.plans.shared_sql import COMMENT_COLUMNS, DUMPED_COMMENTS, DUMPED_LABELS
 from commentlab.sources import dumps
-from commentlab.sources.label_files import read_label_files
+from commentlab.sources.label_files import parse_label_lines, read_label_files
 from commentlab.sources.tables import small_table
 from tests.sample_site import restore_files, write_lines
 from tests.support import (
@@ -76,6 +77,66 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     )
 
 
+def test_rare_values_change_no_text_and_break_no_line(spark):
+    cases = {
+        '{"body":-0,"score":-0}': ("-0", 0),
+        '{"body":1e400}': ("1e400", None),
+        '{"awards":{"body":1.50},"body":"1.5"}': ("1.5", None),
+        '{"note":"\\"body\\":2.50 -","body":1,"x":[-2e1],"body":2.500}': ("2.500", None),
+        f'{{"body":"long number","score":{"9" * 1_200}}}': ("long number", None),
+        f'{{"body":"deep","x":{"[" * 1_500}{"]" * 1_500},"score":1}}': ("deep", 1),
+    }
+    parsed = dumps.parse_comments(small_table(spark, list(zip(cases)), "line string"))
+    assert_same_rows(parsed.select("body", "score"), cases.values())
+
+
+def test_the_profile_counts_lines_with_repeated_names_and_huge_numbers(spark):
+    lines = [
+        '{"id":"b","only_here":2,"awards":{"k":"x","k":2}}',
+        f'{{"id":"{{}}","big":{"9" * 1_200},"list":[1e400,null,1]}}',
+    ]
+    assert_same_rows(
+        profile_fields(small_table(spark, list(zip(lines)), "line string")),
+        [
+            ("id", "string", 2, 2),
+            ("only_here", "bigint", 1, 1),
+            ("awards", "struct", 1, 1),
+            ("awards.k", "bigint", 1, 1),
+            ("big", "double", 1, 1),
+            ("list", "array", 1, 1),
+            ("list[]", "double", 3, 2),
+        ],
+    )
+
+
+def test_both_label_readers_keep_odd_lines_and_follow_each_header(spark, tmp_path):
+    contents = {
+        "usual.csv": [" ", "key,first,second,third", "\t", "\f", "a,1,2,3\r"],
+        "swapped.csv": ['Label,"input_id",note,label_b', "-1,b,x,0"],
+    }
+    for name, lines in contents.items():
+        write_lines(tmp_path / name, lines)
+    rows = [(n, name, line) for name, lines in contents.items() for n, line in enumerate(lines)]
+    table = small_table(spark, rows, "line_id bigint, file_name string, line string")
+    expected = [("\t", None, None, None), ("\f", None, None, None), ("a", "1", "2", "3")]
+    for labels in (read_label_files(spark, str(tmp_path)), parse_label_lines(table)):
+        assert_same_rows(labels, [*expected, ("b", "-1", "0", None)])
+
+
+def test_further_fields_reach_a_plain_parquet_corpus_with_their_types(spark, raw, tmp_path):
+    posts = [
+        {"id": "a", "awards": {"stars": 2, "kinds": []}, "ratio": 1, "edited": False, "Label": {}},
+        {"id": "b", "awards": {"kinds": ["x"]}, "ratio": 0.5, "edited": 17, "a b": [{"on": True}]},
+    ]
+    write_lines(f"{raw[0]}/dump.json.bz2", map(json.dumps, posts))
+    ingest.prepare(spark, *raw, f"{tmp_path}/work", raw_format=ingest.RawFormat(typed_fields=True))
+    corpus = spark.read.parquet(f"{tmp_path}/work/corpus/current")
+    assert_same_rows(
+        corpus.select("label", "awards.kinds", "awards.stars", "ratio", "edited", "Label_", "a_b"),
+        [("1", [], 2, 1.0, "false", "{}", None), ("0", ["x"], None, 0.5, "17", None, [(True,)])],
+    )
+
+
 def test_the_last_value_of_a_repeated_name_counts(spark):
     line = '{"id":"first","more":1,"body":"text","id":"last","more":2,"body":null}'
     parsed = dumps.parse_comments(small_table(spark, [(line,)], "line string"))

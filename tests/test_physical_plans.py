@@ -4,11 +4,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from commentlab.operators.lookup import matching
+from commentlab.operators.corpus import labeled_corpus
 from commentlab.operators.scoring import Scorer
 from commentlab.plans.catalog import named_queries
 from commentlab.sources.dumps import parse_comments
+from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.models import read_model_tables
 from commentlab.sources.tables import read_table
 from tests import sample_site
@@ -88,13 +90,34 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, small_tables):
 
 def test_a_filtered_dump_is_parsed_once(spark, small_tables):
     records = parse_comments(read_table(spark, small_tables, "comment_lines"))
-    assert final_plan(records.where("bad_line IS NULL AND score > 0")).count("from_json") == 1
+    plan = final_plan(records.where("bad_line IS NULL AND score > 0").select("score"))
+    assert plan.count("from_json(ArrayType(MapType") == 1
 
 
-def test_history_lookups_bound_the_scan(spark, small_tables):
-    history = read_table(spark, small_tables, "comments")
-    keys = spark.range(5, 8).toDF("retrieved_on")
-    assert "GreaterThanOrEqual(retrieved_on,5)" in final_plan(matching(history, keys))
+def test_history_lookups_bound_the_scan(spark, tmp_path):
+    history = KeyedTable(spark, str(tmp_path), "id bigint", key="id")
+    history.accumulate(spark.range(100), 0)
+    plan = final_plan(history.near(spark.range(5, 8)))
+    assert "GreaterThanOrEqual(id,5)" in plan and "In(key_bucket" in plan
+
+
+@pytest.mark.parametrize("name", ["sentiment_of_replies", "comments_to_label"])
+def test_finding_the_newest_scores_shuffles_no_body(spark, small_tables, name):
+    plan = final_plan(QUERIES[name](spark, small_tables))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and all("place#" in columns for columns in shuffled if "body#" in columns)
+
+
+def test_an_id_that_is_hot_on_both_sides_multiplies_in_many_tasks(spark):
+    labels = [sample_site.label("hot", str(number % 2)) for number in range(3_000)]
+    fetches = [sample_site.comment("hot", "a great day", number) for number in range(2_000)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = labeled_corpus(
+            sample_site.frame(spark, "comment_labels", labels),
+            sample_site.frame(spark, "comments", fetches),
+        )
+        per_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 6_000_000 and max(per_task) < 6_000_000 / 20
 
 
 @pytest.mark.parametrize(

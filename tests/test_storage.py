@@ -4,11 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from commentlab.sources import files
-from commentlab.sources.stored import StoredTable, load_or_build, read_parquet
+from commentlab.sources import files, keyed
+from commentlab.sources.copies import load_or_build, read_parquet
+from commentlab.sources.keyed import KeyedTable
+from commentlab.sources.stored import StoredTable
 from commentlab.sources.tables import small_table
 from commentlab.streaming.totals import RunningTotals
-from tests.support import Interrupted, file_states, rows_of, stop_before_finishing
+from tests.support import Interrupted, file_states, rows_of, rows_scanned, stop_before_finishing
 
 
 def ids(frame):
@@ -24,16 +26,37 @@ def cluster_session(checkpoint_dir):
     return SimpleNamespace(conf={files.CHECKPOINT_SETTING: checkpoint_dir}, sparkContext=context)
 
 
-def test_parts_add_up_until_a_full_one_supersedes_them(spark, tmp_path):
+def test_parts_add_up_whatever_numbers_are_left_out(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert ids(table.read()) == []
-    table.append(spark.range(0, 1), 0)
-    table.append(spark.range(1, 2), 1)
-    table.replace(spark.range(5, 6), 2)
-    table.append(spark.range(6, 7), 3)
-    assert ids(table.read()) == ids(read_parquet(spark, str(tmp_path))) == [5, 6]
-    assert ids(table.read(before=2)) == [0, 1]
-    assert len(table.unused_paths()) == 2
+    for number in (1, 2, 5, 7):
+        table.accumulate(spark.range(number, number + 1), number)
+    assert ids(table.read()) == ids(read_parquet(spark, str(tmp_path))) == [1, 2, 5, 7]
+    assert ids(table.read(before=7)) == [1, 2, 5]
+    assert table.unused_paths() == [table.part(5).path]
+
+
+def test_after_a_hundred_writes_a_writer_lists_few_parts(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for number in range(100):
+        table.accumulate(spark.range(number, number + 1, numPartitions=1), number)
+        assert number + 1 - table.part(number).first <= max(1, (number + 1) / 2)
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at[1]) or list_names(*at))
+    restarted = StoredTable(spark, str(tmp_path), "id bigint")
+    assert ids(restarted.read(before=100)) == list(range(100))
+    assert len(listed) <= 15 and str(tmp_path) not in listed
+
+
+def test_a_few_random_keys_read_a_small_share_of_a_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKETS", 1_024)
+    monkeypatch.setattr(keyed, "ROW_GROUP_BYTES", 8_192)
+    table = KeyedTable(spark, str(tmp_path), "id string, body string", key="id")
+    table.accumulate(spark.range(50_000).selectExpr("string(id)", "md5(string(id)) AS body"), 0)
+    wanted = {str(number) for number in range(1, 50_000, 4_999)}
+    nearby = table.near(small_table(spark, [*zip(wanted), (None,)], "key string"))
+    assert wanted <= set(ids(nearby)) and rows_scanned(nearby) < 5_000
+    assert table.near(small_table(spark, [], "key string")).isEmpty()
 
 
 def test_a_number_is_written_once(spark, tmp_path):
@@ -56,7 +79,7 @@ def test_an_empty_copy_counts_as_finished(spark, tmp_path):
 
 
 def test_an_unfinished_copy_is_never_read_and_is_rebuilt(spark, tmp_path, monkeypatch):
-    with stop_before_finishing(monkeypatch, "full"), pytest.raises(Interrupted):
+    with stop_before_finishing(monkeypatch, "_staged"), pytest.raises(Interrupted):
         load_or_build(spark, str(tmp_path), lambda: spark.range(1))
     with pytest.raises(FileNotFoundError):
         read_parquet(spark, str(tmp_path))
@@ -67,22 +90,36 @@ def test_an_unfinished_copy_is_never_read_and_is_rebuilt(spark, tmp_path, monkey
 def test_a_refresh_takes_effect_only_once_it_is_complete(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     load_or_build(spark, path, lambda: spark.range(1))
-    before = file_states(tmp_path)
-    with stop_before_finishing(monkeypatch, "full"), pytest.raises(Interrupted):
+    with stop_before_finishing(monkeypatch, "_staged"), pytest.raises(Interrupted):
         load_or_build(spark, path, lambda: spark.range(2), refresh=True)
     assert ids(load_or_build(spark, path, never).rows) == [0]
     load_or_build(spark, path, lambda: spark.range(2), refresh=True)
     assert ids(load_or_build(spark, path, never).rows) == [0, 1]
-    assert before.items() <= file_states(tmp_path).items()
+    assert ids(spark.read.parquet(f"{path}/current")) == [0, 1]
+    assert ids(spark.read.parquet(f"{path}/superseded-*")) == [0]
+
+
+def test_a_refresh_that_stops_between_its_moves_is_built_again(spark, tmp_path, monkeypatch):
+    def move_only_the_old_version(spark, source, target, move=files.move):
+        if target.endswith("/current"):
+            raise Interrupted(target)
+        move(spark, source, target)
+
+    load_or_build(spark, str(tmp_path), lambda: spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(files, "move", move_only_the_old_version)
+        load_or_build(spark, str(tmp_path), lambda: spark.range(2), refresh=True)
+    copy = load_or_build(spark, str(tmp_path), lambda: spark.range(2))
+    assert copy.built and copy.version > 0 and ids(copy.rows) == [0, 1]
 
 
 def test_running_totals_survive_repeats_and_compaction(spark, tmp_path):
     schema = "key string, amount bigint"
-    totals = RunningTotals(spark, str(tmp_path), schema, ["key"], max_parts=2)
-    for number in (0, 1, 1, 2, 2, 3):
+    totals = RunningTotals(spark, str(tmp_path), schema, ["key"])
+    for number in (0, 1, 1, 4, 6, 7, 7, 8):
         totals.add(small_table(spark, [("a", 10**number), (None, -1)], schema), number)
-    assert rows_of(totals.read()) == [("a", 1111), (None, -4)]
-    assert [(part.number, part.full) for part in totals.table.parts()] == [(2, True), (3, False)]
+    assert rows_of(totals.read()) == [("a", 111_010_011), (None, -6)]
+    assert [part.number for part in totals.table.parts()] == [0, 1, 7, 8]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder():

@@ -96,8 +96,9 @@ def test_ingestion_delivers_each_line_once(spark, awkward_tables, tmp_path):
     assert_matches_sql(job.broken_lines(), awkward_tables, broken)
 
 
-def test_each_fetch_is_scored_once(run_interrupted, models, awkward_tables):
-    job = run_interrupted(CommentScores, ["comments"], "scores", models)
+@pytest.mark.parametrize("output", ["scores", "fetches"])
+def test_each_fetch_is_scored_once(run_interrupted, models, awkward_tables, output):
+    job = run_interrupted(CommentScores, ["comments"], output, models)
     once = f"SELECT DISTINCT ON (id, retrieved_on) * FROM ({SCORE_COMMENTS})"
     assert_matches_sql(job.result(), awkward_tables, once)
 
