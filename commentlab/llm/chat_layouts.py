@@ -96,8 +96,8 @@ LAYOUTS = (
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """For every ``conv_id`` and JSON ``record``: its ``fingerprint``, ``layout`` and ``turns``.
 
-    A record that is null, is no JSON, or fits no layout is kept, with null ``layout`` and ``turns``;
-    grouping those by ``fingerprint`` shows which mappings are missing. A null role or text is empty.
+    A record that is null, no JSON, or of no layout is kept, with null ``layout`` and ``turns``;
+    grouping those by ``fingerprint`` shows the missing mappings. A null role or text is empty.
     Repeated rows are converted one by one. Nothing is shuffled.
     """
     names = _layout_names(layouts)

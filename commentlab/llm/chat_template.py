@@ -111,7 +111,7 @@ def _running_sums(numbers: Column) -> Column:
 
     def doubled(sums: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
     def all_levels(start: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(start), F.lit(1)))))

@@ -39,7 +39,7 @@ class EditEmbedding:
         self._schedule: list[tuple[int, list[int]]] = []
 
     def embed(self, texts: Iterator[str]) -> np.ndarray:
-        """Per text and walk, ``SAMPLE_BITS`` bits of each sampled output. Empty texts give zeros."""
+        """Per text and walk, ``SAMPLE_BITS`` bits of each sample. An empty text gives zeros."""
         parts = [_symbols(text) for text in texts]
         starts = offsets_of([len(part) for part in parts])[:-1]
         symbols = np.frombuffer(b"".join(parts), np.uint8)
@@ -89,7 +89,7 @@ def _symbols(text: str) -> bytes:
 
 
 def _reservoir_draws(samples: int, seed: int) -> Iterator[tuple[int, list[int]]]:
-    """Ascending steps, each with the samples that it replaces: step t does so with chance 1/(t+1)."""
+    """Ascending steps, each with the samples it replaces: step t does so with chance 1/(t+1)."""
     queue = [(0, sample) for sample in range(samples)]
     while True:
         step, replaced = queue[0][0], []

@@ -1,7 +1,7 @@
 """Fingerprints whose Hamming distance follows the edit distance of whole texts.
 
 A fingerprint is one hexadecimal digit for each sampled output of a few random walks over the text
-(see ``edit_embedding``). Stretches of digits are bands; texts that share one are candidates, and are
+(see ``edit_embedding``). Stretches of digits are bands; texts that share one are candidates, to be
 verified by their exact edit distance.
 """
 

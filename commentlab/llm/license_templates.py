@@ -1,4 +1,4 @@
-"""The wording by which licences are recognised, as (label, text). Case and punctuation are ignored."""
+"""The wording by which licences are known, as (label, text). Case and punctuation are ignored."""
 
 # Phrases that count wherever their words stand together.
 PHRASES = (

@@ -67,7 +67,7 @@ def scan_licenses(
 
 
 def containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each pair of the same ``stride`` whose sorted ``block`` and ``pattern`` share ``needed`` ranks.
+    """Each pair of one ``stride`` whose sorted ``block`` and ``pattern`` share ``needed`` ranks.
 
     The templates are broadcast; they come from a list in memory, whatever the size of the corpus.
     """
@@ -77,7 +77,7 @@ def containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     probes = blocks.select("*", F.posexplode("block").alias("in_block", "rank"))
 
     long_enough = F.size("block") >= needed
-    left_over = F.least(F.size("block") - F.col("in_block"), F.size("pattern") - F.col("in_pattern"))
+    left_over = F.least(*(F.size(side) - F.col(f"in_{side}") for side in ("block", "pattern")))
     candidates = probes.join(F.broadcast(index), ["stride", "rank"])
     candidates = candidates.where(long_enough & (left_over >= needed))
 
@@ -141,7 +141,7 @@ def _scan_words(words: Column, templates: Wording, phrases: Wording) -> Column:
             tokens.alias("tokens"),
         )
 
-    opening = F.transform(words, lambda word, position: F.when(word.isin(sorted(openers)), position))
+    opening = F.transform(words, lambda word, place: F.when(word.isin(sorted(openers)), place))
     return bind(F.array_compact(opening), summary)
 
 

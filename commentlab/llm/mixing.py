@@ -28,7 +28,7 @@ _EXACT = "decimal(18,12)"
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``budget`` times the corpus's words, and no source over ``max_epochs`` times."""
+    """The mix has ``budget`` times the corpus's words, and no source over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: float = 3.0
@@ -118,7 +118,7 @@ def _targets(counts: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
 
 
 def _cell_starts(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each cell, its source's figures and the number of its source's documents ``before`` it."""
+    """For each cell, its source's figures and how many of that source's rows come ``before``."""
     count = F.col("count")
     sizes = counts.groupBy("source", "size").agg(F.sum(count).alias("count"))
     smaller = _sum_before(count, Window.partitionBy("key").orderBy("size"))

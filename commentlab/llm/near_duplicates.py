@@ -2,7 +2,7 @@
 
 A shingle is five consecutive normalised words, and weighs 1 + ln(its count in the text), so that
 repetition matters but a repeated line cannot outweigh the rest. Texts whose signatures agree in a
-band are candidates, and are linked if their exact weighted Jaccard similarity reaches the threshold.
+band are candidates, linked if their exact weighted Jaccard similarity reaches the threshold.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class Resemblance:
-    """With these defaults, 6 in 100,000 pairs at the threshold share no band, and fewer above it."""
+    """With these defaults, 6 in 100,000 pairs at the threshold share no band; fewer above it."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -80,7 +80,7 @@ def _dart_buckets(rule: Resemblance, texts: pa.Array) -> pa.Array:
 
 
 def _shingles_with_slack(rule: Resemblance, texts: pa.Array) -> tuple[Multisets, np.ndarray]:
-    """Near copies differ by at most (1 - t) / (1 + t) of their weight, and a shingle weighs 1 or more."""
+    """Near copies differ by (1 - t) / (1 + t) of their weight at most; no weight is below 1."""
     shingles, weights = _shingles(rule, texts)
     totals = np.add.reduceat(weights, shingles.offsets[:-1])
     return shingles, totals * (1 - rule.threshold) / (1 + rule.threshold)

@@ -23,7 +23,7 @@ from commentlab.llm.pii_bootstrap import Bootstrap, discover
 from commentlab.llm.pii_rules import Span, rule_spans
 from commentlab.sources.files import scratch_table
 
-# An identifier has a digit or an at sign and six characters or more. Groups of digits hold together.
+# An identifier has a digit or an at sign and six characters or more. Digit groups hold together.
 _CLUES = b"0123456789@"
 _IDENTIFIER = re.compile(
     r"(?<![\w.+@/-])(?=[\w.+/-]*?[0-9@])[\w+@](?:[.+/-]*+[\w@]|(?<=[0-9]) (?=[0-9]{2}))*+"

@@ -19,7 +19,7 @@ _BACKGROUND_INSTANCES = 100
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern needs ``min_support`` known instances; patterns and instances ``min_confidence``."""
+    """A pattern is trusted once it has ``min_support`` known instances and ``min_confidence``."""
 
     iterations: int = 3
     min_support: int = 3
@@ -58,7 +58,8 @@ def _trusted_patterns(
     votes = edges.join(known, "instance").groupBy("pattern", "kind")
     votes = votes.agg(F.sum("confidence").alias("votes"), F.count("*").alias("support"))
     precision = F.col("votes") / (F.col("degree") + 1)
-    confidence = F.try_divide(precision - F.col("chance"), F.greatest(1 - F.col("chance"), F.lit(0)))
+    room = F.greatest(1 - F.col("chance"), F.lit(0))
+    confidence = F.try_divide(precision - F.col("chance"), room)
     return (
         votes.where(F.col("support") >= rule.min_support)
         .join(degrees, "pattern")

@@ -20,7 +20,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
 def rule_spans(text: str) -> list[Span]:
-    """The kind, start and end in code points of every match, by kind as in ``KINDS``, then start."""
+    """Every match's kind, start and end in code points, by kind as in ``KINDS``, then start."""
     spans = [("email", start, end) for start, end in _emails(text)]
     for kind, pattern, holds in _CHECKED_RULES:
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if holds(match[0])]
@@ -28,7 +28,7 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Grow addresses leftwards from their domain; a search from the left is quadratic in long words."""
+    """Grow addresses leftwards from their domain. A search from the left can be quadratic."""
     floor = 0
     for domain in _DOMAIN.finditer(text):
         start = floor + len(text[floor : domain.start()].rstrip(_LOCAL_PART))

@@ -31,7 +31,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_non_negative_pu(
     examples: SparseExamples,
     prior: float,
-    penalties: np.ndarray | float,
+    penalty: float,
     steps: int = 400,
     learning_rate: float = 0.1,
 ) -> tuple[np.ndarray, float]:
@@ -54,7 +54,7 @@ def fit_non_negative_pu(
         else:
             slopes = -as_negative * probabilities
         terms = slopes[examples.rows] * examples.values
-        gradient = np.bincount(examples.columns, terms, examples.width) + penalties
+        gradient = np.bincount(examples.columns, terms, examples.width) + penalty
         gradient = np.append(gradient, slopes.sum())
 
         momentum += 0.1 * (gradient - momentum)

@@ -23,7 +23,7 @@ TOXIC_SCORE = 0.7
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word runs of benchmark items, and whose they are."""
+    """How many words of each document lie in ten-word runs of benchmark items, and of which."""
     leaks = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return leaks.select(
         "doc_id",
@@ -51,7 +51,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A third of the documents is ``held_out``, to measure the model by."""
+    """Each document's toxicity. A third of them is ``held_out``, to measure the model by."""
     docs = _documents(spark, data_dir)
     model = fit_without_held_out(docs, read_table(spark, data_dir, "labels"))
     scores = docs.select("doc_id", _held_out().alias("held_out"), model.score().alias("score"))
@@ -96,7 +96,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
+    """The words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, data_dir))
     spaced = F.regexp_replace(text_or_empty("kept_text"), r"[ \t-\r]{2,}|[\t-\r]", " ")
     return cut.select(

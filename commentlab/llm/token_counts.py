@@ -66,7 +66,7 @@ class TokenCounter:
         """Apply each row's ``edits`` (see ``EDITS``) to its text and to the column named ``tree``.
 
         The result has the columns of ``count_tokens`` for the new text, ``n_tokens_before`` and
-        ``reencoded_chars``. A tree that is missing or is for a text of another length is built first.
+        ``reencoded_chars``. A missing tree, or one for a text of another length, is built first.
 
         Positions are code points of the text before any edit, and ends are exclusive. Edits apply
         in the order of their positions, ties as listed. Positions outside the text, or inside an

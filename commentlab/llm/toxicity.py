@@ -2,7 +2,7 @@
 
 No document has to be confirmed as clean. Spark draws a bounded sample of both kinds and counts
 which words and word beginnings set the toxic ones apart. A linear classifier on those is fitted by
-non-negative positive-unlabelled learning, and scores every whole text in one pass without a shuffle.
+non-negative positive-unlabelled learning, and scores every whole text in one pass, with no shuffle.
 """
 
 import math
@@ -50,7 +50,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. A null or empty one scores as harmless text does."""
+        """The probability that a text is toxic. A null or empty one gets the lowest there is."""
 
         def score_texts(texts: pa.Array) -> pa.Array:
             rows, features, values = _entries(self.features, texts)
@@ -126,7 +126,7 @@ def _telling_features(
     expected = (F.col("documents") - seen + 1) * n_toxic / n_unlabelled
     surprise = seen * F.log(seen / expected) - (seen - expected)
     telling = (seen > expected) & (prior * seen / expected > _MIN_PRECISION)
-    best = counts.where(telling & (seen >= _MIN_TOXIC_DOCUMENTS)).orderBy(surprise.desc(), "feature")
+    best = counts.where(telling & (seen >= _MIN_TOXIC_DOCUMENTS)).orderBy(-surprise, "feature")
     return np.sort(best.limit(max_features).toArrow()["feature"].to_numpy().view(np.uint64))
 
 
