@@ -4,7 +4,7 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark brings equ
 an occurrence is a repeat if its hash also occurs under a smaller ``doc_id``. The repeats go back to
 their documents, where they merge into maximal intervals and are cut out.
 
-There is one window per word, too many for a row each, so they travel in packets of about nine bytes
+There is one window per word, too many for a row each, so they travel in packets of about ten bytes
 a window. Each task first settles the repeats that it can see itself and sends only the earliest
 document's occurrences on, so a passage in a third of all documents makes no hot key. A task writes
 to at most ``fan_out`` shards, which keeps packets full; more shards are reached in several steps.
@@ -14,7 +14,7 @@ by mistake: one in two million at 100 TB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,19 +31,12 @@ from commentlab.llm.arrays import list_array, merge_intervals, run_bounds, scram
 from commentlab.llm.words import VERBATIM, split_words, window_hashes, without_ranges
 from commentlab.operators.partitioning import cores
 
+_NO_PLACES = np.empty((3, 0), np.int64)
 _PACKET = pa.schema([("shard", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary())])
-_REPEATS = pa.schema(
-    [("doc_id", pa.int64()), ("variant", pa.int32()), ("starts", pa.list_(pa.int32()))]
-)
 _INTERVAL = pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())])
-_CUT = pa.struct(
-    [
-        ("n_words", pa.int64()),
-        ("n_removed", pa.int64()),
-        ("removed", pa.list_(_INTERVAL)),
-        ("remainder", pa.string()),
-    ]
-)
+_VARIANT = pa.struct([("variant", pa.int64()), ("removed", pa.list_(_INTERVAL))])
+_REMOVALS = pa.schema([("doc_id", pa.int64()), ("variants", pa.list_(_VARIANT))])
+_CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("remainder", pa.string())])
 
 
 def remove_repeated_passages(
@@ -71,20 +64,18 @@ def remove_repeated_passages(
     texts = texts.withColumn("variant", variant)
     send = partial(_send_windows, window_words, shard_bytes, route)
     packets = texts.mapInArrow(send, from_arrow_schema(_PACKET))
-    for step in range(1, route.steps):
+    for step in range(1, 2 * route.steps):
         packets = packets.groupBy("shard").applyInArrow(_relay(route, step), packets.schema)
-    repeats = packets.groupBy("shard").applyInArrow(_list_repeats, from_arrow_schema(_REPEATS))
-    # A document's repeats come from different shards, so merging before the shuffle gains nothing.
-    repeats = repeats.repartition("doc_id").groupBy("doc_id")
-    repeats = repeats.agg(F.collect_list(F.struct("variant", "starts")).alias("repeats"))
+    merge = _merger(window_words)
+    removals = packets.groupBy("shard").applyInArrow(merge, from_arrow_schema(_REMOVALS))
 
-    own = F.filter("repeats", lambda repeat: repeat.variant == F.col("variant"))
-    cut = columns.over_texts(partial(_cut_repeats, window_words), _CUT)
+    own = F.filter("variants", lambda entry: entry.variant == F.col("variant"))
     return (
-        texts.join(repeats, "doc_id", "left")
-        .withColumn("cut", cut("text", F.flatten(own["starts"])))
+        texts.join(removals, "doc_id", "left")
+        .withColumn("removed", F.coalesce(F.flatten(own["removed"]), F.array()))
+        .withColumn("cut", columns.over_texts(_cut_intervals, _CUT)("text", "removed"))
         .withColumn("kept_text", F.coalesce("cut.remainder", "text"))
-        .select("doc_id", "cut.n_words", "cut.n_removed", "cut.removed", "kept_text")
+        .select("doc_id", "cut.n_words", "cut.n_removed", "removed", "kept_text")
     )
 
 
@@ -120,7 +111,7 @@ def _send_windows(
             load = batch[rows]
             parts = slices(load["text"], columns.SLICE_BYTES)
             hashes, places = _stack([_windows(load[part], window_words) for part in parts])
-            yield _settle_and_pack(hashes, places, route, shard, 0)
+            yield _settle(hashes, places, _NO_PLACES, route, shard, 0)
             shard += route.base
 
 
@@ -134,23 +125,31 @@ def _windows(rows: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, np.nd
     return hashes, np.stack([ids[text], variants[text], start])
 
 
-def _relay(route: _Route, step: int):
+def _relay(route: _Route, step: int) -> Callable[[pa.Table], pa.Table]:
     def relay(packets: pa.Table) -> pa.Table:
-        settled = packets.filter(packets["hashes"].is_null()).cast(_PACKET)
-        onward = _settle_and_pack(*_open_windows(packets), route, packets["shard"][0].as_py(), step)
-        return pa.concat_tables([settled, pa.table(onward)])
+        shard = packets["shard"][0].as_py()
+        return pa.table(_settle(*_open_windows(packets), _repeats(packets), route, shard, step))
 
     return relay
 
 
-def _list_repeats(packets: pa.Table) -> pa.Table:
-    hashes, places = _open_windows(packets)
-    settled = packets["places"].filter(packets["hashes"].is_null()).to_pylist()
-    repeats = np.hstack([places[:, _is_repeat(hashes, places[0])], *map(_unpack_places, settled)])
-    ids, variants, starts = repeats
-    bounds = run_bounds(ids, variants)
-    fields = [ids[bounds[:-1]], variants[bounds[:-1]], list_array(bounds, starts)]
-    return pa.table(fields, names=_REPEATS.names).cast(_REPEATS)
+def _merger(window_words: int) -> Callable[[pa.Table], pa.Table]:
+    def merge_repeats(packets: pa.Table) -> pa.Table:
+        repeats = _repeats(packets)
+        ids, variants, starts = repeats[:, np.lexsort(repeats[::-1])]
+        texts = run_bounds(ids, variants)
+        # Laid end to end with gaps between them, all texts are merged at once.
+        span = starts.max() + window_words + 1
+        starts = starts + span * unfold(np.diff(texts))[0]
+        firsts, ends = merge_intervals(starts, starts + window_words)
+        intervals = pa.StructArray.from_arrays([firsts % span, ends % span], _INTERVAL.names)
+        removed = list_array(run_bounds(firsts // span), intervals)
+        entries = pa.StructArray.from_arrays([variants[texts[:-1]], removed], _VARIANT.names)
+        ids = ids[texts[:-1]]
+        bounds = run_bounds(ids)
+        return pa.table([ids[bounds[:-1]], list_array(bounds, entries)], schema=_REMOVALS)
+
+    return merge_repeats
 
 
 def _is_repeat(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -162,22 +161,34 @@ def _is_repeat(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return repeat
 
 
-def _settle_and_pack(
-    hashes: np.ndarray, places: np.ndarray, route: _Route, shard: int, step: int
+def _settle(
+    hashes: np.ndarray, places: np.ndarray, known: np.ndarray, route: _Route, shard: int, step: int
 ) -> pa.RecordBatch:
-    """Open windows go on by their hash. Settled repeats need none, and are spread by their id."""
+    """Add to the ``known`` repeats, and pack what has to travel on.
+
+    Open windows go by their hash until equal ones have met. Repeats need no hash and go by their
+    id, so the second time through the route unites those of a document.
+    """
     repeat = _is_repeat(hashes, places[0])
-    still_open, settled = np.flatnonzero(~repeat), np.flatnonzero(repeat)
+    repeats = np.hstack([known, places[:, repeat]])
     packets = [
-        (target, hashes[still_open[own]].tobytes(), _pack_places(places[:, still_open[own]]))
-        for target, own in route.deal(hashes[still_open], shard, step)
-    ] + [
-        (target, None, _pack_places(places[:, settled[own]]))
-        for target, own in route.deal(scramble(places[0, settled]), shard, step)
+        (target, None, _pack_places(repeats[:, own]))
+        for target, own in route.deal(scramble(repeats[0]), shard, step % route.steps)
     ]
+    if step < route.steps:
+        still_open = np.flatnonzero(~repeat)
+        packets += [
+            (target, hashes[still_open[own]].tobytes(), _pack_places(places[:, still_open[own]]))
+            for target, own in route.deal(hashes[still_open], shard, step)
+        ]
     return pa.RecordBatch.from_struct_array(pa.array(packets, pa.struct(_PACKET)))
 
 
+def _repeats(packets: pa.Table) -> np.ndarray:
+    settled = packets["places"].filter(packets["hashes"].is_null()).to_pylist()
+    return np.hstack([_NO_PLACES, *map(_unpack_places, settled)])
+
+
 def _open_windows(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _stack(
         [
@@ -189,7 +200,7 @@ def _open_windows(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stack(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, places = zip((np.empty(0, np.uint64), np.empty((3, 0), np.int64)), *parts)
+    hashes, places = zip((np.empty(0, np.uint64), _NO_PLACES), *parts)
     return np.hstack(hashes), np.hstack(places)
 
 
@@ -208,14 +219,12 @@ def _unpack_places(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, axis=1)
 
 
-def _cut_repeats(window_words: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
+def _cut_intervals(texts: pa.Array, removed: pa.Array) -> pa.Array:
     words = split_words(texts, VERBATIM)
-    cuts = [(count, 0, [], None) for count in words.counts.tolist()]
-    for text in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)).tolist():
-        starts = np.sort(repeats[text].values.to_numpy())
-        firsts, ends = merge_intervals(starts, starts + window_words)
+    cuts = [(count, 0, None) for count in words.counts.tolist()]
+    for text in np.flatnonzero(removed.value_lengths().to_numpy()).tolist():
+        firsts, ends = (field.to_numpy() for field in removed[text].values.flatten())
         content = texts[text].as_buffer().to_pybytes()
         remainder = without_ranges(content, words.byte_ranges(text, firsts, ends))
-        removed = list(zip(firsts.tolist(), ends.tolist()))
-        cuts[text] = (cuts[text][0], int((ends - firsts).sum()), removed, remainder)
+        cuts[text] = (cuts[text][0], int((ends - firsts).sum()), remainder)
     return pa.array(cuts, _CUT)
