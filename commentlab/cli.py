@@ -33,7 +33,7 @@ from commentlab.sources.exports import export_classifier
 from commentlab.sources.label_files import read_label_files
 from commentlab.sources.models import ModelSet, load_models, model_folder
 from commentlab.streaming.ingest import CommentIngestion
-from commentlab.streaming.job import StreamJob, read_arrivals
+from commentlab.streaming.job import MAX_FILE_AGE_DAYS, StreamJob, read_arrivals
 from commentlab.streaming.labels import LabeledCorpus, Retraining, TermCounts, interleave
 from commentlab.streaming.sentiment import CommentScores, HourlySentiment, ThreadSentiment
 
@@ -143,31 +143,35 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the dump lines that arrive in an inbox."""
-    lines = read_arrivals(spark, args.inbox, "comment_lines", args.files_per_batch)
+    lines = _arrivals(spark, args.inbox, "comment_lines", args)
     _follow(CommentIngestion(spark, args.folder), lines, args)
 
 
 def _stream_comments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the comments that arrive in an inbox."""
     job = _SENTIMENT_STREAMS[args.kind](spark, args.folder, _current_models(spark, args))
-    _follow(job, read_arrivals(spark, args.inbox, "comments", args.files_per_batch), args)
+    _follow(job, _arrivals(spark, args.inbox, "comments", args), args)
 
 
 def _stream_labels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update term counts or classifiers from the labels that arrive in an inbox."""
     job = _LABEL_STREAMS[args.kind](spark, args.folder, _comments(spark, args.comments))
-    _follow(job, read_arrivals(spark, args.inbox, "comment_labels", args.files_per_batch), args)
+    _follow(job, _arrivals(spark, args.inbox, "comment_labels", args), args)
 
 
 def _stream_corpus(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair the labels and comments that arrive in two inboxes."""
     both = interleave(
-        read_arrivals(spark, args.label_inbox, "comment_labels", args.files_per_batch),
-        read_arrivals(spark, args.comment_inbox, "comments", args.files_per_batch),
+        _arrivals(spark, args.label_inbox, "comment_labels", args),
+        _arrivals(spark, args.comment_inbox, "comments", args),
     )
     _follow(LabeledCorpus(spark, args.folder), both, args)
 
 
+def _arrivals(spark: SparkSession, inbox: str, table: str, args: argparse.Namespace) -> DataFrame:
+    return read_arrivals(spark, inbox, table, args.files_per_batch, args.max_file_age_days)
+
+
 def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
     _deliver(job.result(), args)
@@ -258,6 +262,12 @@ def _parser() -> argparse.ArgumentParser:
     for sub in streams:
         sub.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
         sub.add_argument("--files-per-batch", type=int)
+        sub.add_argument(
+            "--max-file-age-days",
+            type=int,
+            default=MAX_FILE_AGE_DAYS,
+            help="forget and pass over files that are so much older than the newest",
+        )
     return parser
 
 

@@ -152,6 +152,7 @@ def comments_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     labels, comments = labels_and_comments(spark, data_dir)
     scorer, digest = _current_scorer(spark, data_dir), F.unhex(F.sha2("body", 256)).alias("digest")
     valid = labels.where(label_class(F.col(MAIN_TARGET)) != INVALID).select("input_id").distinct()
+    # Spark splits a hot id only if both sides of its join are freshly shuffled.
     judged = attach_labels(valid.hint("rebalance"), comments.select("id", digest)).select("digest")
     chances = {c.polarity: f"{SHORT_NAMES[c.polarity]}_probability" for c in scorer.classifiers}
     texts = (

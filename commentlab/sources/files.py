@@ -1,4 +1,4 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folder operations on any file system that Spark can reach."""
 
 import tempfile
 import uuid
@@ -67,8 +67,15 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """``write_and_read`` in the shared folder. Unlike a checkpoint, it has a known size."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+    """``write_and_read`` in the shared folder. Unlike a checkpoint, it has a known size.
+
+    The new folder is removed when the application ends, as the rows may be read until then.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    stored = write_and_read(rows, folder)
+    file_system, location = locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commentlab.sources.tables import SCHEMAS
 
+MAX_FILE_AGE_DAYS = 36_500
+
 
 def read_arrivals(
     spark: SparkSession,
     folder: str,
     table: str,
     files_per_batch: int | None = None,
-    max_file_age_days: int = 36_500,
+    max_file_age_days: int = MAX_FILE_AGE_DAYS,
 ) -> DataFrame:
     """Stream the Parquet files that appear under a folder, with the declared schema of a table.
 
