@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder with the side tables ``labels`` and ``benchmark``. All columns pass through every stage, with
 ``n_chars`` following a changed text. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commentlab.llm.decontamination import remove_leaks
@@ -14,7 +18,7 @@ from commentlab.llm.pii import redact_personal_data
 from commentlab.llm.queries import SOURCE_WEIGHTS, TOXIC_SCORE, fit_without_held_out
 from commentlab.llm.tables import read_table
 from commentlab.llm.toxicity import drop_toxic
-from commentlab.sources.files import scratch_table
+from commentlab.sources.files import require_absent, scratch_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn the documents in a folder of tables into a training mix."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    spark = SparkSession.builder.getOrCreate()
+    require_absent(spark, args.output)
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
