@@ -4,14 +4,14 @@ Two texts are linked if they share a bucket and pass an exact check, and a class
 component of the links. Work is taken off a crowded bucket in this order:
 
 1. Equal texts are one node.
-2. Each node is checked against a single anchor, the best-connected node of most of its buckets.
+2. Nodes leave a crowd if too few of their elements occur anywhere else for any link to exist. That
+   dissolves crowds that share only a template.
+3. Each node is checked against a single anchor, the best-connected node of most of its buckets.
    That unites a group of near copies at linear cost.
-3. Where a crowd still holds several classes, nodes leave it if too few of their elements occur
-   anywhere else for any link to exist. That dissolves crowds that share only a template.
 4. The rest is compared by sketches, in tiles of bounded size and only across classes. Each node's
    best few pairs are checked, and more of them as long as some are left over.
 
-Steps 3 and 4 prune by proofs, so the classes are those that checking every pair would give.
+Steps 2 and 4 prune by proofs, so the classes are those that checking every pair would give.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.llm import columns
-from commentlab.llm.arrays import list_array
+from commentlab.llm.arrays import slices
 from commentlab.llm.components import connected_components
 from commentlab.llm.parity_sketch import SKETCH, Multisets, margins, sketch_sets
 from commentlab.sources.files import scratch_table
@@ -55,9 +55,8 @@ class Measure:
 def classes(docs: DataFrame, measure: Measure) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``."""
     rows, summary = _classified(docs, measure)
-    summary = scratch_table(summary.select("label", "first.doc_id", "class_size"))
-    summary = summary.withColumnRenamed("doc_id", "class_id")
-    return rows.join(summary, "label").select("doc_id", "class_id", "class_size")
+    summary = summary.select("label", F.col("first.doc_id").alias("class_id"), "class_size")
+    return rows.join(columns.splittable(summary), "label").drop("label", "node")
 
 
 def one_per_class(docs: DataFrame, measure: Measure) -> DataFrame:
@@ -83,13 +82,17 @@ def _classified(docs: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame
 
 
 def _candidates(texts: DataFrame, banded: DataFrame, measure: Measure) -> DataFrame:
-    """The nodes that share a bucket, with those buckets, their total size, and text and sketch."""
-    members = banded.select("node", "buckets").dropDuplicates(["node"])
-    members = members.select("node", F.explode("buckets").alias("bucket"))
-    shared = scratch_table(members.groupBy("bucket").count().where(F.col("count") > 1))
-    placed = members.join(shared, "bucket").groupBy("node")
-    placed = placed.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
-
+    """The nodes that share a bucket, with those buckets, their rows, and text and sketch."""
+    bucket, mark = F.explode_outer("buckets").alias("bucket"), F.xxhash64("node")
+    census = banded.select("node", bucket).groupBy("bucket")
+    census = census.agg(F.count("*").alias("rows"), (F.min(mark) != F.max(mark)).alias("shared"))
+    members = banded.select("node", "buckets").distinct().select("node", bucket)
+    placed = members.join(columns.splittable(census.where("shared")), "bucket").groupBy("node")
+    placed = placed.agg(
+        F.collect_list("bucket").alias("buckets"),
+        F.sum("rows").alias("reach"),
+        (F.max("rows") > CROWD_SIZE).alias("in_crowd"),
+    )
     found = texts.select("node", "text").dropDuplicates(["node"]).join(placed, "node")
     sketch = columns.over_texts(partial(_sketch_texts, measure.elements), SKETCH)("text")
     return scratch_table(found.withColumn("sketch", sketch))
@@ -97,64 +100,53 @@ def _candidates(texts: DataFrame, banded: DataFrame, measure: Measure) -> DataFr
 
 def _link(candidates: DataFrame, measure: Measure) -> DataFrame:
     """The ``label`` of every ``node`` that has a link."""
-    links = _confirmed(_anchor_pairs(candidates), candidates, measure)
-    labels = links.select(F.col("left").alias("node"), F.col("right").alias("label"))
-    members = _without_loners(candidates, labels, measure)
+    members = scratch_table(_without_loners(candidates, measure))
+    anchor = F.mode("anchor", deterministic=True)["node"].alias("right")
+    pairs = members.groupBy(F.col("node").alias("left")).agg(anchor).where("left <> right")
+    labels = scratch_table(_confirmed(pairs, candidates, measure).toDF("node", "label"))
     pairs_per_node = PAIRS_PER_NODE
     while True:
-        pairs = _near_pairs(_labelled(members, labels), candidates, pairs_per_node)
+        pairs = scratch_table(_near_pairs(_labelled(members, labels), candidates, pairs_per_node))
         found = _confirmed(pairs.select("left", "right").distinct(), candidates, measure)
-        labels = connected_components(labels.toDF("left", "right").union(found))
-        unfinished = pairs.where("more").select("bucket").distinct()
-        if unfinished.isEmpty():
+        labels = connected_components(found.union(labels))
+        unfinished = pairs.where("more").select("bucket")
+        if not unfinished.count():
             return labels
-        members = scratch_table(members.join(scratch_table(unfinished), "bucket"))
+        members = scratch_table(members.join(columns.splittable(unfinished.distinct()), "bucket"))
         pairs_per_node *= PAIRS_PER_NODE + 1
 
 
-def _anchor_pairs(candidates: DataFrame) -> DataFrame:
-    """Each node (``left``) with the anchor (``right``) that heads most of its buckets."""
-    members = candidates.select("node", "reach", F.explode("buckets").alias("bucket"))
-    anchors = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("anchor"))
-    headed = members.join(scratch_table(anchors), "bucket").groupBy(F.col("node").alias("left"))
-    pairs = headed.agg(F.mode("anchor", deterministic=True)["node"].alias("right"))
-    return pairs.where(F.col("left") != F.col("right"))
-
-
 def _confirmed(pairs: DataFrame, candidates: DataFrame, measure: Measure) -> DataFrame:
     for side in ("left", "right"):
         pairs = pairs.join(candidates.select("node", "text").toDF(side, f"{side}_text"), side)
     near = measure.confirms(F.col("left_text"), F.col("right_text"))
     checked = pairs.withColumn("near", columns.computed_once(near))
-    return scratch_table(checked.where("near").select("left", "right"))
+    return checked.where("near").select("left", "right")
 
 
-def _without_loners(candidates: DataFrame, labels: DataFrame, measure: Measure) -> DataFrame:
-    """The ``node`` and ``bucket`` of those who may yet link two classes there.
+def _without_loners(candidates: DataFrame, measure: Measure) -> DataFrame:
+    """Each ``node`` in each ``bucket`` where it may have a link, with that bucket's ``anchor``.
 
     If a has p elements that no one else has, it differs from any b in at least 2p + |b| - |a|.
     """
-    members = candidates.select(
-        "node", "sketch.size", "sketch.slack", F.explode("buckets").alias("bucket")
-    )
-    census = _labelled(members, labels).groupBy("bucket")
-    census = census.agg(
-        (F.min("label") != F.max("label")).alias("mixed"),
-        (F.count("*") > CROWD_SIZE).alias("crowded"),
-        F.min(F.col("size") - F.col("slack")).alias("easiest"),
-    )
-    members = scratch_table(members.join(scratch_table(census.where("mixed")), "bucket"))
-
-    crowd = candidates.join(members.where("crowded").select("node").distinct(), "node")
-    listed = columns.over_texts(partial(_list_elements, measure.elements), pa.list_(pa.int64()))
-    holders = crowd.select("node", F.explode_outer(listed("text")).alias("hash")).groupBy("hash")
-    holders = holders.agg(F.count("*").alias("count"), F.min("node").alias("node"))
+    crowd = candidates.where("in_crowd").select("node", "text")
+    count = partial(_count_holders, measure.elements)
+    holders = crowd.mapInArrow(count, "element long, count long, node binary").groupBy("element")
+    holders = holders.agg(F.sum("count").alias("count"), F.min("node").alias("node"))
     private = holders.where(F.col("count") == 1).groupBy("node").agg(F.count("*").alias("private"))
 
-    excess = 2 * F.col("private") + F.col("easiest") - F.col("size") - F.col("slack")
-    loner = F.col("crowded") & F.coalesce(excess > _ROUNDING, F.lit(False))
-    rest = members.join(private, "node", "left").where(~loner)
-    return scratch_table(rest.select("node", "bucket"))
+    bucket, size, slack = F.explode("buckets"), F.col("sketch.size"), F.col("sketch.slack")
+    buckets = candidates.withColumn("bucket", bucket).groupBy("bucket")
+    buckets = buckets.agg(
+        F.max(F.struct("reach", "node")).alias("anchor"),
+        F.when(F.count("*") > CROWD_SIZE, F.min(size - slack)).alias("easiest"),
+    )
+    members = candidates.join(private, "node", "left").select(
+        "node", (2 * F.col("private") - size - slack).alias("excess"), bucket.alias("bucket")
+    )
+    loner = F.coalesce(F.col("excess") + F.col("easiest") > _ROUNDING, F.lit(False))
+    members = members.join(columns.splittable(buckets), "bucket")
+    return members.where(~loner).select("node", "bucket", "anchor")
 
 
 def _near_pairs(members: DataFrame, candidates: DataFrame, pairs_per_node: int) -> DataFrame:
@@ -164,7 +156,8 @@ def _near_pairs(members: DataFrame, candidates: DataFrame, pairs_per_node: int)
     largest class gets blocks of its own, which need not meet each other.
     """
     sizes = members.groupBy("bucket", "label").count().groupBy("bucket")
-    sizes = sizes.agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("main"))
+    largest = F.max(F.struct("count", "label"))
+    sizes = sizes.agg(F.sum("count").alias("total"), largest.alias("main"))
     total, main = F.col("total"), F.col("main.count")
     layout = sizes.where(total > main).select(
         "bucket",
@@ -177,7 +170,7 @@ def _near_pairs(members: DataFrame, candidates: DataFrame, pairs_per_node: int)
     block = F.when(in_main, blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, blocks))
     partners = F.when(in_main, blocks).otherwise(blocks + main_blocks)
     tiles = (
-        members.join(scratch_table(layout), "bucket")
+        members.join(columns.splittable(layout), "bucket")
         .join(candidates.select("node", "sketch"), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
@@ -191,16 +184,25 @@ def _near_pairs(members: DataFrame, candidates: DataFrame, pairs_per_node: int)
     compare = partial(_compare_sketches, pairs_per_node)
     pairs = tiles.mapInArrow(compare, "bucket bigint, left binary, right binary, more boolean")
     ordered = {"left": F.least("left", "right"), "right": F.greatest("left", "right")}
-    return scratch_table(pairs.withColumns(ordered))
+    return pairs.withColumns(ordered)
 
 
 def _sketch_texts(elements: Elements, texts: pa.Array) -> pa.Array:
     return sketch_sets(*elements(texts))
 
 
-def _list_elements(elements: Elements, texts: pa.Array) -> pa.Array:
-    sets, _ = elements(texts)
-    return list_array(sets.offsets, sets.elements.view(np.int64))
+def _count_holders(
+    elements: Elements, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each element of a slice, how many nodes have it, and one of them."""
+    for batch in batches:
+        for rows in slices(batch["text"], 4 * columns.SLICE_BYTES):
+            sets, _ = elements(batch["text"][rows])
+            distinct, first, _, counts = np.unique_all(sets.elements)
+            holders = batch["node"][rows].take(sets.owners()[first])
+            yield pa.record_batch(
+                {"element": distinct.view(np.int64), "count": counts, "node": holders}
+            )
 
 
 def _compare_sketches(

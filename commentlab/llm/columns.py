@@ -57,6 +57,14 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to its rows, in which Spark can split the hot keys.
+
+    Spark does so only if both sides are freshly shuffled.
+    """
+    return per_key.hint("rebalance")
+
+
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add, as column ``name``, the ``finding`` made for a ``doc_id`` and ``digest``, or null.
 

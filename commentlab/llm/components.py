@@ -1,43 +1,65 @@
 """Connected components of a graph of any size, by randomised contraction."""
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.sources.files import scratch_table
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of the links (``left``, ``right``) a ``label``: one node of its component.
+    """Give every ``node`` of the links (``left``, ``right``) a ``label``: a node of its component.
 
-    In each step every node adopts the name of the neighbour that comes first in a fresh random
-    order, and links within one name vanish. That shrinks any graph, long chains too, by a constant
-    factor. Neighbours are only ever aggregated, so a node with millions of them costs no more than
-    its links. Each step is stored in the shared folder, where it outlives any executor.
+    In each step every node adopts the name that comes first nearby in a fresh random order, and
+    links within one name vanish. That dissolves a star at once and shrinks any graph, long chains
+    too, by a constant factor. Neighbours are only ever aggregated, so a node with millions of them
+    makes no hot task. The last ``LINKS_PER_TASK`` links are contracted within a task. Each step is
+    stored in the shared folder, where it outlives any executor.
     """
-    renamings = []
-    for step in count():
-        ends = links.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
-        first = F.least(*(_ranked(side, step) for side in ("left", "right")))
-        names = scratch_table(ends.groupBy("node").agg(F.min(first)["node"].alias("label")))
-        renamings.append(names)
+    links, renamings = scratch_table(links), []
+    while links.count() > LINKS_PER_TASK:
+        renamings.append(scratch_table(_names(links, step=len(renamings))))
         for side in ("left", "right"):
-            links = _renamed(links, side, names)
+            links = _renamed(links, side, renamings[-1])
         links = scratch_table(links.where(F.col("left") != F.col("right")).distinct())
-        if links.isEmpty():
-            break
-    labels = renamings.pop()
+    labels = links.coalesce(1).mapInArrow(_contract_all, links.toDF("node", "label").schema)
     for names in reversed(renamings):
         labels = _renamed(names, "label", labels)
-    return scratch_table(labels) if renamings else labels
+    return scratch_table(labels)
+
+
+def _names(links: DataFrame, step: int) -> DataFrame:
+    """For each node, the first of itself, its first neighbour and that one's first neighbour."""
 
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
 
-def _ranked(side: str, step: int):
-    return F.struct(F.xxhash64(side, F.lit(step)).alias("rank"), F.col(side).alias("node"))
+    both_ways = links.union(links.select("right", "left")).toDF("node", "other")
+    firsts = both_ways.groupBy("node").agg(F.min(ranked("other"))["node"].alias("label"))
+    firsts = scratch_table(firsts)
+    nearby = _renamed(firsts.withColumn("beyond", F.col("label")), "beyond", firsts)
+    return nearby.select("node", F.least(*map(ranked, nearby.columns))["node"].alias("label"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     names = names.select(F.col("node").alias(column), F.col("label").alias("new"))
     renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("new", column))
     return renamed.select(*rows.columns)
+
+
+def _contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
+    pairs, roots = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+    yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(roots)})
