@@ -3,20 +3,28 @@
 import pytest
 
 from commentlab.llm import queries, queries_sql
+from tests.llm.support import prose, sha256
 from tests.support import assert_same_rows, duckdb_query
 
-STATED = [
-    "benchmark_contamination",
-    "source_mix",
-    "license_report",
-    "personal_data_report",
-    "repeated_passages",
-]
+STATED = {
+    "benchmark_contamination": queries_sql.BENCHMARK_CONTAMINATION,
+    "source_mix": queries_sql.SOURCE_MIX,
+    "license_report": queries_sql.LICENSE_REPORT,
+    "personal_data_report": queries_sql.PERSONAL_DATA_REPORT,
+    "repeated_passages": queries_sql.REPEATED_PASSAGES,
+}
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_corpus"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    columns, rows = duckdb_query(data_dir, getattr(queries_sql, name.upper()))
+    columns, rows = duckdb_query(data_dir, STATED[name])
     assert_same_rows(getattr(queries, name)(spark, data_dir).select(columns), rows)
+
+
+def test_spans_are_listed_by_kind_in_code_points(spark, odd_corpus):
+    row = queries.personal_data_report(spark, odd_corpus).where("doc_id = 197").first()
+    at = len(prose("e"))
+    listed = f"email:{at + 3}:{at + 25},ip:{at + 27}:{at + 36},phone:{at + 51}:{at + 68}"
+    assert (row.spans, row.base_sha256) == (listed, sha256(listed))
