@@ -81,7 +81,7 @@ class PostStore:
     ):
         schema = f"{SCHEMAS[table]}, action string, merge bigint"
         self.versions = NewestVersions(spark, f"{path}/versions", schema)
-        self.rejected = StoredTable(spark, f"{path}/rejected")
+        self._rejected = StoredTable(spark, f"{path}/rejected")
         self._fields = column_names(table)
         self._parse = parse
 
@@ -99,6 +99,10 @@ class PostStore:
         """One row per post."""
         return self.versions.read().select(self._fields)
 
+    def rejected_lines(self) -> DataFrame:
+        """Every line that a merge has set aside, once however often its dump was merged."""
+        return self._rejected.read().distinct()
+
     def merge(self, lines: DataFrame) -> MergeResult:
         """Upsert a dump, given as rows of ``line_id`` and ``line``.
 
@@ -116,7 +120,7 @@ class PostStore:
             changes = self.versions.changes(usable, number, tie_break=["line_id"])
             action = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
             self.versions.commit(_stamped(changes, action, number), number)
-            rejected = self.rejected.append(records.where(~mergeable).select(lines.columns), number)
+            rejected = self._rejected.append(records.where(~mergeable).select(lines.columns), number)
         action = F.when(F.col("merge") == number, F.col("action")).otherwise("unchanged")
         return MergeResult(self.versions.read().select(*fields, action.alias("action")), rejected)
 
