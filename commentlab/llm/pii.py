@@ -1,15 +1,15 @@
 """Finding and redacting personal data, by rules and by the contexts that the rules' finds reveal.
 
 One pass lists each text's *mentions*: the matches of the fixed rules, and whatever else looks like
-an identifier. The words just before and after a mention are its *patterns*. The rules' matches seed
-a bootstrap over all mentions, whose trusted patterns then mark identifiers that no rule knows, such
-as a local phone number after "call me on". Only the mentions are shuffled, as hashes.
+an identifier. A mention's *patterns* are the words just before and after it, and its own form. The
+rules' matches and any entities that the caller knows seed a bootstrap over all mentions. Its trusted
+patterns then mark what the rules miss, such as a local phone number after "call me on", or a card
+number that runs on from another number. Only the mentions are shuffled, as hashes.
 """
 
 import re
-from bisect import bisect_right
+import string
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,16 @@ from commentlab.llm.pii_bootstrap import Bootstrap, discover
 from commentlab.llm.pii_rules import Span, rule_spans
 from commentlab.sources.files import scratch_table
 
-# An identifier has a digit or an at sign and six characters or more. Digit groups hold together.
+# An identifier has a digit or an at sign and six characters or more. Short groups of digits and an
+# area code in brackets hold together; a long run of digits is a number of its own.
 _CLUES = b"0123456789@"
+_AREA_CODE = r"\([0-9]{1,5}\)[ -]?(?=[0-9])"
+_GROUP_GAP = r"(?<![0-9]{9}) (?=[0-9]{2,8}(?![0-9]))"
 _IDENTIFIER = re.compile(
-    r"(?<![\w.+@/-])(?=[\w.+/-]*?[0-9@])[\w+@](?:[.+/-]*+[\w@]|(?<=[0-9]) (?=[0-9]{2}))*+"
+    rf"(?<![\w.+@/-])(?:{_AREA_CODE})?(?=[\w.+/-]*?[0-9@])[\w+@]"
+    rf"(?:[.+/-]*+[\w@]|(?<=[0-9])(?: ?{_AREA_CODE}|{_GROUP_GAP}))*+"
 )
+_CHARACTER_CLASSES = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 52)
 _MIN_IDENTIFIER_CHARS = 6
 _CONTEXT_WORD = re.compile(r"\w+")
 _CONTEXT_CHARS = 80
@@ -37,9 +42,14 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _MENTION = pa.struct([*_SPAN, ("instance", pa.int64()), ("patterns", pa.list_(pa.int64()))])
 
 
-def find_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, rule: Bootstrap = Bootstrap(), entities: DataFrame | None = None
+) -> DataFrame:
     """For every row: ``doc_id``, ``rule_spans`` and ``learned_spans``.
 
+    ``entities`` (``text``, ``kind``) are further seeds, such as a few staff numbers, and may bring
+    new kinds. Their case is ignored, and so is a row with a null.
+
     A span is a ``kind`` with a ``start`` and an exclusive ``end`` in code points. Learned spans are
     sorted by start and never overlap those of the rules. A null or empty text has two empty lists.
     Rows with a null or repeated id get the spans of their own text. Without seeds, nothing is
@@ -50,19 +60,21 @@ def find_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFr
     spans = F.transform(by_rule, lambda mention: mention.dropFields("instance", "patterns"))
     return (
         scanned.select("row", spans.alias("rule_spans"))
-        .join(_learned_spans(scanned, rule), "row", "left")
+        .join(_learned_spans(scanned, rule, entities), "row", "left")
         .select("row.doc_id", "rule_spans", F.coalesce("finding", F.array()).alias("learned_spans"))
     )
 
 
-def redact_personal_data(docs: DataFrame, rule: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, rule: Bootstrap = Bootstrap(), entities: DataFrame | None = None
+) -> DataFrame:
     """Replace each span of ``find_personal_data`` by its kind, as in ``<EMAIL>``.
 
     Overlapping spans get one mark, and what a rule matches only after that is replaced too. No row
     or column is dropped, and rows without a span, null texts among them, stay exactly as they are.
     """
     name = columns.unused_name(docs, "personal_data")
-    learned = scratch_table(_learned_spans(_scan(docs), rule).select("row.*", "finding"))
+    learned = scratch_table(_learned_spans(_scan(docs), rule, entities).select("row.*", "finding"))
     redacted = columns.over_texts(_redact, pa.string())("text", name)
     marked = columns.attach(docs, learned, name).withColumn(name, redacted)
     return columns.with_rewritten_text(marked, F.col(name)).drop(name)
@@ -74,10 +86,13 @@ def _scan(docs: DataFrame) -> DataFrame:
     return scratch_table(docs.select(row.alias("row"), mentions.alias("mentions")))
 
 
-def _learned_spans(scanned: DataFrame, rule: Bootstrap) -> DataFrame:
+def _learned_spans(scanned: DataFrame, rule: Bootstrap, entities: DataFrame | None) -> DataFrame:
     mentions = scanned.select("row", F.inline("mentions"))
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     seeds = mentions.where(F.col("kind").isNotNull()).select("instance", "kind")
+    if entities is not None:
+        instance = columns.over_texts(_list_instances, pa.int64())("text")
+        seeds = seeds.union(entities.select("text", "kind").dropna().select(instance, "kind"))
     known = discover(scratch_table(edges), seeds, rule)
     learned = mentions.where(F.col("kind").isNull()).drop("kind").join(known, "instance")
     spans = F.collect_set(F.struct("kind", "start", "end"))
@@ -90,12 +105,16 @@ def _list_mentions(texts: pa.Array) -> pa.Array:
     for number, text in _texts_with_clues(texts):
         spans = rule_spans(text)
         found[number] = [
-            (kind, start, end, _hash(text[start:end].lower()), _patterns(text, start, end))
+            (kind, start, end, _instance(text[start:end]), _patterns(text, start, end))
             for kind, start, end in [*spans, *_other_identifiers(text, spans)]
         ]
     return pa.array(found, pa.list_(_MENTION))
 
 
+def _list_instances(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_instance, decoded(texts)), pa.int64())
+
+
 def _texts_with_clues(texts: pa.Array) -> Iterator[tuple[int, str]]:
     """No other text can hold a mention, so no other is decoded."""
     offsets, data = raw_bytes(texts)
@@ -106,25 +125,37 @@ def _texts_with_clues(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def _other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[None, int, int]]:
-    taken = sorted((start, end) for _, start, end in spans)
-    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
-    for match in _IDENTIFIER.finditer(text):
-        start, end = match.span()
-        if end - start >= _MIN_IDENTIFIER_CHARS and reach[bisect_right(starts, end - 1)] <= start:
-            yield None, start, end
+    """The identifiers in the gaps between the rules' spans."""
+    done = 0
+    for start, end in [*sorted(span[1:] for span in spans), (len(text), len(text))]:
+        for match in _IDENTIFIER.finditer(text, done, start):
+            if len(match[0]) >= _MIN_IDENTIFIER_CHARS:
+                yield None, *match.span()
+        done = max(done, end)
 
 
 def _patterns(text: str, start: int, end: int) -> list[int]:
-    """Up to three words before the slot, as many after it, and one on each side."""
+    """Up to three words before the slot, as many after it, one on each side, and its form."""
     before = _CONTEXT_WORD.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
     after = _CONTEXT_WORD.findall(text[end : end + _CONTEXT_CHARS].lower())
     lengths = range(1, _CONTEXT_WORDS + 1)
     contexts = [([*before[-length:], "*"], ["*", *after[:length]]) for length in lengths]
     patterns = {" ".join(words) for both in contexts for words in both}
     patterns.add(" ".join([*before[-1:], "*", *after[:1]]))
+    patterns.add(_form(text[start:end]))
     return sorted(map(_hash, patterns - {"*"}))
 
 
+def _form(mention: str) -> str:
+    """Its character classes and the checks it passes, so no card vouches for just any 16 digits."""
+    passed = [kind for kind, start, end in rule_spans(mention) if end - start == len(mention)]
+    return f"{mention.translate(_CHARACTER_CLASSES)} {passed}"
+
+
+def _instance(mention: str) -> int:
+    return _hash(mention.lower())
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) - 2**63
 

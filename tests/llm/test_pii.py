@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from commentlab.llm.pii import find_personal_data, redact_personal_data
 from commentlab.llm.pii_bootstrap import Bootstrap
 from commentlab.llm.pii_rules import rule_spans
+from commentlab.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -23,6 +24,14 @@ def passes_luhn(number):
     return sum(product // 10 + product % 10 for product in products) % 10 == 0
 
 
+def learned_from(texts, found):
+    return {
+        (span.kind, texts[row.doc_id][span.start : span.end])
+        for row in found.collect()
+        for span in row.learned_spans
+    }
+
+
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda _: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
@@ -61,14 +70,32 @@ def test_the_rules_take_linear_time(piece):
 
 @pytest.mark.parametrize("iterations, last", [(1, 49), (3, 50)])
 def test_each_iteration_reaches_one_pattern_further(spark, iterations, last):
-    found = find_personal_data(documents(spark, CHAIN), Bootstrap(iterations)).collect()
-    learned = {
-        (span.kind, CHAIN[row.doc_id][span.start : span.end])
-        for row in found
-        for span in row.learned_spans
-    }
-    assert learned == {("phone", f"555-01{number}") for number in range(40, last + 1)}
-    assert sum(len(row.rule_spans) for row in found) == 30
+    found = find_personal_data(documents(spark, CHAIN), Bootstrap(iterations))
+    assert learned_from(CHAIN, found) == {("phone", f"555-01{n}") for n in range(40, last + 1)}
+    assert sum(len(row.rule_spans) for row in found.collect()) == 30
+
+
+def test_a_trusted_form_finds_numbers_that_run_together_but_no_lookalikes(spark):
+    numbers = [str(number) for number in range(4111111111111000, 4111111111111200)]
+    card, *cards = filter(passes_luhn, numbers)
+    no_card, phone = next(n for n in numbers if not passes_luhn(n)), "+1 (202) 555-0199"
+    seeds = [*cards, *(f"+1 (202) 555-01{n} or 192.0.2.1{n}" for n in range(10, 30))]
+    hidden = [f"{no_card} {card}", f"{phone} {no_card}", f"{phone} 192.0.2.200"]
+    mentions = [*seeds, *hidden, no_card, "392.0.2.110"]
+    texts = [f"{prose(n, 3)} {text} {prose(-n, 3)}" for n, text in enumerate(mentions, 1)]
+    found = find_personal_data(documents(spark, texts))
+    assert learned_from(texts, found) == {("card", card), ("phone", phone)}
+    assert found.where("size(learned_spans) = 1").count() == len(hidden)
+
+
+def test_given_entities_seed_a_kind_of_their_own(spark):
+    texts = [f"{prose(n, 3)} staff number EMP-{n} {prose(-n, 3)}" for n in range(100, 125)]
+    texts += ["see order 2024-200"]
+    known = [(f"emp-{n}", "staff") for n in (100, *range(100, 120))]
+    known += [(None, "staff"), ("", "staff"), ("2024-200", None)]
+    entities = small_table(spark, known, "text string, kind string")
+    redacted = redact_personal_data(documents(spark, texts), entities=entities)
+    assert_same_rows(redacted, enumerate(re.sub("EMP-...", "<STAFF>", text) for text in texts))
 
 
 def test_odd_rows_get_their_own_spans_and_copies_vouch_only_once(spark):
