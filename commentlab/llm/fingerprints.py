@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from commentlab.functions.binding import bind
 from commentlab.llm import banded_join, columns
 from commentlab.llm.arrays import decoded, offsets_of, scramble, unfold
+from commentlab.llm.edit_distance import distance_within
 from commentlab.llm.edit_embedding import EditEmbedding
 from commentlab.llm.parity_sketch import Multisets
 
@@ -25,7 +26,6 @@ BAND_DIGITS = 12
 _SLICE_BYTES = 2**24
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _GRAM_CHARS = 3
-_FEW_EDITS = 32
 
 
 @dataclass(frozen=True)
@@ -44,16 +44,8 @@ class Fingerprinter:
 
     def edit_distance(self, left: Column, right: Column) -> Column:
         """The exact distance of two texts in code points if they are near copies, else null."""
-        left, right = columns.text_or_empty(left), columns.text_or_empty(right)
-        allowed = (self.max_edit_share * F.greatest(F.length(left), F.length(right))).cast("int")
-
-        def within(limit: Column) -> Column:
-            distance = F.call_function("levenshtein", left, right, limit)
-            return bind(distance, lambda found: F.nullif(found, F.lit(-1)))
-
-        # The cost is the length times the limit, so the cheap answers come first.
-        few = F.least(allowed, F.lit(_FEW_EDITS))
-        return F.coalesce(F.when(left == right, 0), within(few), within(allowed))
+        verify = columns.over_texts(partial(_verify_pairs, self.max_edit_share), pa.int32())
+        return verify(left, right)
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``.
@@ -89,6 +81,14 @@ def _walk_texts(walks: int, samples: int, seed: int, texts: pa.Array) -> pa.Arra
     return pa.array([row.tobytes() for row in digits], pa.string())
 
 
+def _verify_pairs(max_edit_share: float, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    distances = [
+        distance_within(left, right, int(max_edit_share * max(len(left), len(right))))
+        for left, right in zip(decoded(lefts), decoded(rights))
+    ]
+    return pa.array(distances, pa.int32())
+
+
 def _bands(fingerprint: Column) -> Column:
     digits = F.regexp_extract_all(fingerprint, F.lit(f".{{{BAND_DIGITS}}}"), 0)
     return F.transform(digits, lambda band: F.conv(band, 16, 10).cast("bigint"))

@@ -1,19 +1,25 @@
 """The edit embedding, and its classes against exact edit distances."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from commentlab.llm.edit_distance import distance_within
 from commentlab.llm.edit_embedding import EditEmbedding
 from commentlab.llm.fingerprints import Fingerprinter, likeness
 from commentlab.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, least_connected, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
+SHORT_TEXTS = st.lists(st.sampled_from([*"ab😂\x00", "a" * 17, "ab" * 9]), max_size=8).map("".join)
+
 
 def edited(seed, text, edits):
     draw = random.Random(seed)
@@ -82,6 +88,31 @@ def test_likeness_is_the_share_of_equal_digits(spark):
         assert share == pytest.approx(sum(map(str.__eq__, left, right)) / len(left))
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(SHORT_TEXTS, SHORT_TEXTS)
+def test_a_distance_is_exact_up_to_its_limit(left, right):
+    exact = int(edit_distance(left, right))
+    assert distance_within(left, right, exact) == distance_within(left, right, 200) == exact
+    assert not exact or distance_within(left, right, exact - 1) is None
+
+
+def test_very_long_texts_are_verified_in_about_linear_time():
+    text, other = prose(1, 300_000), prose(2, 150_000)
+    limit, started = len(text) // 50, time.process_time()
+    assert distance_within(text, text.replace(" ", "😂", 150) + "é" * 50, limit) == 200
+    assert distance_within(text, text[: -len(other)] + other, limit) is None
+    assert time.process_time() - started < 10
+
+
+def test_only_near_copies_have_a_distance_and_null_is_empty(spark):
+    text = prose(1, 100)
+    pairs = [(None, "", 0), ("", None, 0), ("a", None, None), (text, f"é{text}😂", 2)]
+    pairs += [(text, prose(2, 100), None)]
+    rows = small_table(spark, pairs, "a string, b string, distance int")
+    distance = Fingerprinter().edit_distance(F.col("a"), F.col("b"))
+    assert_same_rows(rows.withColumn("distance", distance), pairs)
+
+
 def test_classes_are_those_of_exact_edit_distances(spark):
     bases = [prose(seed, 40 + 10 * seed) for seed in range(8)]
     texts = [edited(edits, base, edits) for base in bases for edits in (0, 0, 1, 2, 3, 25)]
