@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from commentlab.sources.jvm import input_bytes
 
-# Smaller keys are broadcast by Spark itself, and larger ones would fill the Bloom filter up.
+# Smaller keys are broadcast by Spark itself. Larger ones are counted, as they may not fit.
 BLOOM_KEY_BYTES = range(10 * 1024**2, 512 * 1024**2)
 BLOOM_WORDS = 2**21
 
 _BITS_PER_KEY = 3
+# A filter that is this full still drops half of the other rows.
+_MAX_KEYS_PER_WORD = 32
 _MIN_SIZE_RATIO = 10
 
 
@@ -22,7 +24,9 @@ def might_match(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     scan. It is a table of at most ``BLOOM_WORDS`` 64-bit words, whatever the number of keys.
     """
     key_bytes = input_bytes(keys)
-    if key_bytes not in BLOOM_KEY_BYTES or input_bytes(rows) < _MIN_SIZE_RATIO * key_bytes:
+    if key_bytes < BLOOM_KEY_BYTES.start or input_bytes(rows) < _MIN_SIZE_RATIO * key_bytes:
+        return rows
+    if key_bytes not in BLOOM_KEY_BYTES and _would_fill_filter(keys):
         return rows
     word, bits = _bloom_slot(*keys.columns)
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -37,6 +41,12 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return nearby.join(keys.distinct(), keys.columns, "left_semi")
 
 
+def _would_fill_filter(keys: DataFrame) -> bool:
+    """Only distinct keys take room, however wide their rows are and however often they repeat."""
+    distinct = keys.agg(F.approx_count_distinct(*keys.columns)).first()[0]
+    return distinct > _MAX_KEYS_PER_WORD * BLOOM_WORDS
+
+
 def _bloom_slot(key: str) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and the bits it sets there."""
     bits = [

@@ -62,6 +62,18 @@ def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, monkeypatch, wo
     assert attach_labels(labels, comments).count() == 1_000
 
 
+@pytest.mark.parametrize("distinct, filtered", [(100, True), (10_000, False)])
+def test_large_labels_get_a_filter_if_their_distinct_keys_fit(
+    spark, monkeypatch, distinct, filtered
+):
+    monkeypatch.setattr(lookup, "BLOOM_KEY_BYTES", range(1))
+    monkeypatch.setattr(lookup, "BLOOM_WORDS", 200)
+    comments = spark.range(200_000).select(F.col("id").cast("string"))
+    labels = spark.range(10_000).select((F.col("id") % distinct).cast("string").alias("input_id"))
+    assert (lookup.might_match(comments, "id", labels).count() < 1_000) == filtered
+    assert attach_labels(labels, comments).count() == 10_000
+
+
 @pytest.mark.parametrize(
     "query, sql", [(roc_curve, ROC_CURVE), (label_balance, LABEL_BALANCE)], ids=["curve", "balance"]
 )
