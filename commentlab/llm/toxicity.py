@@ -76,7 +76,7 @@ def train_toxicity(
     n_all, n_labelled, n_toxic = judged.agg(
         F.count("*"), F.count("toxic"), F.count_if("toxic")
     ).first()
-    prior = training.prior or (n_toxic + 0.5) / (n_labelled + 1)
+    prior = (n_toxic + 0.5) / (n_labelled + 1) if training.prior is None else training.prior
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
     untrained = ToxicityModel(np.empty(0, np.uint64), np.empty(0), min(_log_odds(prior), 0))

@@ -72,6 +72,12 @@ def test_without_anything_to_learn_from_nothing_is_rejected(spark, texts, labels
     assert drop_toxic(docs, model, 0.7).count() == len(texts)
 
 
+@pytest.mark.parametrize("prior", [0.0, 1.0])
+def test_a_prior_without_room_for_both_classes_is_refused(spark, prior):
+    with pytest.raises(ValueError, match="prior"):
+        train_toxicity(documents(spark, ["a"]), labels_of(spark, []), Training(prior=prior))
+
+
 def test_held_out_documents_are_ranked_and_flagged_well(spark, medium_tables):
     labels = read_table(spark, medium_tables, "labels")
     rows = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id").toPandas()
