@@ -5,7 +5,7 @@ A fingerprint is one hexadecimal digit for each sampled output of a few random w
 verified by their exact edit distance.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,12 +30,17 @@ _GRAM_CHARS = 3
 
 @dataclass(frozen=True)
 class Fingerprinter:
-    """Texts are near copies if they are at most ``max_edit_share`` of the longer one apart."""
+    """Texts are near copies if they are at most ``max_edit_share`` of the longer one apart.
+
+    Two walks that an edit has parted may stay apart for long, so bands miss more pairs the more
+    edits lie between them. ``classes`` takes ``join_walks``, more than a stored fingerprint holds.
+    """
 
     walks: int = 4
     bands_per_walk: int = 8
     max_edit_share: float = 0.02
     seed: int = 0
+    join_walks: int = 16
 
     def fingerprint(self, text: Column | str) -> Column:
         """A string of fixed length that depends on the text alone. Null counts as empty."""
@@ -53,8 +58,9 @@ class Fingerprinter:
         A class is all that is connected by verified links. Null and empty texts are copies of each
         other, as are repeated rows. A null id comes last.
         """
+        wide = replace(self, walks=self.join_walks)
         measure = banded_join.Measure(
-            buckets=lambda text: band_keys(self.fingerprint(text)),
+            buckets=lambda text: band_keys(wide.fingerprint(text)),
             confirms=lambda left, right: self.edit_distance(left, right).isNotNull(),
             elements=partial(_numbered_grams, self.max_edit_share),
         )

@@ -129,3 +129,12 @@ def test_classes_are_those_of_exact_edit_distances(spark):
 
 def test_an_empty_table_has_no_fingerprints(spark):
     assert documents(spark, []).select(Fingerprinter().fingerprint("text")).collect() == []
+
+
+def test_the_join_finds_nine_in_ten_copies_with_scattered_deletions(spark):
+    originals = [prose(number, 200) for number in range(100)]
+    copies = ["".join(c for place, c in enumerate(text, 1) if place % 100) for text in originals]
+    classes = Fingerprinter().classes(documents(spark, originals + copies))
+    linked = classes.where("class_id <> doc_id").collect()
+    assert len(linked) >= 90
+    assert all(row.class_id == row.doc_id - len(originals) for row in linked)
