@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -73,6 +74,22 @@ def rows_scanned(frame):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds Spark's figures for the stages of a block, once that block has ended."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages += map(store.lastStageAttempt, numbers)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
