@@ -1,25 +1,27 @@
 """Replaying labeling month by month, to see how classifiers would have done when they were new."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from commentlab.functions.counting import sum_if
 from commentlab.functions.labels import INVALID, POLARITIES, label_class
 from commentlab.functions.times import utc_day, utc_month
-from commentlab.operators.corpus import TERMS, with_terms
+from commentlab.operators.corpus import COPIES, TERMS, with_terms
 from commentlab.operators.examples import tasks_for
-from commentlab.operators.features import vectorized_set
+from commentlab.operators.features import FEATURES, vectorized_set
 from commentlab.operators.fitting import Trial, fit_all
 from commentlab.operators.lookup import might_match
-from commentlab.operators.partitioning import rebalance
+from commentlab.operators.partitioning import in_portions
 from commentlab.operators.term_counts import count_terms
-from commentlab.operators.vocabulary import VocabularyRule
+from commentlab.operators.vocabulary import Vocabulary, VocabularyRule
 from commentlab.sources.files import scratch_table
 from commentlab.sources.tables import small_table
 
-# Each month has a vector column of its own, so only so many are fitted together.
+# Each month can add terms to the shared vectors, so only so many are fitted together.
 MONTHS_AT_ONCE = 12
 
 _SCHEMA = (
@@ -36,13 +38,13 @@ def backtest(
     Each month learns its own vocabulary from its training examples, and a comment is read as it was
     first fetched, so nothing later leaks in. ``test_auc`` is null without a vocabulary or a class.
     """
-    examples = with_terms(scratch_table(_examples(judgements, comments)))
-    counts = scratch_table(count_terms(examples, F.col(TERMS), ["month"]))
-    is_new, judged = F.col("month") == F.col("first_month"), F.col("label_class")
+    examples = scratch_table(_examples(judgements, comments))
+    counts = scratch_table(_monthly_counts(examples, rule))
+    is_new, tally = F.col("month") == F.col("first_month"), F.col("tally")
     months = examples.groupBy("month", "judged_month").agg(
-        F.count("*").alias("examples"),
-        F.count_if(is_new).alias("test_rows"),
-        *[F.count_if(is_new & (judged == polarity)).alias(polarity) for polarity in POLARITIES],
+        F.sum(COPIES).alias("examples"),
+        sum_if(is_new, COPIES).alias("test_rows"),
+        *[sum_if(is_new, tally[polarity]).alias(polarity) for polarity in POLARITIES],
     )
     months, rows, train_rows = sorted(months.collect()), [], 0
     outcomes = (
@@ -60,7 +62,11 @@ def backtest(
 
 
 def _examples(judgements: DataFrame, comments: DataFrame) -> DataFrame:
-    """One row per valid judgement of a known comment. Months are numbered by their first day."""
+    """One row per known comment and month, so that a text is not read anew for each judgement.
+
+    ``tally`` counts the valid judgements by class and ``copies`` all of them. Months are numbered
+    by their first day.
+    """
     when = F.col("judged_utc")
     valid = judgements.select(
         "judgement_id",
@@ -70,11 +76,22 @@ def _examples(judgements: DataFrame, comments: DataFrame) -> DataFrame:
         utc_month(when).alias("judged_month"),
     )
     valid = valid.where(F.col("id").isNotNull() & (F.col("label_class") != INVALID)).distinct()
-    starts = valid.groupBy("id").agg(F.min("month").alias("first_month"))
-    fetches = might_match(comments, "id", judgements.select("input_id")).join(starts, "id")
+    key = ("id", "month", "judged_month")
+    by_class = valid.groupBy(*key, "label_class").count()
+    tally = F.map_from_entries(F.collect_list(F.struct("label_class", "count"))).alias("tally")
+    tallied = scratch_table(by_class.groupBy(*key).agg(tally, F.sum("count").alias(COPIES)))
+    starts = tallied.groupBy("id").agg(F.min("month").alias("first_month"))
+    fetches = might_match(comments, "id", tallied.select("id")).join(starts, "id")
     first_body = F.min_by("body", "retrieved_on").alias("body")
     bodies = fetches.groupBy("id", "first_month").agg(first_body)
-    return rebalance(valid.join(scratch_table(bodies), "id").drop("judgement_id"))
+    return tallied.join(scratch_table(bodies), "id")
+
+
+def _monthly_counts(examples: DataFrame, rule: VocabularyRule) -> DataFrame:
+    """Term counts by month. A term too rare in all months together is in no month's vocabulary."""
+    counts = count_terms(with_terms(in_portions(examples)), F.col(TERMS), ["month"], F.col(COPIES))
+    overall = counts.withColumn("overall", F.sum("doc_freq").over(Window.partitionBy("term")))
+    return overall.where(F.col("overall") >= rule.min_rows).drop("overall")
 
 
 def _fit_months(
@@ -82,19 +99,28 @@ def _fit_months(
 ) -> Iterator[tuple[int, list[float | None]]]:
     """For each month, the size of its vocabulary and each polarity's test AUC."""
     totals = [F.sum(name).alias(name) for name in ("doc_freq", "term_freq")]
-    vocabularies, trials = {}, []
-    for month in months:
-        earlier = F.col("month") < month.month
-        if vocabulary := rule.choose(counts.where(earlier).groupBy("term").agg(*totals)):
-            vocabularies[_features(month)] = vocabulary
-            new = (F.col("month") == month.month) & (F.col("first_month") == month.month)
-            trials += [Trial(task, earlier, new, features=_features(month)) for task in tasks_for()]
-    training = vectorized_set(examples, vocabularies)
-    fits = fit_all(training, trials)
-    areas = {(fit.trial.features, fit.task.polarity): fit.test.auc for fit in fits}
-    for name in map(_features, months):
-        yield len(vocabularies.get(name, ())), [areas.get((name, side)) for side in POLARITIES]
-
-
-def _features(month: Row) -> str:
-    return f"features_{month.judged_month}"
+    vocabularies = {
+        month: rule.choose(counts.where(F.col("month") < month).groupBy("term").agg(*totals))
+        for month in (row.month for row in months)
+    }
+    areas = _test_areas(examples, {month: own for month, own in vocabularies.items() if own})
+    for month, vocabulary in vocabularies.items():
+        yield len(vocabulary), [areas.get((month, polarity)) for polarity in POLARITIES]
+
+
+def _test_areas(
+    examples: DataFrame, vocabularies: dict[int, Vocabulary]
+) -> dict[tuple[int, str], float | None]:
+    """The AUC by month and polarity. All share vectors and passes; each sees only its own terms."""
+    if not vocabularies:
+        return {}
+    terms = tuple(dict.fromkeys(chain.from_iterable(own.terms for own in vocabularies.values())))
+    trials = {}
+    for month, vocabulary in vocabularies.items():
+        known = set(vocabulary.terms)
+        mask = np.array([term in known for term in terms])
+        new = (F.col("month") == month) & (F.col("first_month") == month)
+        for task in tasks_for():
+            trials[month, task.polarity] = Trial(task, F.col("month") < month, new, mask=mask)
+    training = vectorized_set(in_portions(examples.drop(COPIES)), {FEATURES: Vocabulary(terms)})
+    return {key: fit.test.auc for key, fit in zip(trials, fit_all(training, list(trials.values())))}
