@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.operators.corpus import TERMS, labeled_corpus
+from commentlab.operators.lookup import bloom_filtered
 from commentlab.operators.partitioning import cached
 from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.stored import StoredTable
@@ -55,8 +56,12 @@ class GrowingCorpus:
         comments = comments.select(column_names("comments")).where(F.col("id").isNotNull())
         labeled = self.comments.near(labels.select("input_id"), before=delivery)
         waiting = self.labels.near(comments.select("id"), before=delivery)
-        pairs = labeled_corpus(labels, labeled.union(comments))
-        pairs = pairs.union(labeled_corpus(waiting, comments))
+        pairs = _pairs(labels, labeled.union(comments)).union(_pairs(waiting, comments))
         self.labels.accumulate(labels, delivery)
         self.comments.accumulate(comments, delivery)
         self.pairs.append(pairs.withColumn("delivery", F.lit(delivery).cast("bigint")), delivery)
+
+
+def _pairs(labels: DataFrame, comments: DataFrame) -> DataFrame:
+    """Keep unlabeled comments out of the join, also where one batch gives both sides their size."""
+    return labeled_corpus(labels, bloom_filtered(comments, "id", labels.select("input_id")))

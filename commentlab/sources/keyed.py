@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.sources.stored import StoredTable
+from commentlab.sources.stored import COMPRESSION, StoredTable
 
 BUCKETS = 2**16
 ROW_GROUP_BYTES = 2**20
@@ -42,7 +42,7 @@ class KeyedTable(StoredTable):
     def _save(self, rows: DataFrame, path: str) -> None:
         filed = rows.withColumn(_BUCKET, _bucket(self.key)).hint("rebalance", _BUCKET)
         writer = filed.sortWithinPartitions(_BUCKET, self.key).write
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression=COMPRESSION)
 
 
 def _bucket(key: str) -> Column:

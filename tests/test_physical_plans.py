@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from commentlab.jobs.refresh import GrowingCorpus
 from commentlab.operators.corpus import labeled_corpus
 from commentlab.operators.scoring import Scorer
 from commentlab.plans.catalog import named_queries
@@ -14,7 +15,7 @@ from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.models import read_model_tables
 from commentlab.sources.tables import read_table
 from tests import sample_site
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, stages_run
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -134,3 +135,14 @@ def test_a_much_copied_text_is_split_when_models_are_joined(spark, skewed_tables
     with settings(spark, TINY_PARTITIONS):
         plan = final_plan(scorer.sentiment(read_table(spark, skewed_tables, "comments")))
     assert re.search(r"skew=true.*\n.*_digest", plan)
+
+
+def test_a_delivery_shuffles_unlabeled_comments_only_to_file_them(spark, tmp_path):
+    noise = random.Random(7)
+    comments = [sample_site.comment(f"c{n}", noise.randbytes(500).hex()) for n in range(1_000)]
+    labels = sample_site.frame(spark, "comment_labels", [sample_site.label("c1", "1")])
+    corpus = GrowingCorpus(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as run:
+        corpus.add(1, labels, sample_site.frame(spark, "comments", comments))
+    assert sum(stage.shuffleWriteBytes() for stage in run) < 1.5 * 1_000 * 1_000
+    assert [row.id for row in corpus.read().collect()] == ["c1"]
