@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlab.jobs.refresh import GrowingCorpus
+from commentlab.operators import partitioning
 from commentlab.operators.corpus import labeled_corpus
 from commentlab.operators.scoring import Scorer
+from commentlab.operators.term_counts import ngram_lists
 from commentlab.plans.catalog import named_queries
 from commentlab.sources.dumps import parse_comments
+from commentlab.sources.jvm import input_bytes
 from commentlab.sources.keyed import KeyedTable
 from commentlab.sources.models import read_model_tables
 from commentlab.sources.tables import read_table
@@ -146,3 +149,11 @@ def test_a_delivery_shuffles_unlabeled_comments_only_to_file_them(spark, tmp_pat
         corpus.add(1, labels, sample_site.frame(spark, "comments", comments))
     assert sum(stage.shuffleWriteBytes() for stage in run) < 1.5 * 1_000 * 1_000
     assert [row.id for row in corpus.read().collect()] == ["c1"]
+
+
+@pytest.mark.parametrize("portions", [6, 12])
+def test_more_text_is_cut_into_ngrams_by_more_tasks(spark, skewed_tables, monkeypatch, portions):
+    texts = read_table(spark, skewed_tables, "comments").select("body")
+    monkeypatch.setattr(partitioning, "PORTION_BYTES", input_bytes(texts) // portions + 1)
+    per_task = dict(ngram_lists(texts).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 90_000 and max(per_task) < 1.1 * 90_000 / portions
