@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlab.functions.counting import sum_if
 from commentlab.functions.ngrams import term_set
 from commentlab.operators.corpus import COPIES
-from commentlab.operators.partitioning import cached
+from commentlab.operators.partitioning import cached, in_portions
 from commentlab.operators.vocabulary import VocabularyRule, positions
 from commentlab.sources.tables import small_table
 
@@ -17,7 +17,8 @@ _SCHEMA = "min_rows int, vocabulary_size bigint, feature_ones bigint, empty_rows
 
 def size_by_min_rows(tallied: DataFrame, choices: Sequence[int]) -> DataFrame:
     """Per choice, the terms kept, the ones in the feature table and the rows left without any."""
-    term_sets = tallied.select(COPIES, term_set(F.col("body")).alias("terms"))
+    texts = in_portions(tallied.select(COPIES, "body"))
+    term_sets = texts.select(COPIES, term_set(F.col("body")).alias("terms"))
     postings = term_sets.select(COPIES, F.explode("terms").alias("term"))
     counts = postings.groupBy("term").agg(F.sum(COPIES).alias("doc_freq"))
     doc_freq = F.col("doc_freq")

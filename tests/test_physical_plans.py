@@ -11,6 +11,7 @@ from commentlab.operators import partitioning
 from commentlab.operators.corpus import labeled_corpus
 from commentlab.operators.scoring import Scorer
 from commentlab.operators.term_counts import ngram_lists
+from commentlab.operators.vocabulary_sizing import size_by_min_rows
 from commentlab.plans.catalog import named_queries
 from commentlab.sources.dumps import parse_comments
 from commentlab.sources.jvm import input_bytes
@@ -157,3 +158,12 @@ def test_more_text_is_cut_into_ngrams_by_more_tasks(spark, skewed_tables, monkey
     monkeypatch.setattr(partitioning, "PORTION_BYTES", input_bytes(texts) // portions + 1)
     per_task = dict(ngram_lists(texts).groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(per_task) == 90_000 and max(per_task) < 1.1 * 90_000 / portions
+
+
+def test_term_sets_are_kept_in_portions(spark, skewed_tables, monkeypatch):
+    texts = read_table(spark, skewed_tables, "comments").withColumn("copies", F.lit(1))
+    monkeypatch.setattr(partitioning, "PORTION_BYTES", input_bytes(texts) // 24 + 1)
+    with stages_run(spark) as run:
+        (sizes,) = size_by_min_rows(texts, [10]).collect()
+    assert tuple(sizes) == (10, 6, 90_000, 10_000)
+    assert max(run, key=lambda stage: stage.inputBytes()).numTasks() == 24
