@@ -22,15 +22,23 @@ class GrowingCorpus:
     time apart; each reads only what lies near its own keys. ``base`` is an optional pair of label
     and comment tables that counts as delivery 0. Each pair records the ``delivery`` that completed
     it.
+
+    Base tables that stay as they are need no copy. With ``copy_base`` off, each delivery scans them
+    where they lie, so they must be passed whenever one is added.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, base: tuple[DataFrame, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        base: tuple[DataFrame, DataFrame] | None = None,
+        copy_base: bool = True,
     ):
         self.labels = KeyedTable(spark, f"{path}/labels", SCHEMAS["comment_labels"], "input_id")
         self.comments = KeyedTable(spark, f"{path}/comments", SCHEMAS["comments"], "id")
         self.pairs = StoredTable(spark, f"{path}/pairs", _PAIR_SCHEMA)
         self.base = base
+        self.copy_base = copy_base
 
     def read(self) -> DataFrame:
         """All pairs so far."""
@@ -52,16 +60,29 @@ class GrowingCorpus:
                 self._take_in(delivery, labels, comments)
 
     def _take_in(self, delivery: int, labels: DataFrame, comments: DataFrame) -> None:
-        labels = labels.select(column_names("comment_labels")).where(F.col("input_id").isNotNull())
-        comments = comments.select(column_names("comments")).where(F.col("id").isNotNull())
+        labels, comments = _with_keys(labels, comments)
         labeled = self.comments.near(labels.select("input_id"), before=delivery)
         waiting = self.labels.near(comments.select("id"), before=delivery)
+        if self.pairs.part(0) and not self.labels.part(0):
+            if not self.base:
+                raise ValueError("this corpus holds no copy of its base tables; pass them again")
+            base_labels, base_comments = _with_keys(*self.base)
+            waiting, labeled = waiting.union(base_labels), labeled.union(base_comments)
         pairs = _pairs(labels, labeled.union(comments)).union(_pairs(waiting, comments))
-        self.labels.accumulate(labels, delivery)
-        self.comments.accumulate(comments, delivery)
+        # A copy of the base that a stopped run began is finished in any case.
+        if delivery or self.copy_base or self.labels.part(0):
+            self.labels.accumulate(labels, delivery)
+            self.comments.accumulate(comments, delivery)
         self.pairs.append(pairs.withColumn("delivery", F.lit(delivery).cast("bigint")), delivery)
 
 
+def _with_keys(labels: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        labels.select(column_names("comment_labels")).where(F.col("input_id").isNotNull()),
+        comments.select(column_names("comments")).where(F.col("id").isNotNull()),
+    )
+
+
 def _pairs(labels: DataFrame, comments: DataFrame) -> DataFrame:
     """Keep unlabeled comments out of the join, also where one batch gives both sides their size."""
     return labeled_corpus(labels, bloom_filtered(comments, "id", labels.select("input_id")))
