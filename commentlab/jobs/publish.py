@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlab.jobs.merge import CommentStore, SubmissionStore
 from commentlab.operators.corpus import scorable_comments
-from commentlab.operators.scoring import Scorer
+from commentlab.operators.scoring import BulkScorer
 from commentlab.operators.sentiment import standard_reports
 from commentlab.sources.copies import load_or_build
 from commentlab.sources.dumps import read_ordered_lines
@@ -28,6 +28,6 @@ def publish_reports(
     def published(name: str, rows: DataFrame) -> DataFrame:
         return load_or_build(spark, f"{folder}/{name}", lambda: rows, refresh=True).rows
 
-    scored = Scorer(models).sentiment(scorable_comments(comments.read()))
+    scored = BulkScorer(models).sentiment(scorable_comments(comments.read()))
     scores = published("scores", scored.drop("body"))
     return published("reports", standard_reports(scores, submissions.read()))

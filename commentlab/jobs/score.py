@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from commentlab.operators.corpus import scorable_comments
 from commentlab.operators.examples import FETCH_KEY
-from commentlab.operators.scoring import Scorer
+from commentlab.operators.scoring import BulkScorer
 from commentlab.sources import files
 from commentlab.sources.models import ModelSet
 
@@ -12,4 +12,4 @@ from commentlab.sources.models import ModelSet
 def score_and_store(comments: DataFrame, models: ModelSet, output: str) -> DataFrame:
     """Score the comments without sarcasm and quotes, and write the scores to a new folder."""
     bodies = scorable_comments(comments).select(*FETCH_KEY, "body")
-    return files.write_and_read(Scorer(models).sentiment(bodies).drop("body"), output)
+    return files.write_and_read(BulkScorer(models).sentiment(bodies).drop("body"), output)

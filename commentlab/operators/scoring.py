@@ -13,6 +13,8 @@ from commentlab.functions import scores
 from commentlab.functions.labels import POLARITIES, SHORT_NAMES
 from commentlab.functions.ngrams import term_set, terms_to_look_up
 from commentlab.functions.rows import one_row_each
+from commentlab.functions.text import tokens_of
+from commentlab.operators.margins import of_tokens
 from commentlab.operators.partitioning import spread
 from commentlab.operators.vocabulary import Vocabulary, positions, weigh
 from commentlab.sources.models import Classifier, ModelSet
@@ -188,6 +190,25 @@ class Scorer:
         return matched.withColumns(margins), matches
 
 
+class BulkScorer(Scorer):
+    """A ``Scorer`` for whole archives, with the same results. It needs Python on the executors.
+
+    With broadcast models, it forms and looks up the n-grams of a whole batch of texts at a time,
+    which spares it several objects for each of them.
+    """
+
+    def with_margins(self, rows: DataFrame, text: str = "body") -> DataFrame:
+        if not isinstance(self._lookup, _BroadcastLookup):
+            return super().with_margins(rows, text)
+        models = [(c.intercept, own) for c, own in zip(self.classifiers, self._lookup.vectors)]
+        sums = of_tokens(tokens_of(F.col(text)), self._lookup.vocabulary.terms, models)
+        margins = [
+            scores.settle_margin(F.col("_margins")[place]).alias(_margin_name(classifier))
+            for place, classifier in enumerate(self.classifiers)
+        ]
+        return spread(rows).withColumn("_margins", sums).select(*rows.columns, *margins)
+
+
 def _margin_name(classifier: Classifier) -> str:
     return f"margin_{classifier.model_id}"
 

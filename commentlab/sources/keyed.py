@@ -24,7 +24,7 @@ class KeyedTable(StoredTable):
         self.key = key
 
     def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """All rows whose key is in the one column of ``keys``, and others in their buckets."""
+        """All rows whose key is in the one column of ``keys``, and possibly others."""
         paths = [part.path for part in self.parts(before)]
         stored = self.spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(*paths)
         return stored.where(self._might_match(keys) if paths else F.lit(False)).drop(_BUCKET)
@@ -35,9 +35,13 @@ class KeyedTable(StoredTable):
         buckets, low, high = summary.first()
         if low is None:
             return F.lit(False)
+        in_range = F.col(self.key).between(low, high)
+        # So long a list skips little, yet the reader would go through it for every row group.
+        if len(buckets) > BUCKETS / 2:
+            return in_range
         # As text the list reaches the JVM in one call, where isin() makes one per value.
         listed = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
-        return listed & F.col(self.key).between(low, high)
+        return listed & in_range
 
     def _save(self, rows: DataFrame, path: str) -> None:
         filed = rows.withColumn(_BUCKET, _bucket(self.key)).hint("rebalance", _BUCKET)

@@ -106,6 +106,15 @@ def test_history_lookups_bound_the_scan(spark, tmp_path):
     assert "GreaterThanOrEqual(id,5)" in plan and "In(key_bucket" in plan
 
 
+def test_a_lookup_in_most_buckets_does_not_list_them(spark, tmp_path):
+    history = KeyedTable(spark, str(tmp_path), "id bigint", key="id")
+    history.accumulate(spark.range(100), 0)
+    nearby = history.near(spark.range(5, 100_000))
+    plan = final_plan(nearby)
+    assert "GreaterThanOrEqual(id,5)" in plan and plan.count("In(key_bucket") == 0
+    assert sorted(row.id for row in nearby.collect()) == list(range(5, 100))
+
+
 @pytest.mark.parametrize("name", ["sentiment_of_replies", "comments_to_label"])
 def test_finding_the_newest_scores_shuffles_no_body(spark, small_tables, name):
     plan = final_plan(QUERIES[name](spark, small_tables))
